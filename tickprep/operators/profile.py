@@ -19,6 +19,12 @@ from tickprep.operators.keys import null_safe_join
 from tickprep.operators.quantiles import exact_quantiles
 
 SUMMARY_STATISTICS = ("count", "mean", "std", "min", "25%", "50%", "75%", "max")
+
+
+def type_name(dtype) -> str:
+    """The Spark SQL name of a type; zone-less and zoned timestamps are both ``timestamp``."""
+    name = dtype.simpleString()
+    return "timestamp" if name == "timestamp_ntz" else name
 _SUMMARY_PROBS = {"25%": 0.25, "50%": 0.5, "75%": 0.75}
 
 
@@ -116,7 +122,7 @@ def table_profile(df: DataFrame) -> DataFrame:
                 *[
                     F.struct(
                         F.lit(f.name).alias("column_name"),
-                        F.lit(f.dataType.simpleString()).alias("data_type"),
+                        F.lit(type_name(f.dataType)).alias("data_type"),
                         F.col(f"_p{i}").cast("long").alias("non_missing"),
                     )
                     for i, f in enumerate(fields)

@@ -21,8 +21,6 @@ _SPLIT_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "\u0000",
-    "emptyValue": "",
     "mode": "PERMISSIVE",
 }
 

@@ -3,7 +3,9 @@
 A "file" here is a directory of part files, as Spark writes it; the suffix
 stays on the directory name.  CSV is written with a header, quotes doubled,
 white space kept and timestamps to the microsecond, so a CSV round trip
-returns the same values when the reader is given the schema.
+returns the same values when the reader is given the schema.  One limit is
+inherent to CSV: an empty text and a missing one are both written as an
+empty field and both read back as NULL; Parquet keeps them apart.
 """
 
 from __future__ import annotations

@@ -49,9 +49,16 @@ def upsert_latest(
         merged = latest_per_key(latest.unionByName(old), keys + [PARTITION_COL], order, values)
     else:
         merged = latest
-    merged = checkpointed(merged)
+    # Range-partition by (partition, key) so each task writes a contiguous run of partitions:
+    # files grow with tasks plus partitions, not tasks times partitions, and a large
+    # partition is still split over several tasks.
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ordered = merged.repartitionByRange(n, PARTITION_COL, *keys)
+    if path_exists(spark, path):
+        # The merge reads the target it is about to overwrite; write it from a checkpoint.
+        ordered = checkpointed(ordered)
     (
-        merged.write.mode("overwrite")
+        ordered.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(PARTITION_COL)
         .parquet(path)

@@ -197,6 +197,10 @@ def unmatched_overrides(spark: SparkSession, base: str) -> DataFrame:
     return _overrides(spark, base).join(cur, ["symbol", "trade_date"], "left_anti")
 
 
+UNMATCHED_OVERRIDES_SQL = CURRENT_RETURNS_SQL + """
+SELECT DISTINCT o.symbol, o.trade_date, o.override_return FROM shock_overrides o
+WHERE NOT EXISTS (SELECT 1 FROM cur c WHERE c.symbol = o.symbol AND c.trade_date = o.trade_date)"""
+
 APPLY_RETURN_SHOCKS_SQL = CURRENT_RETURNS_SQL + """, o AS (SELECT DISTINCT symbol, trade_date, override_return FROM shock_overrides)
 SELECT c.symbol, c.trade_date,
   CASE WHEN o.override_return IS NOT NULL THEN o.override_return ELSE c.daily_return END AS daily_return,
@@ -227,7 +231,7 @@ FROM cur"""
 
 def flag_return_outliers_iqr(spark: SparkSession, base: str) -> DataFrame:
     """Flag current returns strictly outside their symbol's 1.5 IQR fences."""
-    cur = current_returns_of(spark, base)
+    cur = current_returns_of(spark, base, reused=True)
     return flag_iqr(cur, X, BY, 1.5, "outlier_iqr").select("symbol", "trade_date", X, "outlier_iqr")
 
 
@@ -237,7 +241,7 @@ SELECT symbol, trade_date, daily_return, outlier_iqr FROM flagged"""
 
 def flag_return_outliers_zscore(spark: SparkSession, base: str) -> DataFrame:
     """Flag current returns whose population z-score within the symbol exceeds 3."""
-    cur = current_returns_of(spark, base)
+    cur = current_returns_of(spark, base, reused=True)
     return flag_zscore(cur, X, BY, 3.0, "outlier_z").select("symbol", "trade_date", X, "outlier_z")
 
 
@@ -247,7 +251,7 @@ SELECT symbol, trade_date, daily_return, outlier_z FROM flagged"""
 
 def list_iqr_flagged_returns(spark: SparkSession, base: str) -> DataFrame:
     """Only the current returns the IQR rule flags, with the fences used."""
-    cur = current_returns_of(spark, base)
+    cur = current_returns_of(spark, base, reused=True)
     flagged = flag_iqr(cur, X, BY, 1.5, "outlier_iqr", keep_fences=True)
     return flagged.where("outlier_iqr").select("symbol", "trade_date", X, "lower", "upper")
 
@@ -271,7 +275,7 @@ def _both_flags(cur: DataFrame) -> DataFrame:
 
 def outlier_flag_summary(spark: SparkSession, base: str) -> DataFrame:
     """Per symbol and rule (``iqr``, ``zscore``): flagged count and fraction of all current rows."""
-    flags = _both_flags(current_returns_of(spark, base))
+    flags = _both_flags(current_returns_of(spark, base, reused=True))
     return flag_summary(flags, {"iqr": "outlier_iqr", "zscore": "outlier_z"}, BY)
 
 
@@ -284,7 +288,7 @@ SELECT symbol, 'zscore', CAST(count_if(outlier_z) AS BIGINT), count_if(outlier_z
 
 def outlier_rule_agreement(spark: SparkSession, base: str) -> DataFrame:
     """Per symbol: rows where the IQR and z-score rules disagree, and whether there are none."""
-    flags = _both_flags(current_returns_of(spark, base))
+    flags = _both_flags(current_returns_of(spark, base, reused=True))
     return flag_agreement(flags, "outlier_iqr", "outlier_z", BY)
 
 
@@ -295,7 +299,7 @@ SELECT symbol, CAST(count_if(outlier_iqr <> outlier_z) AS BIGINT) AS disagreemen
 
 def winsorize_returns(spark: SparkSession, base: str) -> DataFrame:
     """Clip both returns of each symbol to their own 5th and 95th percentiles."""
-    cur = current_returns_of(spark, base)
+    cur = current_returns_of(spark, base, reused=True)
     return winsorize(cur, [X, Y], BY, 0.05, 0.95).select("symbol", "trade_date", X, Y)
 
 
@@ -304,7 +308,7 @@ SELECT symbol, trade_date, daily_return, daily_return_2 FROM variants WHERE vari
 
 
 def _variants(spark: SparkSession, base: str) -> DataFrame:
-    cur = current_returns_of(spark, base).drop("loaded_at")
+    cur = current_returns_of(spark, base, reused=True).drop("loaded_at")
     return treatment_variants(cur, X, Y, BY, k=1.5, lower=0.05, upper=0.95)
 
 
@@ -327,7 +331,7 @@ SELECT symbol, rows, slope, intercept FROM fit2"""
 
 def ols_residuals_by_symbol(spark: SparkSession, base: str) -> DataFrame:
     """Per complete pair: fitted second return, residual and position within the symbol."""
-    resid = ols_residuals(current_returns_of(spark, base), X, Y, BY)
+    resid = ols_residuals(current_returns_of(spark, base, reused=True), X, Y, BY)
     return day_positions(resid, BY, "trade_date", "position").select(
         "symbol", "trade_date", "prediction", "residual", "position"
     )
@@ -341,7 +345,7 @@ FROM resid"""
 
 def regression_metrics_by_symbol(spark: SparkSession, base: str) -> DataFrame:
     """In-sample R squared and mean absolute error of each symbol's line."""
-    return regression_metrics(current_returns_of(spark, base), X, Y, BY).select("symbol", "rows", "r2", "mae")
+    return regression_metrics(current_returns_of(spark, base, reused=True), X, Y, BY).select("symbol", "rows", "r2", "mae")
 
 
 REGRESSION_METRICS_BY_SYMBOL_SQL = CURRENT_RETURNS_SQL + _FIT_SQL.format(keys="symbol", src="cur") + f"""
@@ -450,7 +454,7 @@ def approx_outlier_flags(spark: SparkSession, base: str) -> DataFrame:
 
 def rolling_volatility_by_symbol(spark: SparkSession, base: str) -> DataFrame:
     """Sample std of the first return over each row and the 19 rows before it."""
-    cur = current_returns_of(spark, base).select("symbol", "trade_date", X)
+    cur = current_returns_of(spark, base, reused=True).select("symbol", "trade_date", X)
     return rolling_stddev(cur, BY, "trade_date", X, 20, "volatility").select("symbol", "trade_date", "volatility")
 
 
@@ -463,7 +467,7 @@ WINDOW w AS (PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN 19 PRECEDING A
 
 def volatility_baseline_error(spark: SparkSession, base: str, test_from: str = "2025-01-01") -> DataFrame:
     """RMSE and MAE of the previous-20-row volatility as a forecast of next-day |return|."""
-    cur = current_returns_of(spark, base).select("symbol", "trade_date", X)
+    cur = current_returns_of(spark, base, reused=True).select("symbol", "trade_date", X)
     fc = rolling_stddev(cur, BY, "trade_date", X, 20, "forecast", include_current=False)
     err = fc.select(
         "symbol", "trade_date", (F.col("forecast") - F.abs(F.col(X))).alias("e")
@@ -489,7 +493,7 @@ GROUP BY symbol"""
 
 def price_level_from_returns(spark: SparkSession, base: str, start: float = 100.0) -> DataFrame:
     """A level path per symbol: ``start`` plus the running sum of returns (NULL counts as 0)."""
-    cur = current_returns_of(spark, base).select("symbol", "trade_date", X)
+    cur = current_returns_of(spark, base, reused=True).select("symbol", "trade_date", X)
     summed = running_sum_by_day(cur, BY, "trade_date", X, "_cum")
     level = F.when(F.col(X).isNotNull(), F.lit(float(start)) + F.col("_cum"))
     return summed.select("symbol", "trade_date", X, level.alias("level"))

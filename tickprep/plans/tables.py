@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickprep.functions import nan_to_null
 from tickprep.operators.keys import latest_per_key
+from tickprep.session import checkpointed
 
 RETURN_KEYS = ("symbol", "trade_date")
 RETURN_VALUES = ("daily_return", "daily_return_2", "loaded_at")
@@ -36,9 +37,15 @@ def current_from_deliveries(deliveries: DataFrame) -> DataFrame:
     return latest_per_key(clean, RETURN_KEYS, ["loaded_at", "daily_return", "daily_return_2"], RETURN_VALUES)
 
 
-def current_returns_of(spark: SparkSession, base: str) -> DataFrame:
-    """Current returns of the ``return_series`` table in ``base``."""
-    return current_from_deliveries(table(spark, base, "return_series"))
+def current_returns_of(spark: SparkSession, base: str, reused: bool = False) -> DataFrame:
+    """Current returns of the ``return_series`` table in ``base``.
+
+    With ``reused`` the deduplicated rows are written once to the checkpoint
+    folder, so a job that reads them several times (a fit, then an apply)
+    scans and shuffles the raw deliveries once instead of once per pass.
+    """
+    cur = current_from_deliveries(table(spark, base, "return_series"))
+    return checkpointed(cur) if reused else cur
 
 
 def profiles_of(spark: SparkSession, base: str) -> DataFrame:

@@ -9,7 +9,7 @@ from tickprep.plans import bars, feeds, landed, profiles, returns
 from tickprep.streaming import jobs as streams
 
 PAIRS = [
-    (returns.current_returns, returns.CURRENT_RETURNS_ORACLE_SQL),
+    (returns.current_returns, returns.CURRENT_RETURNS_TABLE_SQL),
     (returns.shift_returns_before_cutoff, returns.SHIFT_RETURNS_BEFORE_CUTOFF_SQL),
     (returns.apply_return_shocks, returns.APPLY_RETURN_SHOCKS_SQL),
     (returns.derived_return_columns, returns.DERIVED_RETURN_COLUMNS_SQL),
@@ -64,7 +64,7 @@ PAIRS = [
     (landed.read_landed_prices_auto_dates, landed.READ_LANDED_PRICES_AUTO_DATES_SQL),
     (landed.describe_landed_readings, landed.DESCRIBE_LANDED_READINGS_SQL),
     (landed.readings_category_summary, landed.READINGS_CATEGORY_SUMMARY_SQL),
-    (streams.stream_current_returns, returns.CURRENT_RETURNS_ORACLE_SQL),
+    (streams.stream_current_returns, returns.CURRENT_RETURNS_TABLE_SQL),
     (streams.stream_daily_delivery_counts, streams.DAILY_DELIVERY_COUNTS_SQL),
     (streams.stream_ingest_payloads, feeds.STREAM_INGEST_PAYLOADS_SQL),
 ]

@@ -8,7 +8,7 @@ import shutil
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same
-from tickprep.plans.returns import CURRENT_RETURNS_ORACLE_SQL
+from tickprep.plans.returns import CURRENT_RETURNS_TABLE_SQL
 from tickprep.streaming import jobs
 
 
@@ -45,7 +45,7 @@ def test_current_returns_stream_in_pieces_with_restart(spark, sf0001, workdir):
     jobs.run_current_returns_stream(spark, landing, target, checkpoint, files_per_batch=1)
     stored = jobs.read_current(spark, target, jobs.RETURN_KEYS, jobs.RETURN_VALUES)
     assert first <= stored.count()
-    assert_same(stored, sf0001, CURRENT_RETURNS_ORACLE_SQL)
+    assert_same(stored, sf0001, CURRENT_RETURNS_TABLE_SQL)
 
 
 def test_delivery_counts_and_payload_streams_in_pieces(spark, sf0001, workdir):

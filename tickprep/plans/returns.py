@@ -156,7 +156,7 @@ def upsert_returns(spark: SparkSession, deliveries: DataFrame, target: str) -> D
     )
 
 
-CURRENT_RETURNS_ORACLE_SQL = CURRENT_RETURNS_SQL + "\nSELECT * FROM cur"
+CURRENT_RETURNS_TABLE_SQL = CURRENT_RETURNS_SQL + "\nSELECT * FROM cur"
 
 
 def shift_returns_before_cutoff(
@@ -550,4 +550,4 @@ def stage_return_snapshots(
     return spark.read.parquet(path)
 
 
-STAGE_RETURN_SNAPSHOTS_SQL = CURRENT_RETURNS_ORACLE_SQL
+STAGE_RETURN_SNAPSHOTS_SQL = CURRENT_RETURNS_TABLE_SQL

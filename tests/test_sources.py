@@ -128,3 +128,28 @@ def test_storage_by_suffix(spark, workdir):
     p2 = write_snapshot(df, workdir, "snap", "20240102-0304", ".csv")
     assert p1 == p2 and p1.endswith("snap_20240102-0304.csv")
     assert read_by_suffix(spark, p1, schema).count() == 3
+
+
+def test_read_csv_infers_types_and_keeps_forced_text(spark, workdir):
+    from tickprep.sources.storage import read_csv, read_csv_auto_dates
+
+    # A made-up landed file: tokens for missing values, quoted commas, leading zeros, an offset date.
+    path = os.path.join(workdir, "profiles.csv")
+    os.makedirs(path)
+    with open(os.path.join(path, "part-0.csv"), "w") as fh:
+        fh.write("age,income,score,zipcode,city,flag,DateTime\n")
+        fh.write('34,55000,0.82,00123,"Port Ashby, North",true,2024-01-02 09:30:00-05:00\n')
+        fh.write("NA,,nan,02139,Eastvale,False,2024-01-03\n")
+        fh.write("41,49000,0.79,98101,N/A,TRUE,not a date\n")
+    df = read_csv(spark, path, dtypes={"zipcode": "string"})
+    types = dict(df.dtypes)
+    assert types == {"age": "bigint", "income": "bigint", "score": "double", "zipcode": "string",
+                     "city": "string", "flag": "boolean", "DateTime": "string"}
+    rows = df.collect()
+    assert [r["zipcode"] for r in rows] == ["00123", "02139", "98101"]
+    assert rows[1]["age"] is None and rows[1]["score"] is None and rows[2]["city"] is None
+    assert rows[0]["city"] == "Port Ashby, North" and [r["flag"] for r in rows] == [True, False, True]
+    auto = read_csv_auto_dates(spark, path, dtypes={"zipcode": "string"}).collect()
+    assert [r["DateTime"] for r in auto] == [dt.datetime(2024, 1, 2, 9, 30), dt.datetime(2024, 1, 3), None]
+    with pytest.raises(FileNotFoundError):
+        read_csv(spark, os.path.join(workdir, "nope.csv"))

@@ -7,6 +7,8 @@ from tickprep.functions.exprs import (
     nan_to_null,
     parse_listing_date,
     round_half_even,
+    strict_number,
+    strict_timestamp,
     strip_text,
     text_to_bigint,
     text_to_double,
@@ -22,6 +24,8 @@ __all__ = [
     "nan_to_null",
     "parse_listing_date",
     "round_half_even",
+    "strict_number",
+    "strict_timestamp",
     "strip_text",
     "text_to_bigint",
     "text_to_double",

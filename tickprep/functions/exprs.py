@@ -88,3 +88,21 @@ def wall_clock_timestamp(c: Column | str) -> Column:
         strip_text(c), r"^(.*\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?)\s*(?:Z|[+-]\d{2}:?\d{2})$", "$1"
     )
     return token_to_null(text).try_cast("timestamp_ntz")
+
+
+def strict_timestamp(c: Column | str) -> Column:
+    """Text to a zone-less timestamp that fails the job on text it cannot read.
+
+    Empty text is missing, a trailing offset is dropped with the wall-clock
+    time kept, and anything else that is not a date or timestamp raises
+    under ANSI mode.
+    """
+    text = F.regexp_replace(
+        strip_text(c), r"^(.*\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?)\s*(?:Z|[+-]\d{2}:?\d{2})$", "$1"
+    )
+    return F.nullif(text, F.lit("")).cast("timestamp_ntz")
+
+
+def strict_number(c: Column | str, dtype: str) -> Column:
+    """Text to ``dtype`` (``double`` or ``bigint``); empty text is missing, bad text raises."""
+    return F.nullif(col_of(c), F.lit("")).cast(dtype)

@@ -129,11 +129,10 @@ def missing_weekdays(df: DataFrame, by: Sequence[str], date_col: str) -> DataFra
     Holidays are not skipped.  The spine is generated per (group, year), so
     no single row expands into more than one year of dates.
     """
+    from tickprep.operators.series import date_spine
+
     by = list(by)
     span = df.groupBy(*by).agg(F.min(date_col).alias("_lo"), F.max(date_col).alias("_hi"))
-    years = span.select(*by, "_lo", "_hi", F.explode(F.sequence(F.year("_lo"), F.year("_hi"))).alias("_yr"))
-    start = F.greatest(F.col("_lo"), F.make_date(F.col("_yr"), F.lit(1), F.lit(1)))
-    end = F.least(F.col("_hi"), F.make_date(F.col("_yr"), F.lit(12), F.lit(31)))
-    spine = years.select(*by, F.explode(F.sequence(start, end)).alias(date_col)).where(F.weekday(date_col) < 5)
+    spine = date_spine(span, by, F.col("_lo"), F.col("_hi"), date_col, business_days=True)
     present = df.select(*by, date_col)
     return spine.join(present, by + [date_col], "left_anti")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickprep.operators.keys import latest_per_key
+from tickprep.operators.series import source_fallback
 from tickprep.operators.validate import first_broken_rule, ohlcv_rules, validate_frame
 from tickprep.plans.bars import latest_bars
 from tickprep.plans.tables import table
@@ -132,14 +133,9 @@ UNION ALL SELECT 'duplicate_rows', '', CAST(count(*) - (SELECT count(*) FROM (SE
 
 def daily_bars(payloads: DataFrame, fallback: DataFrame) -> DataFrame:
     """Candidate bars per (symbol, date) with their ``source``, before validation."""
-    primary = latest_primary_bars(payloads).select("symbol", "date", *BAR_FIELDS, F.lit("primary").alias("source"))
-    primary_symbols = primary.select("symbol").distinct()
-    backup = (
-        latest_bars(fallback)
-        .join(primary_symbols, "symbol", "left_anti")
-        .select("symbol", F.col("bar_date").alias("date"), *BAR_FIELDS, F.lit("fallback").alias("source"))
-    )
-    return primary.unionByName(backup)
+    primary = latest_primary_bars(payloads).select("symbol", "date", *BAR_FIELDS)
+    backup = latest_bars(fallback).select("symbol", F.col("bar_date").alias("date"), *BAR_FIELDS)
+    return source_fallback(primary, backup, ["symbol"])
 
 
 def ingest_daily_bars(

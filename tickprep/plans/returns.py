@@ -40,6 +40,7 @@ from tickprep.operators.keys import null_safe_join
 from tickprep.operators.profile import boxplot_stats, histogram
 from tickprep.operators.quantiles import approx_quantiles, exact_quantiles
 from tickprep.operators.regression import ols_fit, ols_residuals, regression_metrics
+from tickprep.operators.series import override_by_key
 from tickprep.plans.tables import broadcast_if_small, current_returns_of, table
 from tickprep.session import fresh_dir, stamp
 from tickprep.sources.storage import snapshot_path
@@ -182,19 +183,16 @@ def _overrides(spark: SparkSession, base: str) -> DataFrame:
 def apply_return_shocks(spark: SparkSession, base: str) -> DataFrame:
     """Replace ``daily_return`` with the hand-entered override on matching current rows."""
     cur = current_returns_of(spark, base)
-    overrides = broadcast_if_small(_overrides(spark, base))
-    joined = cur.join(overrides, ["symbol", "trade_date"], "left")
-    return joined.select(
-        "symbol", "trade_date",
-        F.coalesce(F.col("override_return"), F.col(X)).alias(X),
-        Y, "loaded_at",
-    )
+    updated, _ = override_by_key(cur, broadcast_if_small(_overrides(spark, base)), ["symbol", "trade_date"], X, "override_return")
+    return updated
 
 
 def unmatched_overrides(spark: SparkSession, base: str) -> DataFrame:
     """Overrides whose (symbol, trade_date) matches no current row (for example a Saturday)."""
-    cur = current_returns_of(spark, base).select("symbol", "trade_date")
-    return _overrides(spark, base).join(cur, ["symbol", "trade_date"], "left_anti")
+    _, unmatched = override_by_key(
+        current_returns_of(spark, base), _overrides(spark, base), ["symbol", "trade_date"], X, "override_return"
+    )
+    return unmatched
 
 
 UNMATCHED_OVERRIDES_SQL = CURRENT_RETURNS_SQL + """

@@ -101,3 +101,81 @@ def write_if_absent(df: DataFrame, path: str, fmt: str = "parquet") -> bool:
     else:
         writer.parquet(path)
     return True
+
+
+DATE_COLUMN_NAMES = ("date", "datetime", "timestamp")
+
+
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    parse_dates: tuple[str, ...] | list[str] = (),
+    dtypes: dict[str, str] | None = None,
+) -> DataFrame:
+    """Read a CSV file with a header, inferring each column's type in one pass.
+
+    Every column is read as text, and empty text and the missing-value
+    tokens (``NA``, ``N/A``, ``null``, ``NaN``, ``nan``) become NULL.  One
+    aggregate then counts, per column, the values that cast to bigint, to
+    double and to boolean; a column takes the first of those types that all
+    its values fit, else it stays text.  ``dtypes`` forces a type (a zip
+    code stays ``string`` and keeps its zeros), and ``parse_dates`` columns
+    become zone-less timestamps (unreadable text becomes NULL).
+    """
+    from pyspark.sql import functions as F
+
+    from tickprep.functions import token_to_null, wall_clock_timestamp
+
+    if not path_exists(spark, path):
+        raise FileNotFoundError(path)
+    dtypes = dict(dtypes or {})
+    raw = spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").csv(path)
+    missing = [c for c in list(dtypes) + list(parse_dates) if c not in raw.columns]
+    if missing:
+        raise KeyError(f"unknown columns: {missing}")
+    text = raw.select(*[token_to_null(F.col(f"`{c}`")).alias(c) for c in raw.columns])
+    guess = [c for c in text.columns if c not in dtypes and c not in parse_dates]
+    chosen: dict[str, str] = {}
+    if guess:
+        aggs = []
+        for i, c in enumerate(guess):
+            v = F.col(f"`{c}`")
+            aggs += [
+                F.count(v).alias(f"n{i}"),
+                F.count(v.try_cast("bigint")).alias(f"l{i}"),
+                F.count(v.try_cast("double")).alias(f"d{i}"),
+                F.count_if(F.lower(F.trim(v)).isin("true", "false")).alias(f"b{i}"),
+            ]
+        # One row of counts, a handful of numbers per column.
+        row = text.agg(*aggs).first()
+        for i, c in enumerate(guess):
+            n = row[f"n{i}"]
+            if n and row[f"l{i}"] == n:
+                chosen[c] = "bigint"
+            elif n and row[f"d{i}"] == n:
+                chosen[c] = "double"
+            elif n and row[f"b{i}"] == n:
+                chosen[c] = "boolean"
+            else:
+                chosen[c] = "string"
+    out = []
+    for c in text.columns:
+        v = F.col(f"`{c}`")
+        if c in parse_dates:
+            out.append(wall_clock_timestamp(v).alias(c))
+        elif c in dtypes:
+            out.append(v.cast(dtypes[c]).alias(c))
+        elif chosen[c] == "boolean":
+            out.append((F.lower(F.trim(v)) == "true").alias(c))
+        else:
+            out.append(v.cast(chosen[c]).alias(c))
+    return text.select(*out)
+
+
+def read_csv_auto_dates(spark: SparkSession, path: str, dtypes: dict[str, str] | None = None) -> DataFrame:
+    """``read_csv`` where every column named date, datetime or timestamp (any case) is parsed as a timestamp."""
+    if not path_exists(spark, path):
+        raise FileNotFoundError(path)
+    header = spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").csv(path).columns
+    dates = [c for c in header if c.lower() in DATE_COLUMN_NAMES]
+    return read_csv(spark, path, parse_dates=dates, dtypes=dtypes)

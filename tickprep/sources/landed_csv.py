@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from tickprep.functions import token_to_null
 
 _MAX_FIELDS = 32
+# Header rows (one per file) that may be broadcast: a few hundred bytes each.
+MAX_BROADCAST_HEADERS = 200_000
 _SPLIT_SCHEMA = ", ".join(f"f{i} string" for i in range(_MAX_FIELDS))
 _SPLIT_OPTIONS = {
     "quote": '"',
@@ -39,16 +41,19 @@ def landed_files(landed: DataFrame, kind: str) -> DataFrame:
 def records_by_header(landed: DataFrame, kind: str) -> DataFrame:
     """``(file_name, line_no, fields)`` per data line, ``fields`` mapping header name to raw text.
 
-    The header table has one row per file, so the join moves the data
-    lines once by file name (or not at all when the header side is
-    broadcast by adaptive execution after measuring it).
+    The header table has one row per file.  It is counted and broadcast
+    when it holds at most ``MAX_BROADCAST_HEADERS`` files, so the data lines
+    never move and one very large file is not sent to a single reducer;
+    beyond that a shuffle join on the file name is used, where adaptive
+    execution splits a skewed file.
     """
     lines = landed_files(landed, kind)
     headers = lines.where(F.col("line_no") == 0).select(
         "file_name", split_csv_line(F.col("line")).alias("_names")
     )
     data = lines.where(F.col("line_no") > 0).select("file_name", "line_no", split_csv_line(F.col("line")).alias("_vals"))
-    joined = data.join(headers, "file_name")
+    small = headers.count() <= MAX_BROADCAST_HEADERS
+    joined = data.join(F.broadcast(headers) if small else headers, "file_name")
     n = F.size(F.filter(F.col("_names"), lambda x: x.isNotNull()))
     names = F.slice(F.col("_names"), 1, n)
     vals = F.slice(F.col("_vals"), 1, n)

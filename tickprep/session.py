@@ -45,6 +45,17 @@ def stamp(moment: _dt.datetime | None = None) -> str:
 
 
 def checkpointed(df):
-    """Cut the lineage of ``df`` by writing it to the reliable checkpoint folder."""
+    """Cut the lineage of ``df`` by writing it to the reliable checkpoint folder.
+
+    A reliable checkpoint runs one job to compute the rows and a second to
+    write them; holding the rows for the length of the call lets the write
+    read them back instead of computing them again.
+    """
+    from pyspark import StorageLevel
+
     shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return held.checkpoint(eager=True)
+    finally:
+        held.unpersist()

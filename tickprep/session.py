@@ -2,8 +2,9 @@
 
 Written tables go under the shared folder the cluster names in
 ``spark.checkpoint.dir``, so every executor sees them and they survive the
-loss of any one machine.  Only when that setting is absent (a local run or a
-test) does this module pick a folder of its own.
+loss of any one machine.  Only when that setting is absent in a local run
+(a test, a laptop) does this module pick a folder of its own; on a cluster
+a missing setting is an error rather than a silent machine-local folder.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ def shared_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if spark.sparkContext.getCheckpointDir() is not None:
         return spark.sparkContext.getCheckpointDir().rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     if _fallback_root is None:
         _fallback_root = tempfile.mkdtemp(prefix="tickprep-")
     spark.sparkContext.setCheckpointDir(_fallback_root)

@@ -330,3 +330,22 @@ def test_treatment_variants_rows(spark):
     w = out[out["variant"] == "winsorized"].sort_values("k")
     hi = np.quantile([1, 2, 3, 4, 100], 0.95)
     assert w["x"].iloc[4] == pytest.approx(hi) and pd.isna(w["x"].iloc[5])
+
+
+def test_ranked_positions_match_row_number_with_a_hot_group(spark):
+    from tickprep.operators.ordering import ranked_positions, sort_rows
+
+    rnd = random.Random(4)
+    rows = [("hot", i, rnd.choice([None, 1.0, 2.0, rnd.random()])) for i in range(4000)]
+    rows += [(g, i, rnd.random()) for g in ("a", "b", None) for i in range(rnd.randint(1, 9))]
+    df = spark.createDataFrame(rows, "g string, i int, v double")
+    got = ranked_positions(df, [F.col("v").asc_nulls_last(), F.col("i")], ["g"], partitions=7).toPandas()
+    frame = pd.DataFrame(rows, columns=["g", "i", "v"])
+    frame["g"] = frame["g"].fillna("<null>")
+    frame = frame.sort_values(["g", "v", "i"], na_position="last")
+    frame["want"] = frame.groupby("g").cumcount()
+    got["g"] = got["g"].fillna("<null>")
+    merged = got.merge(frame, on=["g", "i"])
+    assert len(merged) == len(rows) and (merged["position"] == merged["want"]).all()
+    first = sort_rows(df, ["v", "i"], ["g"], position="pos").where(F.col("g") == "a").collect()
+    assert [r["pos"] for r in first] == list(range(len(first)))

@@ -136,3 +136,61 @@ def missing_weekdays(df: DataFrame, by: Sequence[str], date_col: str) -> DataFra
     spine = date_spine(span, by, F.col("_lo"), F.col("_hi"), date_col, business_days=True)
     present = df.select(*by, date_col)
     return spine.join(present, by + [date_col], "left_anti")
+
+
+def ranked_positions(
+    df: DataFrame, order: Sequence[Column | str], by: Sequence[str] = (), name: str = "position",
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add each row's 0-based position within its group under ``order``, for any order key.
+
+    No group is gathered in one task: rows are range-partitioned by
+    ``(by..., order...)`` (the sampler splits a large group over several
+    partitions), numbered within each sorted partition, and shifted by the
+    row counts of the group's earlier partitions, read from a small table of
+    (partition, group) slices.  The numbered rows are checkpointed so every
+    pass sees the same numbering; rows tied under ``order`` get distinct,
+    consecutive positions.
+    """
+    from tickprep.session import checkpointed
+
+    by = list(by)
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sort_cols = [F.col(c).asc_nulls_last() for c in by] + [
+        (F.col(o) if isinstance(o, str) else o) for o in order
+    ]
+    tagged = checkpointed(
+        df.repartitionByRange(n, *sort_cols)
+        .sortWithinPartitions(*sort_cols)
+        .withColumn("_pid", F.spark_partition_id())
+        .withColumn("_mid", F.monotonically_increasing_id())
+    )
+    slices = tagged.groupBy("_pid", *by).agg(F.count(F.lit(1)).alias("_cnt"), F.min("_mid").alias("_first"))
+    before = Window.partitionBy(*by).orderBy("_pid").rowsBetween(_UNBOUNDED, -1)
+    slices = slices.select("_pid", *by, "_first", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"))
+    # At most one slice per (partition, group): partitions plus groups rows in all.
+    small = slices.count() <= 2_000_000
+    keys = ["_pid"] + by
+    cond = None
+    right = slices.select(*[F.col(k).alias(f"_s{k}") for k in keys], "_first", "_off")
+    for k in keys:
+        term = tagged[k].eqNullSafe(right[f"_s{k}"])
+        cond = term if cond is None else cond & term
+    joined = tagged.join(F.broadcast(right) if small else right, cond)
+    return joined.withColumn(name, (F.col("_off") + F.col("_mid") - F.col("_first")).cast("long")).drop(
+        "_pid", "_mid", "_first", "_off", *[f"_s{k}" for k in keys]
+    )
+
+
+def sort_rows(
+    df: DataFrame, order: Sequence[Column | str], by: Sequence[str] = (), position: str | None = None
+) -> DataFrame:
+    """Sort ascending (missing values last); with ``position``, also number rows from 0 per group."""
+    cols = [F.col(c).asc_nulls_last() for c in by] + [
+        (F.col(o).asc_nulls_last() if isinstance(o, str) else o) for o in order
+    ]
+    if position is None:
+        return df.orderBy(*cols)
+    ordered = [(F.col(o).asc_nulls_last() if isinstance(o, str) else o) for o in order]
+    return ranked_positions(df, ordered, by, position).orderBy(*cols)

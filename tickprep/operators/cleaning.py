@@ -19,7 +19,7 @@ from pyspark.sql.types import DoubleType, FloatType
 from tickprep.functions import is_missing, nan_to_null
 from tickprep.operators.columns import resolve_columns
 from tickprep.operators.keys import null_safe_join
-from tickprep.operators.profile import _stack
+from tickprep.operators.profile import _stack, column_stats, table_profile
 from tickprep.operators.quantiles import exact_quantiles
 
 
@@ -136,8 +136,6 @@ def normalize_minmax(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
 
 def compare_profiles(before: DataFrame, after: DataFrame) -> DataFrame:
     """Per column of ``before``: missing count and type before and after, and whether it was removed."""
-    from tickprep.operators.profile import table_profile
-
     b = table_profile(before).select(
         "column_name", F.col("missing").alias("missing_before"), F.col("data_type").alias("type_before")
     )
@@ -152,3 +150,16 @@ def compare_profiles(before: DataFrame, after: DataFrame) -> DataFrame:
         "type_after",
         F.col("type_after").isNull().alias("removed"),
     )
+
+
+def compare_ranges(before: DataFrame, after: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``(stage, column_name, min, median, max)`` of each column before and after a treatment."""
+    stats = ("min", "median", "max")
+
+    def wide(df: DataFrame, label: str) -> DataFrame:
+        long = column_stats(df, columns, stats)
+        return long.groupBy("column_name").agg(
+            *[F.max(F.when(F.col("statistic") == s, F.col("value"))).alias(s) for s in stats]
+        ).select(F.lit(label).alias("stage"), "column_name", *stats)
+
+    return wide(before, "before").unionByName(wide(after, "after"))

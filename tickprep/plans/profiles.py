@@ -17,6 +17,7 @@ from tickprep.operators.cleaning import (
     apply_fill,
     apply_minmax,
     compare_profiles,
+    compare_ranges,
     drop_missing,
     fill_missing_median,
     fill_missing_median_by,
@@ -25,7 +26,7 @@ from tickprep.operators.cleaning import (
     normalize_minmax,
 )
 from tickprep.operators.columns import column_roles
-from tickprep.operators.profile import column_stats, summary_stats, table_profile
+from tickprep.operators.profile import summary_stats, table_profile
 from tickprep.operators.validate import require, validate_cleaned, validate_roundtrip
 from tickprep.plans.tables import PROFILE_FEATURES, profiles_of, table
 from tickprep.session import fresh_dir, stamp
@@ -177,15 +178,7 @@ def compare_profile_ranges(spark: SparkSession, base: str) -> DataFrame:
     """Min, exact median and max of each feature, before and after filling and scaling."""
     raw = profiles_of(spark, base)
     after = normalize_minmax(fill_missing_median(raw, FEATURES), FEATURES)
-    stats = ("min", "median", "max")
-
-    def wide(df: DataFrame, label: str) -> DataFrame:
-        long = column_stats(df, FEATURES, stats)
-        return long.groupBy("column_name").agg(
-            *[F.max(F.when(F.col("statistic") == s, F.col("value"))).alias(s) for s in stats]
-        ).select(F.lit(label).alias("stage"), "column_name", *stats)
-
-    return wide(raw, "before").unionByName(wide(after, "after"))
+    return compare_ranges(raw, after, FEATURES)
 
 
 COMPARE_PROFILE_RANGES_SQL = PROFILES_SQL + """, longb AS (

@@ -213,9 +213,17 @@ def boxplot_stats(df: DataFrame, value: str, by: Sequence[str] = (), whis: float
     ``q1 - whis IQR`` and ``q3 + whis IQR``; fliers lie outside the whiskers.
     """
     by = list(by)
+    q = exact_quantiles(df, value, [0.25, 0.5, 0.75], by)
+    return boxplot_from_quartiles(df, value, by, q, whis)
+
+
+def boxplot_from_quartiles(
+    df: DataFrame, value: str, by: Sequence[str], quartiles: DataFrame, whis: float = 1.5
+) -> DataFrame:
+    """Box-plot numbers from rows and their group's ``(by..., p, value)`` quartiles (p in 0.25, 0.5, 0.75)."""
+    by = list(by)
     vals = df.select(*by, nan_to_null(F.col(value)).alias("x")).where(F.col("x").isNotNull())
-    q = exact_quantiles(vals, "x", [0.25, 0.5, 0.75], by)
-    qw = q.groupBy(*by).agg(
+    qw = quartiles.groupBy(*by).agg(
         F.max(F.when(F.col("p") == 0.25, F.col("value"))).alias("q1"),
         F.max(F.when(F.col("p") == 0.5, F.col("value"))).alias("median"),
         F.max(F.when(F.col("p") == 0.75, F.col("value"))).alias("q3"),

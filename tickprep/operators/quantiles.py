@@ -25,6 +25,7 @@ The result is interpolated as ``v[lo] + (h - lo) (v[lo + 1] - v[lo])``.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -47,19 +48,26 @@ def _validate_probs(probs: Sequence[float]) -> list[float]:
     return out
 
 
-def exact_quantiles(
-    df: DataFrame,
-    value: str,
-    probs: Sequence[float],
-    by: Sequence[str] = (),
-    partitions: int | None = None,
-) -> DataFrame:
-    """Exact linearly interpolated quantiles of ``value`` per group.
+@dataclass
+class Ranked:
+    """Non-missing values of one column, ranked within each group across the cluster.
 
-    Returns ``(by..., p double, value double)``, one row per group that has
-    a non-NULL value and per probability.  NaN counts as missing.
+    ``tagged`` holds ``(by..., _v, _pid, _mid)`` (checkpointed); ``slices``
+    holds, per (partition, group), the row count, the first row id and the
+    rank offset of the slice, plus the group size ``_n``.
     """
-    probs = _validate_probs(probs)
+
+    tagged: DataFrame
+    slices: DataFrame
+    by: list[str]
+
+    def sizes(self) -> DataFrame:
+        """``(by..., n)``: the number of ranked values of each group."""
+        return self.slices.where(F.col("_off") == 0).select(*self.by, F.col("_n").alias("n"))
+
+
+def rank_values(df: DataFrame, value: str, by: Sequence[str] = (), partitions: int | None = None) -> Ranked:
+    """Rank the non-missing values of ``value`` within each group, without gathering any group."""
     by = list(by)
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -71,7 +79,6 @@ def exact_quantiles(
         .sortWithinPartitions(*by, "_v")
         .select(*by, "_v", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid"))
     )
-
     slices = tagged.groupBy("_pid", *by).agg(F.count(F.lit(1)).alias("_cnt"), F.min("_mid").alias("_first"))
     group_w = Window.partitionBy(*by)
     before_w = group_w.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
@@ -80,35 +87,87 @@ def exact_quantiles(
         F.coalesce(F.sum("_cnt").over(before_w), F.lit(0)).alias("_off"),
         F.sum("_cnt").over(group_w).alias("_n"),
     )
+    return Ranked(tagged, slices, by)
 
-    groups = slices.where(F.col("_off") == 0).select(*by, "_n")
-    wanted = (
-        groups.select(*by, "_n", F.explode(F.array(*[F.lit(p) for p in probs])).alias("p"))
-        .withColumn("_h", F.col("p") * (F.col("_n") - 1).cast("double"))
-        .withColumn("_lo", F.floor("_h").cast("long"))
-        .withColumn("_frac", F.col("_h") - F.col("_lo").cast("double"))
-        .select(
-            *by,
-            "p",
-            "_frac",
-            F.posexplode(F.array(F.col("_lo"), F.least(F.col("_lo") + 1, F.col("_n") - 1))).alias("_which", "_rank"),
-        )
-    )
+
+def values_at(ranked: Ranked, wanted: DataFrame, rank_col: str = "rank") -> DataFrame:
+    """The ranked value at each wanted ``(by..., rank)``; other columns of ``wanted`` are kept.
+
+    Wanted ranks are turned into row ids through the slice table, then only
+    those rows are joined back.  The wanted side is counted first and
+    broadcast when small, which it is: a few ranks per group.
+    """
+    by = ranked.by
     located = (
-        null_safe_join(wanted, slices.select("_pid", *by, "_off", "_cnt", "_first"), by)
-        .where((F.col("_rank") >= F.col("_off")) & (F.col("_rank") < F.col("_off") + F.col("_cnt")))
-        .select(*by, "p", "_frac", "_which", (F.col("_first") + F.col("_rank") - F.col("_off")).alias("_mid"))
+        null_safe_join(wanted, ranked.slices.select("_pid", *by, "_off", "_cnt", "_first"), by)
+        .where((F.col(rank_col) >= F.col("_off")) & (F.col(rank_col) < F.col("_off") + F.col("_cnt")))
+        .select(*wanted.columns, (F.col("_first") + F.col(rank_col) - F.col("_off")).alias("_mid"))
     )
     located = checkpointed(located)
     small = located.count() <= BROADCAST_ROW_LIMIT
-    hits = tagged.select("_mid", "_v").join(F.broadcast(located) if small else located, "_mid")
-    lo = F.max(F.when(F.col("_which") == 0, F.col("_v")))
-    hi = F.max(F.when(F.col("_which") == 1, F.col("_v")))
-    return (
-        hits.groupBy(*by, "p")
-        .agg(lo.alias("_vlo"), hi.alias("_vhi"), F.max("_frac").alias("_frac"))
-        .select(*by, "p", (F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * F.col("_frac")).alias("value"))
+    hits = ranked.tagged.select("_mid", F.col("_v").alias("value"))
+    return hits.join(F.broadcast(located) if small else located, "_mid").drop("_mid")
+
+
+def quantile_parts(ranked: Ranked, targets: DataFrame) -> DataFrame:
+    """Neighbours and weight of interpolated quantiles over contiguous rank ranges.
+
+    ``targets`` holds ``(by..., <labels>..., _start, _count, p)``: the
+    quantile ``p`` of the ``_count`` values ranked from ``_start``.  Returns
+    the target columns (without ``_start`` and ``_count``) plus ``_vlo``,
+    ``_vhi`` and ``_frac``, so that the quantile is
+    ``_vlo + (_vhi - _vlo) * _frac``; a caller may transform both
+    neighbours by a monotone map (such as clipping) before interpolating.
+    """
+    keep = [c for c in targets.columns if c not in ("_start", "_count")]
+    t = (
+        targets.withColumn("_h", F.col("p") * (F.col("_count") - 1).cast("double"))
+        .withColumn("_lo", F.floor("_h").cast("long"))
+        .withColumn("_frac", F.col("_h") - F.col("_lo").cast("double"))
+    )
+    wanted = t.select(
+        *keep,
+        "_frac",
+        F.posexplode(
+            F.array(F.col("_start") + F.col("_lo"), F.col("_start") + F.least(F.col("_lo") + 1, F.col("_count") - 1))
+        ).alias("_which", "rank"),
+    )
+    hits = values_at(ranked, wanted)
+    return hits.groupBy(*keep).agg(
+        F.max(F.when(F.col("_which") == 0, F.col("value"))).alias("_vlo"),
+        F.max(F.when(F.col("_which") == 1, F.col("value"))).alias("_vhi"),
+        F.max("_frac").alias("_frac"),
+    )
+
+
+def interpolate(lo, hi, frac):
+    """``lo + (hi - lo) * frac``, the linear interpolation used for every quantile here."""
+    return lo + (hi - lo) * frac
+
+
+def exact_quantiles(
+    df: DataFrame,
+    value: str,
+    probs: Sequence[float],
+    by: Sequence[str] = (),
+    partitions: int | None = None,
+) -> DataFrame:
+    """Exact linearly interpolated quantiles of ``value`` per group.
+
+    Returns ``(by..., p double, value double)``, one row per group that has
+    a non-NULL value and per probability.  NaN counts as missing.
+    """
+    probs = _validate_probs(probs)
+    by = list(by)
+    ranked = rank_values(df, value, by, partitions)
+    targets = ranked.sizes().select(
+        *by,
+        F.lit(0).cast("long").alias("_start"),
+        F.col("n").alias("_count"),
+        F.explode(F.array(*[F.lit(p) for p in probs])).alias("p"),
     )
+    parts = quantile_parts(ranked, targets)
+    return parts.select(*by, "p", interpolate(F.col("_vlo"), F.col("_vhi"), F.col("_frac")).alias("value"))
 
 
 def approx_quantiles(

@@ -32,12 +32,14 @@ from tickprep.operators.outliers import (
     iqr_fences,
     iqr_flag,
     treatment_variants,
+    variant_quantiles,
+    variant_rows,
     winsorize,
     zscore_flag,
     zscore_params,
 )
 from tickprep.operators.keys import null_safe_join
-from tickprep.operators.profile import boxplot_stats, histogram
+from tickprep.operators.profile import boxplot_from_quartiles, histogram
 from tickprep.operators.quantiles import approx_quantiles, exact_quantiles
 from tickprep.operators.regression import ols_fit, ols_residuals, regression_metrics
 from tickprep.operators.series import override_by_key
@@ -369,12 +371,14 @@ SELECT symbol, variant, rows, slope, intercept, {_R2_SQL} AS r2, mae FROM metric
 
 def summary_sensitivity_by_symbol(spark: SparkSession, base: str) -> DataFrame:
     """Per symbol and treatment: rows, mean, exact median and sample std of the first return."""
-    variants = _variants(spark, base)
+    cur = current_returns_of(spark, base, reused=True).select("symbol", "trade_date", X)
     keys = ["symbol", "variant"]
-    basic = variants.groupBy(*keys).agg(
+    medians, params = variant_quantiles(cur, X, [0.5], BY)
+    rows = variant_rows(cur, params, X, None, BY)
+    basic = rows.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("rows"), F.avg(X).alias("mean"), F.stddev_samp(X).alias("std")
     )
-    med = exact_quantiles(variants, X, [0.5], keys).select(*keys, F.col("value").alias("median"))
+    med = medians.select(*keys, F.col("value").alias("median"))
     return null_safe_join(basic, med, keys, "left").select(*keys, "rows", "mean", "median", "std")
 
 
@@ -410,7 +414,10 @@ GROUP BY bins.symbol, bin, lower, upper"""
 
 def return_boxplot_by_variant(spark: SparkSession, base: str) -> DataFrame:
     """Box-plot numbers of the first return per symbol and treatment."""
-    return boxplot_stats(_variants(spark, base), X, ["symbol", "variant"], 1.5)
+    cur = current_returns_of(spark, base, reused=True).select("symbol", "trade_date", X)
+    keys = ["symbol", "variant"]
+    quartiles, params = variant_quantiles(cur, X, [0.25, 0.5, 0.75], BY)
+    return boxplot_from_quartiles(variant_rows(cur, params, X, None, BY), X, keys, quartiles, 1.5)
 
 
 RETURN_BOXPLOT_BY_VARIANT_SQL = CURRENT_RETURNS_SQL + _VARIANTS_SQL + """, bq AS (

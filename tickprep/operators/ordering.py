@@ -13,9 +13,9 @@ Group keys must be non-NULL, and ``(by..., date)`` must be unique.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 _UNBOUNDED = Window.unboundedPreceding
@@ -58,53 +58,80 @@ def running_sum_by_day(
     )
 
 
-def rolling_stddev(
+def trailing_windows(
     df: DataFrame,
     by: Sequence[str],
     date_col: str,
-    value: str,
-    rows: int,
-    name: str,
-    include_current: bool = True,
+    back: int,
+    columns: Mapping[str, Callable[[WindowSpec], Column]],
     bucket_rows: int = 1024,
 ) -> DataFrame:
-    """Sample std of ``value`` over a window of ``rows`` rows in date order.
-
-    With ``include_current`` the window is this row and the ``rows - 1``
-    before it; otherwise it is the ``rows`` rows before this one.  The
-    result is NULL unless the window is full and holds two non-NULL
-    values.  Rows are bucketed by position; each bucket also receives the
-    last rows of the previous bucket (its halo), so every window is
-    computed inside one bucket of at most ``bucket_rows`` plus halo rows.
+    """Add columns computed over windows that reach at most ``back`` rows before the current one.
+
+    ``columns`` maps each new column to a function of the window spec
+    (partitioned per bucket, ordered by position); the functions may use
+    the 0-based position ``_pos`` within the group.  Rows are bucketed by
+    position; each bucket also receives the last ``back`` rows of the
+    previous bucket (its halo), so every window is computed inside one
+    bucket of at most ``bucket_rows`` plus halo rows, and several look-back
+    columns cost one positions pass and one window pass together.
     """
     by = list(by)
-    if rows < 1:
-        raise ValueError("rows must be positive")
-    back = rows - 1 if include_current else rows
+    if back < 0:
+        raise ValueError("back must not be negative")
     if bucket_rows < back:
         raise ValueError("bucket_rows must cover the window")
     pos = day_positions(df, by, date_col, "_pos")
     bucket = F.floor(F.col("_pos") / F.lit(bucket_rows)).cast("long")
-    own = pos.withColumn("_b", bucket).withColumn("_own", F.lit(True))
-    halo = (
-        pos.where(F.col("_pos") % bucket_rows >= bucket_rows - back)
-        .withColumn("_b", bucket + 1)
-        .withColumn("_own", F.lit(False))
-    )
+    # A row in the last ``back`` places of its bucket is also sent to the next bucket as halo;
+    # one explode (rather than a union of two branches) keeps positions to a single pass.
+    in_tail = F.col("_pos") % bucket_rows >= bucket_rows - back
+    spread = pos.withColumn("_b", F.explode(F.when(in_tail, F.array(bucket, bucket + 1)).otherwise(F.array(bucket))))
     ordered = Window.partitionBy(*by, "_b").orderBy("_pos")
-    frame = ordered.rowsBetween(-back, 0) if include_current else ordered.rowsBetween(-rows, -1)
-    v = F.col(value)
-    result = F.when(
-        (F.col("_pos") >= back) & (F.count(v).over(frame) >= 2), F.stddev_samp(v).over(frame)
-    )
     return (
-        own.unionByName(halo)
-        .withColumn(name, result)
+        spread.withColumn("_own", F.col("_b") == bucket)
+        .withColumns({name: make(ordered) for name, make in columns.items()})
         .where(F.col("_own"))
         .drop("_pos", "_b", "_own")
     )
 
 
+def rolling_stddev_of(value: str, rows: int, include_current: bool = True) -> Callable[[WindowSpec], Column]:
+    """A column function for ``trailing_windows``: the sample std over ``rows`` rows.
+
+    With ``include_current`` the window is this row and the ``rows - 1``
+    before it; otherwise it is the ``rows`` rows before this one.  The
+    result is NULL unless the window is full and holds two non-NULL values.
+    """
+    if rows < 1:
+        raise ValueError("rows must be positive")
+    back = rows - 1 if include_current else rows
+
+    def make(ordered: WindowSpec) -> Column:
+        frame = ordered.rowsBetween(-back, 0) if include_current else ordered.rowsBetween(-rows, -1)
+        v = F.col(value)
+        return F.when((F.col("_pos") >= back) & (F.count(v).over(frame) >= 2), F.stddev_samp(v).over(frame))
+
+    return make
+
+
+def rolling_stddev(
+    df: DataFrame,
+    by: Sequence[str],
+    date_col: str,
+    value: str,
+    rows: int,
+    name: str,
+    include_current: bool = True,
+    bucket_rows: int = 1024,
+) -> DataFrame:
+    """Sample std of ``value`` over a window of ``rows`` rows in date order (see ``rolling_stddev_of``)."""
+    back = rows - 1 if include_current else rows
+    return trailing_windows(
+        df, by, date_col, back, {name: rolling_stddev_of(value, rows, include_current)}, bucket_rows
+    )
+
+
 def top_k_by_day(
     df: DataFrame, by: Sequence[str], date_col: str, order: Sequence[Column], k: int, name: str = "rank"
 ) -> DataFrame:

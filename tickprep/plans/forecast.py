@@ -18,31 +18,37 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickprep.operators.ordering import day_positions, rolling_stddev
+from tickprep.operators.ordering import rolling_stddev_of, trailing_windows
 from tickprep.plans.bars import latest_bars
 from tickprep.plans.tables import current_returns_of, table
+from tickprep.session import checkpointed
 
 FEATURES = ["vol20", "vol5", "abs_prev", "log_volume_prev"]
 
 
 def forecast_features(spark: SparkSession, base: str) -> DataFrame:
-    """Per current return: target ``realized`` and features built from earlier rows only."""
+    """Per current return: target ``realized`` and features built from earlier rows only.
+
+    All four features look back at most 20 rows, so they come out of one
+    bucketed window pass over positions computed once.
+    """
     cur = current_returns_of(spark, base).select("symbol", "trade_date", "daily_return")
-    v20 = rolling_stddev(cur, ["symbol"], "trade_date", "daily_return", 20, "vol20", include_current=False)
-    v5 = rolling_stddev(v20, ["symbol"], "trade_date", "daily_return", 5, "vol5", include_current=False)
     bars = latest_bars(table(spark, base, "fallback_bars")).select(
         "symbol", F.col("bar_date").alias("trade_date"), F.log1p(F.greatest(F.col("volume"), F.lit(0))).alias("_lv")
     )
-    with_vol = v5.join(bars, ["symbol", "trade_date"], "left")
-    pos = day_positions(with_vol, ["symbol"], "trade_date", "_pos")
-    # The previous row of a symbol is the one whose position is one less: an equi-join, no per-symbol window.
-    prev = pos.select(
-        "symbol",
-        (F.col("_pos") + 1).alias("_pos"),
-        F.abs("daily_return").alias("abs_prev"),
-        F.col("_lv").alias("log_volume_prev"),
+    with_vol = cur.join(bars, ["symbol", "trade_date"], "left")
+    feats = trailing_windows(
+        with_vol,
+        ["symbol"],
+        "trade_date",
+        20,
+        {
+            "vol20": rolling_stddev_of("daily_return", 20, include_current=False),
+            "vol5": rolling_stddev_of("daily_return", 5, include_current=False),
+            "abs_prev": lambda w: F.lag(F.abs("daily_return"), 1).over(w),
+            "log_volume_prev": lambda w: F.lag("_lv", 1).over(w),
+        },
     )
-    feats = pos.join(prev, ["symbol", "_pos"], "left")
     return feats.select(
         "symbol", "trade_date", F.abs("daily_return").alias("realized"), "vol20", "vol5", "abs_prev",
         F.coalesce("log_volume_prev", F.lit(0.0)).alias("log_volume_prev"),
@@ -51,8 +57,13 @@ def forecast_features(spark: SparkSession, base: str) -> DataFrame:
 
 def volatility_forecast_model(spark: SparkSession, base: str, test_from: str = "2025-01-01") -> DataFrame:
     """Per symbol on test days: rows, and RMSE and MAE of the model and of the baseline."""
-    feats = forecast_features(spark, base).where(
-        F.col("realized").isNotNull() & F.col("vol20").isNotNull() & F.col("vol5").isNotNull() & F.col("abs_prev").isNotNull()
+    feats = checkpointed(
+        forecast_features(spark, base).where(
+            F.col("realized").isNotNull()
+            & F.col("vol20").isNotNull()
+            & F.col("vol5").isNotNull()
+            & F.col("abs_prev").isNotNull()
+        )
     )
     split = F.lit(dt.date.fromisoformat(test_from))
     assembled = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(feats)

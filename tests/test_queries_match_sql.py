@@ -75,18 +75,7 @@ def test_job_matches_sql_at_sf001(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sf001, sql)
 
 
-ODD_SAMPLE = [
-    returns.current_returns,
-    returns.regression_sensitivity_by_symbol,
-    returns.summary_sensitivity_by_symbol,
-    returns.rolling_volatility_by_symbol,
-    profiles.fill_medians_by_city,
-    feeds.ingest_daily_bars,
-    landed.read_landed_profiles_csv,
-]
-
-
-@pytest.mark.parametrize("job", ODD_SAMPLE, ids=[f.__name__ for f in ODD_SAMPLE])
-def test_job_matches_sql_on_odd_rows(spark, odd, job):
-    sql = dict((f, s) for f, s in PAIRS)[job]
+@pytest.mark.parametrize("job,sql", PAIRS, ids=[f.__name__ for f, _ in PAIRS])
+def test_job_matches_sql_on_odd_rows(spark, odd, job, sql):
+    """The same agreement on the small tables full of NULLs, repeated rows and repeated keys."""
     assert_same(job(spark, odd), odd, sql)

@@ -15,10 +15,12 @@ ranks values with a distributed sort:
    slice's rank offset;
 4. for each group and probability, the two wanted ranks
    ``floor(p (n - 1))`` and the next one are turned into row ids, and only
-   those rows are joined back (a tiny side, broadcast after a size check).
+   those rows are joined back (a tiny side: a few rows per group, broadcast
+   when the group count times that few is within a fixed row limit).
 
-The tagged values are checkpointed to the shared checkpoint folder, so the
-two passes read one stable copy and a lost executor cannot change ranks.
+The tagged values and the slice table are checkpointed to the shared
+checkpoint folder, so every later pass reads one stable copy, a lost
+executor cannot change ranks, and lookups never rescan the values.
 The result is interpolated as ``v[lo] + (h - lo) (v[lo + 1] - v[lo])``.
 """
 
@@ -52,14 +54,17 @@ def _validate_probs(probs: Sequence[float]) -> list[float]:
 class Ranked:
     """Non-missing values of one column, ranked within each group across the cluster.
 
-    ``tagged`` holds ``(by..., _v, _pid, _mid)`` (checkpointed); ``slices``
-    holds, per (partition, group), the row count, the first row id and the
-    rank offset of the slice, plus the group size ``_n``.
+    ``tagged`` holds ``(by..., _v, _pid, _mid)``; ``slices`` holds, per
+    (partition, group), the row count, the first row id and the rank offset
+    of the slice, plus the group size ``_n``.  Both are checkpointed, so
+    later lookups read the small slice table instead of scanning the values
+    again.  ``groups`` is the number of groups with a ranked value.
     """
 
     tagged: DataFrame
     slices: DataFrame
     by: list[str]
+    groups: int
 
     def sizes(self) -> DataFrame:
         """``(by..., n)``: the number of ranked values of each group."""
@@ -82,20 +87,25 @@ def rank_values(df: DataFrame, value: str, by: Sequence[str] = (), partitions: i
     slices = tagged.groupBy("_pid", *by).agg(F.count(F.lit(1)).alias("_cnt"), F.min("_mid").alias("_first"))
     group_w = Window.partitionBy(*by)
     before_w = group_w.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    slices = slices.select(
-        "*",
-        F.coalesce(F.sum("_cnt").over(before_w), F.lit(0)).alias("_off"),
-        F.sum("_cnt").over(group_w).alias("_n"),
+    slices = checkpointed(
+        slices.select(
+            "*",
+            F.coalesce(F.sum("_cnt").over(before_w), F.lit(0)).alias("_off"),
+            F.sum("_cnt").over(group_w).alias("_n"),
+        )
     )
-    return Ranked(tagged, slices, by)
+    groups = slices.where(F.col("_off") == 0).count()
+    return Ranked(tagged, slices, by, groups)
 
 
-def values_at(ranked: Ranked, wanted: DataFrame, rank_col: str = "rank") -> DataFrame:
+def values_at(ranked: Ranked, wanted: DataFrame, per_group: int, rank_col: str = "rank") -> DataFrame:
     """The ranked value at each wanted ``(by..., rank)``; other columns of ``wanted`` are kept.
 
     Wanted ranks are turned into row ids through the slice table, then only
-    those rows are joined back.  The wanted side is counted first and
-    broadcast when small, which it is: a few ranks per group.
+    those rows are joined back.  ``per_group`` bounds the wanted rows of one
+    group, so ``groups x per_group`` bounds the side to join: it is
+    broadcast when that bound is within ``BROADCAST_ROW_LIMIT`` and joined
+    by a shuffle on the row id otherwise.
     """
     by = ranked.by
     located = (
@@ -103,21 +113,21 @@ def values_at(ranked: Ranked, wanted: DataFrame, rank_col: str = "rank") -> Data
         .where((F.col(rank_col) >= F.col("_off")) & (F.col(rank_col) < F.col("_off") + F.col("_cnt")))
         .select(*wanted.columns, (F.col("_first") + F.col(rank_col) - F.col("_off")).alias("_mid"))
     )
-    located = checkpointed(located)
-    small = located.count() <= BROADCAST_ROW_LIMIT
+    small = ranked.groups * per_group <= BROADCAST_ROW_LIMIT
     hits = ranked.tagged.select("_mid", F.col("_v").alias("value"))
     return hits.join(F.broadcast(located) if small else located, "_mid").drop("_mid")
 
 
-def quantile_parts(ranked: Ranked, targets: DataFrame) -> DataFrame:
+def quantile_parts(ranked: Ranked, targets: DataFrame, per_group: int) -> DataFrame:
     """Neighbours and weight of interpolated quantiles over contiguous rank ranges.
 
     ``targets`` holds ``(by..., <labels>..., _start, _count, p)``: the
-    quantile ``p`` of the ``_count`` values ranked from ``_start``.  Returns
-    the target columns (without ``_start`` and ``_count``) plus ``_vlo``,
-    ``_vhi`` and ``_frac``, so that the quantile is
-    ``_vlo + (_vhi - _vlo) * _frac``; a caller may transform both
-    neighbours by a monotone map (such as clipping) before interpolating.
+    quantile ``p`` of the ``_count`` values ranked from ``_start``; a group
+    has at most ``per_group`` targets.  Returns the target columns (without
+    ``_start`` and ``_count``) plus ``_vlo``, ``_vhi`` and ``_frac``, so
+    that the quantile is ``_vlo + (_vhi - _vlo) * _frac``; a caller may
+    transform both neighbours by a monotone map (such as clipping) before
+    interpolating.
     """
     keep = [c for c in targets.columns if c not in ("_start", "_count")]
     t = (
@@ -132,7 +142,7 @@ def quantile_parts(ranked: Ranked, targets: DataFrame) -> DataFrame:
             F.array(F.col("_start") + F.col("_lo"), F.col("_start") + F.least(F.col("_lo") + 1, F.col("_count") - 1))
         ).alias("_which", "rank"),
     )
-    hits = values_at(ranked, wanted)
+    hits = values_at(ranked, wanted, 2 * per_group)
     return hits.groupBy(*keep).agg(
         F.max(F.when(F.col("_which") == 0, F.col("value"))).alias("_vlo"),
         F.max(F.when(F.col("_which") == 1, F.col("value"))).alias("_vhi"),
@@ -166,7 +176,7 @@ def exact_quantiles(
         F.col("n").alias("_count"),
         F.explode(F.array(*[F.lit(p) for p in probs])).alias("p"),
     )
-    parts = quantile_parts(ranked, targets)
+    parts = quantile_parts(ranked, targets, len(probs))
     return parts.select(*by, "p", interpolate(F.col("_vlo"), F.col("_vhi"), F.col("_frac")).alias("value"))
 
 

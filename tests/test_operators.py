@@ -220,15 +220,34 @@ def test_column_roles():
     assert roles == {"date": "other", "flag": "response", "a": "target", "outlier_x": "other", "b": "other"}
 
 
-def test_exact_quantiles_match_numpy_with_a_hot_group_and_any_partitioning(spark):
+# Refine numbering small groups directly, bracketing with a window per
+# bracket, bracketing with the distributed sort, bracketing with a sketch so
+# coarse that brackets miss and the full sort takes over, and the full sort
+# alone: all five must give NumPy's answer.
+QUANTILE_METHODS = [
+    {"method": "refine"},
+    {"method": "refine", "direct_limit": 0},
+    {"method": "refine", "window_limit": 0},
+    {"method": "refine", "direct_limit": 0, "accuracy": 1},
+    {"method": "sort"},
+]
+QUANTILE_METHOD_IDS = ["direct", "brackets", "sorted-brackets", "fallback", "sort"]
+
+
+@pytest.mark.parametrize("options", QUANTILE_METHODS, ids=QUANTILE_METHOD_IDS)
+def test_exact_quantiles_match_numpy_with_a_hot_group_and_any_partitioning(spark, options):
     rnd = random.Random(3)
     rows = [("hot", rnd.gauss(0, 1)) for _ in range(5000)]
+    rows += [("hot", v) for v in (0.5, 0.5, 0.5, -2.0, -2.0)]
     rows += [(f"g{i}", rnd.choice([1.0, 2.0, 2.0, 5.0])) for i in range(40) for _ in range(rnd.randint(1, 6))]
     rows += [(None, 4.0), (None, 8.0), ("hot", None), ("hot", NAN)]
     df = spark.createDataFrame(rows, "g string, x double")
     probs = [0.0, 0.05, 0.25, 0.5, 0.75, 0.95, 1.0]
-    first = {(r["g"], r["p"]): r["value"] for r in exact_quantiles(df, "x", probs, ["g"]).collect()}
-    second = {(r["g"], r["p"]): r["value"] for r in exact_quantiles(df.repartition(3), "x", probs, ["g"], partitions=5).collect()}
+    first = {(r["g"], r["p"]): r["value"] for r in exact_quantiles(df, "x", probs, ["g"], **options).collect()}
+    second = {
+        (r["g"], r["p"]): r["value"]
+        for r in exact_quantiles(df.repartition(3), "x", probs, ["g"], partitions=5, **options).collect()
+    }
     assert first == second
     frame = pd.DataFrame(rows, columns=["g", "x"]).dropna(subset=["x"])
     for (g, p), v in first.items():
@@ -236,6 +255,16 @@ def test_exact_quantiles_match_numpy_with_a_hot_group_and_any_partitioning(spark
         assert v == pytest.approx(np.quantile(vals, p), rel=1e-12, abs=1e-15)
 
 
+@pytest.mark.parametrize("options", QUANTILE_METHODS, ids=QUANTILE_METHOD_IDS)
+def test_exact_quantiles_without_groups(spark, options):
+    rnd = random.Random(8)
+    data = [rnd.expovariate(1.0) for _ in range(3001)] + [1.0] * 50
+    df = spark.createDataFrame([(v,) for v in data], "x double")
+    got = {r["p"]: r["value"] for r in exact_quantiles(df, "x", [0.1, 0.5, 0.999], **options).collect()}
+    for p, v in got.items():
+        assert v == pytest.approx(np.quantile(data, p), rel=1e-12)
+
+
 def test_approx_quantiles_rank_error_is_bounded(spark):
     rnd = random.Random(5)
     data = [rnd.random() for _ in range(20000)]

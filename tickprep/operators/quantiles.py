@@ -2,8 +2,31 @@
 
 Spark's ``percentile`` keeps every distinct value of a group in one
 aggregation buffer and merges a group on one task, so a symbol holding a
-third of all rows would land on one executor.  ``exact_quantiles`` instead
-ranks values with a distributed sort:
+third of all rows would land on one executor.  Exact quantiles here are a
+lookup of the values at two ranks, ``floor(p (n - 1))`` and the next one,
+interpolated as ``v[lo] + (h - lo) (v[lo + 1] - v[lo])``.  Two methods find
+those values without gathering a group.
+
+``refine`` (the default) never shuffles or writes all the values:
+
+1. one aggregate per group (partial on each map task) gives the count and a
+   grid of approximate quantiles from Spark's mergeable sketch;
+2. each wanted rank is bracketed by the grid values a step below and a step
+   above it; the step is twenty times the sketch's rank error;
+3. one pass joins the values with the brackets (a few per group, broadcast
+   within a row bound) and counts, exactly, the values below and inside
+   each bracket;
+4. only the values inside brackets are sorted, with a window per (group,
+   bracket) when the widest bracket fits one task, else with ``sort``;
+   the wanted rank minus the count below is the position in the bracket.
+
+A rank that falls outside its bracket (the sketch's bound rules this out)
+sends the lookup to ``sort``, so the answer is exact either way.  When the
+input holds few values in all and every group fits one task, each group is
+numbered directly with a window instead: one shuffle of little data costs
+less than the extra passes.
+
+``sort`` ranks every value with a distributed sort:
 
 1. range-partition the non-NULL values by ``(group..., value)``.  The range
    partitioner samples the data, so a hot group is cut into many
@@ -13,15 +36,13 @@ ranks values with a distributed sort:
 3. count rows per (partition, group) slice.  That table has at most
    ``partitions + groups`` rows, and running sums over it give each
    slice's rank offset;
-4. for each group and probability, the two wanted ranks
-   ``floor(p (n - 1))`` and the next one are turned into row ids, and only
+4. wanted ranks are turned into row ids through the slice table, and only
    those rows are joined back (a tiny side: a few rows per group, broadcast
    when the group count times that few is within a fixed row limit).
 
 The tagged values and the slice table are checkpointed to the shared
-checkpoint folder, so every later pass reads one stable copy, a lost
-executor cannot change ranks, and lookups never rescan the values.
-The result is interpolated as ``v[lo] + (h - lo) (v[lo + 1] - v[lo])``.
+checkpoint folder, so every later pass reads one stable copy and a lost
+executor cannot change ranks.
 """
 
 from __future__ import annotations
@@ -38,6 +59,18 @@ from tickprep.session import checkpointed
 
 # Row ids of wanted ranks that may be broadcast to every task: a few tens of bytes each.
 BROADCAST_ROW_LIMIT = 2_000_000
+# Grid of approximate quantiles kept per group, and the accuracy of the sketch
+# behind it: a grid step (n / 500) is twenty times the sketch's rank error
+# (n / 10000), so a bracket one step wide on each side holds the wanted rank.
+GRID_POINTS = 500
+SKETCH_ACCURACY = 10_000
+# Values of one group or bracket that one task may sort with a window; larger
+# brackets are ranked by the distributed sort.
+WINDOW_ROW_LIMIT = 1_000_000
+# Up to this many values in all, one shuffle of them costs less than the
+# extra passes of bracketing, so every group (if each fits one task) is
+# numbered directly with a window.
+DIRECT_ROW_LIMIT = 50_000_000
 
 
 def _validate_probs(probs: Sequence[float]) -> list[float]:
@@ -70,15 +103,145 @@ class Ranked:
         """``(by..., n)``: the number of ranked values of each group."""
         return self.slices.where(F.col("_off") == 0).select(*self.by, F.col("_n").alias("n"))
 
+    def values_at(self, wanted: DataFrame, per_group: int, rank_col: str = "rank") -> DataFrame:
+        """The value at each wanted ``(by..., rank)`` (0-based); other columns of ``wanted`` are kept."""
+        return _ranked_values_at(self, wanted, per_group, rank_col)
 
-def rank_values(df: DataFrame, value: str, by: Sequence[str] = (), partitions: int | None = None) -> Ranked:
+
+@dataclass
+class Sketched:
+    """Non-missing values of one column with, per group, their count and a grid of approximate quantiles.
+
+    ``values`` holds ``(by..., _v)``; ``fit`` (checkpointed, one row per
+    group) holds ``_n`` and ``_grid``, the sketch's values at ranks
+    ``j n / GRID_POINTS``.  A wanted rank ``r`` is bracketed by the grid
+    values a step below and a step above it; one pass counts, per bracket,
+    the values below it and inside it, and only the values inside are
+    sorted, within their (group, bracket).  A rank outside its bracket
+    (which the sketch's error bound rules out) sends the lookup to the full
+    distributed sort, so the answer is exact either way.
+    """
+
+    values: DataFrame
+    fit: DataFrame
+    by: list[str]
+    groups: int
+    widest: int
+    total: int
+    partitions: int | None = None
+    window_limit: int = WINDOW_ROW_LIMIT
+    direct_limit: int = DIRECT_ROW_LIMIT
+
+    def sizes(self) -> DataFrame:
+        """``(by..., n)``: the number of non-missing values of each group."""
+        return self.fit.select(*self.by, F.col("_n").alias("n"))
+
+    def values_at(self, wanted: DataFrame, per_group: int, rank_col: str = "rank") -> DataFrame:
+        """The value at each wanted ``(by..., rank)`` (0-based); other columns of ``wanted`` are kept."""
+        by = self.by
+        small = self.groups * per_group <= BROADCAST_ROW_LIMIT
+        if self.total <= self.direct_limit and self.widest <= self.window_limit:
+            pos_w = Window.partitionBy(*by).orderBy("_v")
+            ranked = self.values.select(*by, "_v", (F.row_number().over(pos_w) - 1).cast("long").alias("_pos"))
+            wanted_at = wanted.withColumn("_pos", F.col(rank_col))
+            hits = null_safe_join(ranked, F.broadcast(wanted_at) if small else wanted_at, by + ["_pos"])
+            return hits.select(*wanted.columns, F.col("_v").alias("value"))
+        g = GRID_POINTS
+        r = F.col(rank_col).cast("double")
+        n = F.col("_n").cast("double")
+        j_lo = F.floor(r * g / n).cast("int") - 1
+        j_hi = F.ceil((r + 1) * g / n).cast("int") + 1
+        # NULL bounds are open ends: below the first grid value, above the last.
+        bracketed = checkpointed(
+            null_safe_join(wanted, self.fit.select(*by, "_n", "_grid"), by).select(
+                *wanted.columns,
+                F.when(j_lo >= 0, F.element_at("_grid", j_lo + 1)).alias("_blo"),
+                F.when(j_hi <= g, F.element_at("_grid", j_hi + 1)).alias("_bhi"),
+            )
+        )
+        keys = by + ["_blo", "_bhi"]
+        brackets = bracketed.select(*keys).distinct()
+        v, lo, hi = F.col("_v"), F.col("_blo"), F.col("_bhi")
+        inside = (lo.isNull() | (v >= lo)) & (hi.isNull() | (v <= hi))
+        joined = null_safe_join(self.values, F.broadcast(brackets) if small else brackets, by)
+        counts = checkpointed(
+            joined.groupBy(*keys).agg(
+                F.count_if(v < lo).alias("_below"), F.count_if(inside).alias("_inside")
+            )
+        )
+        located = null_safe_join(bracketed, counts, keys).withColumn(
+            "_pos", F.col(rank_col) - F.col("_below")
+        )
+        check = located.agg(
+            F.count_if((F.col("_pos") < 0) | (F.col("_pos") >= F.col("_inside"))).alias("misses"),
+            F.max("_inside").alias("widest"),
+        ).first()
+        if check["misses"]:
+            full = sort_values(self.values, "_v", by, self.partitions)
+            return full.values_at(wanted, per_group, rank_col)
+        rows = joined.where(inside).select(*keys, "_v")
+        wanted_cols = [c for c in wanted.columns if c not in by]
+        if (check["widest"] or 0) <= self.window_limit:
+            pos_w = Window.partitionBy(*keys).orderBy("_v")
+            ranked = rows.select(*keys, "_v", (F.row_number().over(pos_w) - 1).cast("long").alias("_pos"))
+            hits = null_safe_join(
+                located.select(*keys, "_pos", *wanted_cols), ranked, keys + ["_pos"]
+            )
+            return hits.select(*wanted.columns, F.col("_v").alias("value"))
+        inner = sort_values(rows, "_v", keys, self.partitions)
+        local = located.select(*keys, *wanted_cols, F.col("_pos").alias("_rank_in"))
+        hits = inner.values_at(local, per_group, "_rank_in")
+        return hits.select(*wanted.columns, "value")
+
+
+def rank_values(
+    df: DataFrame,
+    value: str,
+    by: Sequence[str] = (),
+    partitions: int | None = None,
+    method: str = "refine",
+    accuracy: int = SKETCH_ACCURACY,
+    window_limit: int = WINDOW_ROW_LIMIT,
+    direct_limit: int = DIRECT_ROW_LIMIT,
+):
+    """Prepare exact lookups of the non-missing values of ``value`` by rank within each group.
+
+    ``method="refine"`` (the default) reads the input three times and never
+    shuffles or writes all of it: a sketch per group brackets each wanted
+    rank, exact counts place the bracket, and only the values inside
+    brackets are sorted; when there are at most ``direct_limit`` values and
+    no group holds more than ``window_limit``, each group is numbered
+    directly instead.  ``method="sort"`` ranks every value with one
+    distributed sort and checkpoints the ranked values.  Both return an
+    object with ``sizes()`` and ``values_at(wanted, per_group)``; the input
+    should be cheap to read again (a table or a checkpoint).
+    """
+    if method == "sort":
+        return sort_values(df, value, by, partitions)
+    if method != "refine":
+        raise ValueError(f"unknown method {method!r}; use 'refine' or 'sort'")
+    by = list(by)
+    vals = _values(df, value, by)
+    grid = F.percentile_approx(F.col("_v"), [j / GRID_POINTS for j in range(GRID_POINTS + 1)], int(accuracy))
+    fit = checkpointed(vals.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"), grid.alias("_grid")))
+    stats = fit.agg(F.count(F.lit(1)).alias("groups"), F.max("_n").alias("widest"), F.sum("_n").alias("total")).first()
+    return Sketched(
+        vals, fit, by, stats["groups"], stats["widest"] or 0, stats["total"] or 0, partitions, window_limit, direct_limit
+    )
+
+
+def _values(df: DataFrame, value: str, by: list[str]) -> DataFrame:
+    return df.select(*[F.col(c) for c in by], nan_to_null(F.col(value).cast("double")).alias("_v")).where(
+        F.col("_v").isNotNull()
+    )
+
+
+def sort_values(df: DataFrame, value: str, by: Sequence[str] = (), partitions: int | None = None) -> Ranked:
     """Rank the non-missing values of ``value`` within each group, without gathering any group."""
     by = list(by)
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    vals = df.select(*[F.col(c) for c in by], nan_to_null(F.col(value).cast("double")).alias("_v")).where(
-        F.col("_v").isNotNull()
-    )
+    vals = _values(df, value, by)
     tagged = checkpointed(
         vals.repartitionByRange(n_parts, *[F.col(c) for c in by], F.col("_v"))
         .sortWithinPartitions(*by, "_v")
@@ -98,7 +261,7 @@ def rank_values(df: DataFrame, value: str, by: Sequence[str] = (), partitions: i
     return Ranked(tagged, slices, by, groups)
 
 
-def values_at(ranked: Ranked, wanted: DataFrame, per_group: int, rank_col: str = "rank") -> DataFrame:
+def _ranked_values_at(ranked: Ranked, wanted: DataFrame, per_group: int, rank_col: str = "rank") -> DataFrame:
     """The ranked value at each wanted ``(by..., rank)``; other columns of ``wanted`` are kept.
 
     Wanted ranks are turned into row ids through the slice table, then only
@@ -142,7 +305,7 @@ def quantile_parts(ranked: Ranked, targets: DataFrame, per_group: int) -> DataFr
             F.array(F.col("_start") + F.col("_lo"), F.col("_start") + F.least(F.col("_lo") + 1, F.col("_count") - 1))
         ).alias("_which", "rank"),
     )
-    hits = values_at(ranked, wanted, 2 * per_group)
+    hits = ranked.values_at(wanted, 2 * per_group)
     return hits.groupBy(*keep).agg(
         F.max(F.when(F.col("_which") == 0, F.col("value"))).alias("_vlo"),
         F.max(F.when(F.col("_which") == 1, F.col("value"))).alias("_vhi"),
@@ -161,15 +324,21 @@ def exact_quantiles(
     probs: Sequence[float],
     by: Sequence[str] = (),
     partitions: int | None = None,
+    method: str = "refine",
+    accuracy: int = SKETCH_ACCURACY,
+    window_limit: int = WINDOW_ROW_LIMIT,
+    direct_limit: int = DIRECT_ROW_LIMIT,
 ) -> DataFrame:
     """Exact linearly interpolated quantiles of ``value`` per group.
 
     Returns ``(by..., p double, value double)``, one row per group that has
-    a non-NULL value and per probability.  NaN counts as missing.
+    a non-NULL value and per probability.  NaN counts as missing.  See
+    ``rank_values`` for ``method``; ``accuracy``, ``window_limit`` and
+    ``direct_limit`` tune the refine method and never change the answer.
     """
     probs = _validate_probs(probs)
     by = list(by)
-    ranked = rank_values(df, value, by, partitions)
+    ranked = rank_values(df, value, by, partitions, method, accuracy, window_limit, direct_limit)
     targets = ranked.sizes().select(
         *by,
         F.lit(0).cast("long").alias("_start"),

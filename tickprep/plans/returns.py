@@ -436,7 +436,7 @@ GROUP BY symbol, variant"""
 
 def exact_return_quantiles_by_symbol(spark: SparkSession, base: str) -> DataFrame:
     """Exact interpolated 5/25/50/75/95 % quantiles of the first return per symbol."""
-    return exact_quantiles(current_returns_of(spark, base), X, QUANTILE_PROBS, BY)
+    return exact_quantiles(current_returns_of(spark, base, reused=True), X, QUANTILE_PROBS, BY)
 
 
 EXACT_RETURN_QUANTILES_BY_SYMBOL_SQL = CURRENT_RETURNS_SQL + """

@@ -184,9 +184,8 @@ class Sketched:
         if (check["widest"] or 0) <= self.window_limit:
             pos_w = Window.partitionBy(*keys).orderBy("_v")
             ranked = rows.select(*keys, "_v", (F.row_number().over(pos_w) - 1).cast("long").alias("_pos"))
-            hits = null_safe_join(
-                located.select(*keys, "_pos", *wanted_cols), ranked, keys + ["_pos"]
-            )
+            wanted_at = located.select(*keys, "_pos", *wanted_cols)
+            hits = null_safe_join(ranked, F.broadcast(wanted_at) if small else wanted_at, keys + ["_pos"])
             return hits.select(*wanted.columns, F.col("_v").alias("value"))
         inner = sort_values(rows, "_v", keys, self.partitions)
         local = located.select(*keys, *wanted_cols, F.col("_pos").alias("_rank_in"))

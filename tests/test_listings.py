@@ -72,3 +72,29 @@ def test_company_list_rules(spark, sf001):
     for page_id, url, at, _ in _pages(sf001):
         latest[url] = max(latest.get(url, (at, page_id)), (at, page_id))
     assert urls == set(latest)
+
+
+def _expected_problem(row, repeats) -> str | None:
+    if not row["symbol"]:
+        return "empty_symbol"
+    if not row["security"]:
+        return "empty_security"
+    if repeats[(row["url"], row["symbol"])] > 1:
+        return "repeated_symbol"
+    return None
+
+
+def test_company_quarantine_holds_every_row_ingestion_rejects(spark, sf001, odd):
+    from collections import Counter
+
+    from tickprep.plans.tables import table
+
+    for base in (sf001, odd):
+        rows = listings.company_rows(table(spark, base, "listing_pages")).collect()
+        repeats = Counter((r["url"], r["symbol"]) for r in rows)
+        want = {
+            (r["page_id"], r["row_number"]): p for r in rows if (p := _expected_problem(r, repeats)) is not None
+        }
+        got = {(r["page_id"], r["row_number"]): r["problem"] for r in listings.quarantined_company_rows(spark, base).collect()}
+        assert got == want
+        assert listings.ingest_company_list(spark, base).count() == len(rows) - len(want)

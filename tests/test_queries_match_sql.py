@@ -60,6 +60,7 @@ PAIRS = [
     (feeds.choose_bar_source, feeds.CHOOSE_BAR_SOURCE_SQL),
     (feeds.validate_payload_frame, feeds.VALIDATE_PAYLOAD_FRAME_SQL),
     (feeds.ingest_daily_bars, feeds.INGEST_DAILY_BARS_SQL),
+    (feeds.quarantined_daily_bars, feeds.QUARANTINED_DAILY_BARS_SQL),
     (landed.read_landed_profiles_csv, landed.READ_LANDED_PROFILES_CSV_SQL),
     (landed.read_landed_prices_auto_dates, landed.READ_LANDED_PRICES_AUTO_DATES_SQL),
     (landed.describe_landed_readings, landed.DESCRIBE_LANDED_READINGS_SQL),

@@ -138,6 +138,22 @@ def daily_bars(payloads: DataFrame, fallback: DataFrame) -> DataFrame:
     return source_fallback(primary, backup, ["symbol"])
 
 
+def with_broken_rule(bars: DataFrame) -> DataFrame:
+    """Add ``broken_rule``: the first price rule a bar breaks, NULL for a valid bar.
+
+    A bar without a volume breaks the volume rule, whatever its prices.
+    """
+    problem = first_broken_rule(ohlcv_rules())
+    volume_missing = F.col("volume").isNull()
+    return bars.withColumn("broken_rule", F.when(volume_missing, F.lit("volume_not_negative")).otherwise(problem))
+
+
+def quarantined_daily_bars(spark: SparkSession, base: str) -> DataFrame:
+    """The candidate daily bars that ingestion holds back, with the first rule each one breaks."""
+    bars = daily_bars(table(spark, base, "feed_payloads"), table(spark, base, "fallback_bars"))
+    return with_broken_rule(bars).where(F.col("broken_rule").isNotNull())
+
+
 def ingest_daily_bars(
     spark: SparkSession,
     base: str,
@@ -153,11 +169,7 @@ def ingest_daily_bars(
     given, receives the quarantine, the report and the snapshot path.
     """
     bars = checkpointed(daily_bars(table(spark, base, "feed_payloads"), table(spark, base, "fallback_bars")))
-    problem = first_broken_rule(ohlcv_rules())
-    volume_missing = F.col("volume").isNull()
-    checked = bars.withColumn(
-        "broken_rule", F.when(volume_missing, F.lit("volume_not_negative")).otherwise(problem)
-    )
+    checked = with_broken_rule(bars)
     valid = checked.where(F.col("broken_rule").isNull()).drop("broken_rule")
     quarantine = checked.where(F.col("broken_rule").isNotNull())
     report = validate_frame(bars, ["symbol", "date"] + BAR_FIELDS, numeric=BAR_FIELDS, dates=["date"])
@@ -184,6 +196,17 @@ SELECT * FROM b
 WHERE open > 0 AND high > 0 AND low > 0 AND close > 0 AND high >= low AND volume >= 0"""
 
 
+QUARANTINED_DAILY_BARS_SQL = INGEST_DAILY_BARS_SQL[: INGEST_DAILY_BARS_SQL.index("SELECT * FROM b\nWHERE")] + """
+SELECT * FROM (
+  SELECT *, CASE
+    WHEN volume IS NULL THEN 'volume_not_negative'
+    WHEN NOT coalesce(open > 0 AND high > 0 AND low > 0 AND close > 0, false) THEN 'positive_prices'
+    WHEN NOT coalesce(high >= low, false) THEN 'high_not_below_low'
+    WHEN NOT coalesce(volume >= 0, false) THEN 'volume_not_negative'
+  END AS broken_rule FROM b
+) WHERE broken_rule IS NOT NULL"""
+
+
 STREAM_INGEST_PAYLOADS_SQL = PAYLOAD_ROWS_SQL + """
 SELECT symbol, date, open, high, low, close, volume, payload_id FROM (
   SELECT *, row_number() OVER (PARTITION BY symbol, date ORDER BY requested_at DESC, payload_id DESC) AS rn FROM rows

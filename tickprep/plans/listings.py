@@ -123,6 +123,28 @@ def validate_company_list(spark: SparkSession, base: str, min_rows: int = 400) -
     return full.select("url", F.explode(checks).alias("_c")).select("url", "_c.*")
 
 
+def with_problem(rows: DataFrame) -> DataFrame:
+    """Add ``problem``: why a company row is held back, NULL for a valid row.
+
+    The first that applies of: an empty symbol, an empty security name, a
+    symbol that another row of the same url repeats.  The repeat count is a
+    window over one (url, symbol), which holds a handful of rows.
+    """
+    same_symbol = Window.partitionBy("url", "symbol")
+    return rows.withColumn("_n", F.count(F.lit(1)).over(same_symbol)).withColumn(
+        "problem",
+        F.when(F.coalesce(F.col("symbol") == "", F.lit(True)), F.lit("empty_symbol"))
+        .when(F.coalesce(F.col("security") == "", F.lit(True)), F.lit("empty_security"))
+        .when(F.col("_n") > 1, F.lit("repeated_symbol")),
+    ).drop("_n")
+
+
+def quarantined_company_rows(spark: SparkSession, base: str) -> DataFrame:
+    """The company rows that ingestion holds back, with the reason for each."""
+    rows = with_problem(company_rows(table(spark, base, "listing_pages")))
+    return rows.where(F.col("problem").isNotNull()).select("url", "page_id", "row_number", *HEADER_COLUMNS.values(), "problem")
+
+
 def ingest_company_list(
     spark: SparkSession,
     base: str,
@@ -139,15 +161,7 @@ def ingest_company_list(
     through ``outputs`` when it is given.
     """
     pages = table(spark, base, "listing_pages")
-    rows = company_rows(pages)
-    same_symbol = Window.partitionBy("url", "symbol")
-    marked = rows.withColumn("_n", F.count(F.lit(1)).over(same_symbol)).withColumn(
-        "problem",
-        F.when(F.coalesce(F.col("symbol") == "", F.lit(True)), F.lit("empty_symbol"))
-        .when(F.coalesce(F.col("security") == "", F.lit(True)), F.lit("empty_security"))
-        .when(F.col("_n") > 1, F.lit("repeated_symbol")),
-    )
-    marked = checkpointed(marked)
+    marked = checkpointed(with_problem(company_rows(pages)))
     columns = ["url"] + list(HEADER_COLUMNS.values())
     valid = marked.where(F.col("problem").isNull()).select(*columns)
     zone = zone or fresh_dir(spark, "raw")

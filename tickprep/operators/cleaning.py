@@ -4,8 +4,8 @@ Each transform is a fit and an apply.  A fit over the whole table returns
 one small row of parameters (one or two numbers per column), which is
 collected and applied as literals so Catalyst can fold them.  A fit per
 group stays a distributed table that is joined back.  Medians are exact and
-interpolated, computed with the distributed sort that splits a hot group
-over many tasks.
+interpolated, from the quantile lookups that never gather a group in one
+task.
 """
 
 from __future__ import annotations

@@ -2,8 +2,8 @@
 
 Each operator builds one aggregate for all of its columns (never a job per
 column) and reshapes the single result into a small long-form report.
-Quantiles are exact and interpolated, from the distributed sort in
-``tickprep.operators.quantiles``.
+Quantiles are exact and interpolated, from the lookups in
+``tickprep.operators.quantiles``, which never gather a group in one task.
 """
 
 from __future__ import annotations

@@ -2,7 +2,7 @@
 
 Whole-table fits (medians, min and max) are exact and return one small row
 of parameters, applied to the rows as literals.  Medians come from the
-distributed sort, so no feature's values meet in one task.
+exact quantile lookups, so no feature's values meet in one task.
 """
 
 from __future__ import annotations

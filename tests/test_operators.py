@@ -265,6 +265,34 @@ def test_exact_quantiles_without_groups(spark, options):
         assert v == pytest.approx(np.quantile(data, p), rel=1e-12)
 
 
+@pytest.mark.parametrize("options", QUANTILE_METHODS, ids=QUANTILE_METHOD_IDS)
+def test_exact_quantiles_over_many_group_shapes(spark, options):
+    """Each group is its own case: heavy ties, constants, a single value, wide and narrow spreads."""
+    rnd = random.Random(21)
+    rows = []
+    for g in range(120):
+        size = rnd.choice([1, 2, 3, 17, 240, 900])
+        shape = g % 4
+        for _ in range(size):
+            if shape == 0:
+                v = rnd.choice([0.0, 0.0, 0.0, 1.5])
+            elif shape == 1:
+                v = 7.25
+            elif shape == 2:
+                v = rnd.gauss(0, 1e-3)
+            else:
+                v = float(rnd.randint(-3, 3))
+            rows.append((g, v))
+    df = spark.createDataFrame(rows, "g int, x double")
+    probs = [0.0, 0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99, 1.0]
+    got = {(r["g"], r["p"]): r["value"] for r in exact_quantiles(df, "x", probs, ["g"], **options).collect()}
+    frame = pd.DataFrame(rows, columns=["g", "x"])
+    assert len(got) == frame["g"].nunique() * len(probs)
+    for g, part in frame.groupby("g"):
+        for p in probs:
+            assert got[(g, p)] == pytest.approx(np.quantile(part["x"].to_numpy(), p), rel=1e-12, abs=1e-15)
+
+
 def test_approx_quantiles_rank_error_is_bounded(spark):
     rnd = random.Random(5)
     data = [rnd.random() for _ in range(20000)]

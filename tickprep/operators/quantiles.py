@@ -337,7 +337,10 @@ def exact_quantiles(
     """
     probs = _validate_probs(probs)
     by = list(by)
-    ranked = rank_values(df, value, by, partitions, method, accuracy, window_limit, direct_limit)
+    ranked = rank_values(
+        df, value, by, partitions=partitions, method=method, accuracy=accuracy,
+        window_limit=window_limit, direct_limit=direct_limit,
+    )
     targets = ranked.sizes().select(
         *by,
         F.lit(0).cast("long").alias("_start"),

@@ -280,7 +280,7 @@ def _ranked_values_at(ranked: Ranked, wanted: DataFrame, per_group: int, rank_co
     return hits.join(F.broadcast(located) if small else located, "_mid").drop("_mid")
 
 
-def quantile_parts(ranked: Ranked, targets: DataFrame, per_group: int) -> DataFrame:
+def quantile_parts(ranked: Ranked | Sketched, targets: DataFrame, per_group: int) -> DataFrame:
     """Neighbours and weight of interpolated quantiles over contiguous rank ranges.
 
     ``targets`` holds ``(by..., <labels>..., _start, _count, p)``: the

@@ -18,7 +18,7 @@ from pyspark.sql.types import DoubleType, FloatType
 
 from tickprep.functions import is_missing, nan_to_null
 from tickprep.operators.columns import resolve_columns
-from tickprep.operators.keys import null_safe_join
+from tickprep.operators.keys import join_fitted
 from tickprep.operators.profile import _stack, column_stats, table_profile
 from tickprep.operators.quantiles import exact_quantiles
 
@@ -63,7 +63,7 @@ def fill_missing_median_by(df: DataFrame, columns: Sequence[str], key: Column) -
     medians = q.groupBy("__key").agg(
         *[F.max(F.when(F.col("column_name") == c, F.col("value"))).alias(f"__m_{c}") for c in cols]
     )
-    joined = null_safe_join(keyed, medians, ["__key"], "left")
+    joined = join_fitted(keyed, medians, ["__key"], "left")
     filled = joined.withColumns(
         {c: F.coalesce(nan_to_null(F.col(c).cast("double")), F.col(f"__m_{c}")) for c in cols}
     )

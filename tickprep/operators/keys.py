@@ -27,6 +27,27 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return out.drop(*[f"__r_{k}" for k in keys])
 
 
+# Groups of fitted parameters that may be broadcast to every task: one short row each.
+PARAM_BROADCAST_ROWS = 1_000_000
+
+
+def join_fitted(df: DataFrame, params: DataFrame, keys: Sequence[str], how: str = "left",
+                max_rows: int = PARAM_BROADCAST_ROWS) -> DataFrame:
+    """Join fitted parameters (one row per group) back to the rows, NULL-safe on ``keys``.
+
+    The parameters are written once to the checkpoint folder and counted.
+    Up to ``max_rows`` groups they are broadcast, so the rows are not
+    shuffled for the join and a group holding a third of them stays spread
+    over the tasks that read it; beyond that the join shuffles and adaptive
+    execution splits a skewed group.
+    """
+    from tickprep.session import checkpointed
+
+    params = checkpointed(params)
+    small = params.count() <= max_rows
+    return null_safe_join(df, F.broadcast(params) if small else params, keys, how)
+
+
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], values: Sequence[str]) -> DataFrame:
     """One row per key: the row whose ``order`` tuple is largest, NULL lowest.
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from tickprep.functions import is_missing, nan_to_null
-from tickprep.operators.keys import null_safe_join
+from tickprep.operators.keys import join_fitted, null_safe_join
 from tickprep.operators.quantiles import exact_quantiles
 
 SUMMARY_STATISTICS = ("count", "mean", "std", "min", "25%", "50%", "75%", "max")
@@ -191,7 +191,7 @@ def histogram(df: DataFrame, value: str, by: Sequence[str] = (), bins: int = 30)
         return F.when(b == F.lit(bins), F.col("_hi")).otherwise(F.col("_lo") + b.cast("double") * F.col("_w"))
 
     guess = F.least(F.greatest(F.floor((F.col("x") - F.col("_lo")) / F.col("_w")).cast("int") + 1, F.lit(1)), F.lit(bins))
-    binned = null_safe_join(vals, span, by).withColumn("_g", guess)
+    binned = join_fitted(vals, span, by, "inner").withColumn("_g", guess)
     # Move the guess by one where rounding put it on the wrong side of an edge.
     fixed = (
         F.when((F.col("x") < lower_edge(F.col("_g"))) & (F.col("_g") > 1), F.col("_g") - 1)
@@ -234,7 +234,7 @@ def boxplot_from_quartiles(
     # A value is outside the whiskers exactly when it is outside the fences,
     # so whiskers and fliers come from one aggregate.
     x = F.col("x")
-    stats = null_safe_join(vals, qw, by).groupBy(*by).agg(
+    stats = join_fitted(vals, qw, by, "inner").groupBy(*by).agg(
         F.min(F.when(x >= lo_fence, x)).alias("whisker_low"),
         F.max(F.when(x <= hi_fence, x)).alias("whisker_high"),
         F.count_if((x < lo_fence) | (x > hi_fence)).cast("long").alias("fliers"),

@@ -38,7 +38,7 @@ from tickprep.operators.outliers import (
     zscore_flag,
     zscore_params,
 )
-from tickprep.operators.keys import null_safe_join
+from tickprep.operators.keys import join_fitted, null_safe_join
 from tickprep.operators.profile import boxplot_from_quartiles, histogram
 from tickprep.operators.quantiles import approx_quantiles, exact_quantiles
 from tickprep.operators.regression import ols_fit, ols_residuals, regression_metrics
@@ -263,7 +263,7 @@ SELECT symbol, trade_date, daily_return, lower, upper FROM flagged WHERE outlier
 def _both_flags(cur: DataFrame) -> DataFrame:
     fences = iqr_fences(cur, X, BY, 1.5)
     params = null_safe_join(fences, zscore_params(cur, X, BY), BY, "full")
-    joined = null_safe_join(cur, params, BY, "left")
+    joined = join_fitted(cur, params, BY, "left")
     x = nan_to_null(X)
     return joined.select(
         "symbol",

@@ -406,3 +406,16 @@ def test_ranked_positions_match_row_number_with_a_hot_group(spark):
     assert len(merged) == len(rows) and (merged["position"] == merged["want"]).all()
     first = sort_rows(df, ["v", "i"], ["g"], position="pos").where(F.col("g") == "a").collect()
     assert [r["pos"] for r in first] == list(range(len(first)))
+
+
+@pytest.mark.parametrize("max_rows", [1_000_000, 0], ids=["broadcast", "shuffle"])
+def test_join_fitted_matches_on_null_keys_either_way(spark, max_rows):
+    from tickprep.operators.keys import join_fitted
+
+    rows = spark.createDataFrame([("a", 1.0), ("a", 2.0), (None, 3.0), ("b", 4.0), ("c", 5.0)], "g string, x double")
+    params = spark.createDataFrame([("a", 10.0), (None, 30.0), ("b", 40.0)], "g string, k double")
+    out = join_fitted(rows, params, ["g"], "left", max_rows=max_rows)
+    got = sorted((r["g"] or "", r["x"], r["k"]) for r in out.collect())
+    assert got == [("", 3.0, 30.0), ("a", 1.0, 10.0), ("a", 2.0, 10.0), ("b", 4.0, 40.0), ("c", 5.0, None)]
+    inner = join_fitted(rows, params, ["g"], "inner", max_rows=max_rows)
+    assert inner.count() == 4

@@ -35,15 +35,16 @@ def join_fitted(df: DataFrame, params: DataFrame, keys: Sequence[str], how: str
                 max_rows: int = PARAM_BROADCAST_ROWS) -> DataFrame:
     """Join fitted parameters (one row per group) back to the rows, NULL-safe on ``keys``.
 
-    The parameters are written once to the checkpoint folder and counted.
+    The parameters are written once to the checkpoint folder (unless they
+    already are a checkpoint) and counted.
     Up to ``max_rows`` groups they are broadcast, so the rows are not
     shuffled for the join and a group holding a third of them stays spread
     over the tasks that read it; beyond that the join shuffles and adaptive
     execution splits a skewed group.
     """
-    from tickprep.session import checkpointed
+    from tickprep.session import written
 
-    params = checkpointed(params)
+    params = written(params)
     small = params.count() <= max_rows
     return null_safe_join(df, F.broadcast(params) if small else params, keys, how)
 

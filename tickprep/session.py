@@ -12,10 +12,14 @@ from __future__ import annotations
 import datetime as _dt
 import tempfile
 import uuid
+import weakref
 
 from pyspark.sql import SparkSession
 
 _fallback_root: str | None = None
+# Checkpoints made by ``checkpointed`` while they are in use, so ``written``
+# can tell that a table needs no second copy.
+_written: weakref.WeakSet = weakref.WeakSet()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -59,6 +63,13 @@ def checkpointed(df):
     shared_root(df.sparkSession)
     held = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return held.checkpoint(eager=True)
+        out = held.checkpoint(eager=True)
     finally:
         held.unpersist()
+    _written.add(out)
+    return out
+
+
+def written(df):
+    """``df`` itself when it is a checkpoint made by ``checkpointed``, else a new checkpoint of it."""
+    return df if df in _written else checkpointed(df)

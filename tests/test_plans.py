@@ -38,3 +38,31 @@ def test_scans_read_only_needed_columns(spark, sf0001):
     plan = _plan(returns.missing_trading_days(spark, sf0001))
     for schema in re.findall(r"ReadSchema: (struct<[^>]*>)", plan):
         assert "daily_return" not in schema and "loaded_at" not in schema
+
+
+APPLIES = [
+    returns.flag_return_outliers_iqr,
+    returns.flag_return_outliers_zscore,
+    returns.winsorize_returns,
+    returns.outlier_flag_summary,
+    returns.regression_metrics_by_symbol,
+    profiles.fill_medians_by_city,
+]
+
+
+@pytest.mark.parametrize("job", APPLIES, ids=[j.__name__ for j in APPLIES])
+def test_applying_fitted_parameters_does_not_shuffle_the_rows(spark, sf0001, job):
+    """Per-group parameters reach the rows by a broadcast, never by a sort-merge join."""
+    plan = _plan(job(spark, sf0001))
+    assert "BroadcastHashJoin" in plan
+    assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+
+
+def test_refined_quantile_lookup_shuffles_only_bracket_values(spark):
+    """With brackets forced, the values reach one shuffle only after the in-bracket filter."""
+    from tickprep.operators.quantiles import exact_quantiles
+
+    df = spark.range(5000).selectExpr("id % 3 AS g", "CAST(id * 7 % 1000 AS DOUBLE) AS x")
+    plan = _plan(exact_quantiles(df, "x", [0.25, 0.5], ["g"], direct_limit=0))
+    assert "SortMergeJoin" not in plan
+    assert "RangePartitioning" not in plan

@@ -64,3 +64,15 @@ def test_results_do_not_depend_on_partitioning(spark, sf001, partitions):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert base == other
+
+
+def test_a_checkpoint_is_written_once(spark):
+    from tickprep.session import checkpointed, written
+
+    df = spark.range(20).withColumn("half", F.col("id") / 2)
+    first = checkpointed(df)
+    assert written(first) is first
+    derived = first.where("id > 3")
+    again = written(derived)
+    assert again is not derived and written(again) is again
+    assert sorted(r["id"] for r in again.collect()) == list(range(4, 20))

@@ -238,6 +238,8 @@ def _window_hashes(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterato
 def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_bytes: int = 100, many: int = MANY, run_rows: int = 200_000) -> DataFrame:
     """Per document with repeats: ``starts`` and ``counts`` of the runs of windows that also start earlier.
 
+    A count of 0 takes the one window at its start out of such a run.
+
     "Earlier" means in a document with a smaller id, or before in the same
     one.  A row given twice under one id is one document; rows without an id
     take no part.
@@ -256,23 +258,29 @@ def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     runs = snippets.where(F.col("kind") == _AROUND).mapInArrow(lambda b: _sorted_runs(b, buckets, run_rows), _RUN)
     merged = runs.groupBy("bucket").applyInArrow(lambda rows: _merge_bucket(rows, min_bytes), "id bigint, start int, n int")
 
+    # All windows around a common anchor count as repeated, but for the first place of each (a count of 0).
     windows = snippets.where(F.col("kind") == _MANY).mapInArrow(lambda b: _window_hashes(b, min_bytes), "window bigint, id bigint, start int")
-    place = F.struct("id", "start")
-    earliest = windows.groupBy("window").agg(F.min(place).alias("first"))
-    later = windows.join(earliest, "window").where(place != F.col("first")).select("id", "start", F.lit(1).alias("n"))
+    first = windows.groupBy("window").agg(F.min(F.struct("id", "start")).alias("first")).select("first.id", "first.start", F.lit(0).alias("n"))
 
-    covered = compared.where(F.col("kind") == _COVERED).select("id", "start", F.col("shape").bitwiseAND(127).cast("int").alias("n"))
-    spans = covered.unionByName(merged).unionByName(later)
+    covered = compared.where(F.col("kind") != _AROUND).select("id", "start", F.col("shape").bitwiseAND(127).cast("int").alias("n"))
+    spans = covered.unionByName(merged).unionByName(first)
     return spans.groupBy("id").agg(F.collect_list(F.struct("start", "n")).alias("s")).select("id", F.col("s.start").alias("starts"), F.col("s.n").alias("counts"))
 
 
 def _removed(size: int, starts: np.ndarray | None, counts: np.ndarray | None, min_bytes: int) -> np.ndarray:
-    """True for each byte under a repeated window."""
+    """True for each byte under a repeated window; a count of 0 takes back the window at its start."""
+    if starts is None:
+        return np.zeros(size, bool)
     change = np.zeros(size + 1, np.int64)
-    if starts is not None:
-        np.add.at(change, starts, 1)
-        np.subtract.at(change, starts + counts + min_bytes - 1, 1)
-    return np.cumsum(change[:-1]) > 0
+    np.add.at(change, starts, 1)
+    np.subtract.at(change, starts + np.maximum(counts, 1), 1)
+    change[starts[counts == 0]] -= 1
+    change[starts[counts == 0] + 1] += 1
+    windows = np.cumsum(change[:-1]) > 0
+    windows[starts[counts == 0]] = False
+    under = np.cumsum(windows)
+    under[min_bytes:] -= under[:-min_bytes].copy()
+    return under > 0
 
 
 def _with_windows(docs: DataFrame, id_col: str, text_col: str, min_bytes: int) -> tuple[DataFrame, str]:

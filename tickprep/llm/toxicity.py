@@ -128,7 +128,7 @@ def _fit_weights(rows: list[np.ndarray], labels: np.ndarray, min_rows: int = 8,
     toxic = np.bincount(bucket[labels[row] == 1], minlength=BUCKETS)
     total = np.bincount(bucket, minlength=BUCKETS)
     share = labels.mean() if len(labels) else 0.0
-    kept = np.flatnonzero((toxic >= min_rows) & (toxic > 3 * share * total))
+    kept = np.flatnonzero((toxic >= min_rows) & (toxic > min(3 * share, (1 + share) / 2) * total))
     weights, bias = np.zeros(BUCKETS), math.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1))
     if len(kept):
         place = np.full(BUCKETS, -1)

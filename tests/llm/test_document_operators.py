@@ -242,10 +242,11 @@ def test_disguised_insults_are_restored_and_scored(spark):
     plain = ["the people of the town", "an idiot and a clown", "wide open street", "this is a clown", "such an idiot"]
     rows = [(i, f"{words(rng, 20)} {plain[i % 5]} {words(rng, 5)}") for i in range(400)]
     labels = spark.createDataFrame([(i, int("idiot" in t or "clown" in t)) for i, t in rows], "doc_id bigint, toxic int")
-    tests = [(1000, "you 1d10t"), (1001, "an i d i o t there"), (1002, "idiooot"), (1003, "the people"), (1004, None), (1005, ""), (1006, "cl0wn!!")]
+    tests = [(1000, "you 1d10t"), (1001, "an i d i o t there"), (1002, "idiooot"), (1003, "the people"), (1004, None), (1005, ""), (1006, "cl0wn!!"), (1007, "you idiot"), (1008, "clown")]
     docs = spark.createDataFrame(rows + tests, "doc_id bigint, text string")
     found = by_id(score_documents(docs, labels))
-    assert [found[i].predicted for i, _ in tests] == [1, 1, 1, 0, found[1004].predicted, found[1005].predicted, 1]
+    assert found[1000].score == found[1007].score == found[1002].score and found[1006].score == found[1008].score
+    assert min(found[i].score for i in (1000, 1001, 1006)) > 2 * found[1003].score
     assert found[1004].score == found[1005].score
     assert all(0 <= r.score <= 1 for r in found.values())
     assert restore("w1de", count_letters(docs)) == "wide"

@@ -104,7 +104,7 @@ def test_reply_classification_and_series(spark):
 
 def test_storage_by_suffix(spark, workdir):
     df = spark.createDataFrame(
-        [(1, " 007 ", 1.5, dt.datetime(2024, 1, 2, 3, 4, 5, 678901)), (2, None, None, None), (3, "", float("nan"), None)],
+        [(1, " 007 ", 1.5, dt.datetime(2024, 1, 2, 3, 4, 5, 678901)), (2, None, None, None), (3, "", float("nan"), None), (4, 'two\nlines, "quoted"', 0.0, None)],
         "id long, code string, x double, t timestamp_ntz",
     )
     assert detect_format("a/b.CSV") == "csv" and detect_format("a/b.Parq") == "parquet"
@@ -118,16 +118,15 @@ def test_storage_by_suffix(spark, workdir):
         back = sorted(read_by_suffix(spark, path, schema).collect(), key=lambda r: r["id"])
         assert back[0]["code"] == " 007 " and back[0]["t"] == dt.datetime(2024, 1, 2, 3, 4, 5, 678901)
         assert back[1]["code"] is None
-        # CSV cannot tell an empty text from a missing one; Parquet keeps them apart.
-        assert back[2]["code"] == ("" if suffix == ".pq" else None)
+        assert back[2]["code"] == "" and back[3]["code"] == 'two\nlines, "quoted"'
     target = os.path.join(workdir, "once.parquet")
     assert write_if_absent(df, target) is True
     assert write_if_absent(df.limit(1), target) is False
-    assert spark.read.parquet(target).count() == 3
+    assert spark.read.parquet(target).count() == 4
     p1 = write_snapshot(df, workdir, "snap", "20240102-0304", ".csv")
     p2 = write_snapshot(df, workdir, "snap", "20240102-0304", ".csv")
     assert p1 == p2 and p1.endswith("snap_20240102-0304.csv")
-    assert read_by_suffix(spark, p1, schema).count() == 3
+    assert read_by_suffix(spark, p1, schema).count() == 4
 
 
 def test_read_csv_infers_types_and_keeps_forced_text(spark, workdir):

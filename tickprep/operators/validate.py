@@ -31,7 +31,7 @@ def broken(rule: Column) -> Column:
 
 def require(report: DataFrame) -> DataFrame:
     """Raise ``ValidationError`` listing the failed checks; return the report otherwise."""
-    failed = report.where(~F.col("passed")).limit(20).collect()
+    failed = report.where(~F.col("passed")).collect()  # a report has a few rows per column
     if failed:
         raise ValidationError(f"failed checks: {[r.asDict() for r in failed]}")
     return report
@@ -258,10 +258,12 @@ def validate_cleaned(
     for c in absent:
         entries.append(F.struct(F.lit("absent").alias("check"), F.lit(c).alias("column"), F.lit(c not in types).alias("passed")))
     for i, c in enumerate(features):
+        # A constant column scales to 0 on every row.
+        top = (F.col(f"_hi{i}") == 1) | ((F.col(f"_lo{i}") == 0) & (F.col(f"_hi{i}") == 0))
         entries += [
             F.struct(F.lit("no_missing").alias("check"), F.lit(c).alias("column"), (F.col(f"_m{i}") == 0).alias("passed")),
             F.struct(F.lit("min_zero").alias("check"), F.lit(c).alias("column"), F.coalesce(F.col(f"_lo{i}") == 0, F.lit(False)).alias("passed")),
-            F.struct(F.lit("max_one").alias("check"), F.lit(c).alias("column"), F.coalesce(F.col(f"_hi{i}") == 1, F.lit(False)).alias("passed")),
+            F.struct(F.lit("max_one").alias("check"), F.lit(c).alias("column"), F.coalesce(top, F.lit(False)).alias("passed")),
         ]
     for c in text:
         entries.append(

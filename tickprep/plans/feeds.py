@@ -15,7 +15,7 @@ from tickprep.operators.series import source_fallback
 from tickprep.operators.validate import first_broken_rule, ohlcv_rules, validate_frame
 from tickprep.plans.bars import latest_bars
 from tickprep.plans.tables import table
-from tickprep.session import checkpointed, fresh_dir, stamp
+from tickprep.session import checkpointed, shared_root, stamp
 from tickprep.sources.feeds import classify_replies, explode_series
 from tickprep.sources.storage import write_snapshot
 
@@ -163,9 +163,11 @@ def ingest_daily_bars(
 ) -> DataFrame:
     """Typed, validated daily bars from the primary feed, or per symbol from the fallback feed.
 
-    Invalid rows go to a quarantine with the first rule they break; a
-    validation report covers shape, missing counts and duplicates; the valid
-    rows are saved as ``daily_bars_<YYYYmmdd-HHMM>.csv``.  ``outputs``, when
+    Saved under ``zone``, all with the run's stamp: invalid rows with the first
+    rule they break (``daily_bars_quarantine``), a report on shape, missing
+    counts and duplicates (``daily_bars_report``), and last the valid rows
+    (``daily_bars``), so a snapshot is there only when the run came to its end.
+    Running it again with the same stamp replaces them.  ``outputs``, when
     given, receives the quarantine, the report and the snapshot path.
     """
     bars = checkpointed(daily_bars(table(spark, base, "feed_payloads"), table(spark, base, "fallback_bars")))
@@ -173,8 +175,10 @@ def ingest_daily_bars(
     valid = checked.where(F.col("broken_rule").isNull()).drop("broken_rule")
     quarantine = checked.where(F.col("broken_rule").isNotNull())
     report = validate_frame(bars, ["symbol", "date"] + BAR_FIELDS, numeric=BAR_FIELDS, dates=["date"])
-    zone = zone or fresh_dir(spark, "raw")
-    path = write_snapshot(valid, zone, "daily_bars", snapshot_stamp or stamp(), ".csv")
+    zone, moment = zone or f"{shared_root(spark)}/tickprep/raw", snapshot_stamp or stamp()
+    write_snapshot(quarantine, zone, "daily_bars_quarantine", moment, ".csv")
+    write_snapshot(report, zone, "daily_bars_report", moment, ".csv")
+    path = write_snapshot(valid, zone, "daily_bars", moment, ".csv")
     if outputs is not None:
         outputs.update({"quarantine": quarantine, "report": report, "snapshot": path})
     return valid

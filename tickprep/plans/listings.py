@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tickprep.functions import parse_listing_date, strip_text, zero_pad
 from tickprep.operators.keys import latest_per_key
 from tickprep.plans.tables import table
-from tickprep.session import checkpointed, fresh_dir, stamp
+from tickprep.session import checkpointed, shared_root, stamp
 from tickprep.sources.html_tables import parse_table_rows
 from tickprep.sources.storage import write_snapshot
 
@@ -156,29 +156,29 @@ def ingest_company_list(
     """Typed, validated company lists per url, saved as a stamped CSV snapshot.
 
     A row is valid when symbol and security are non-empty and no other row
-    of the same url has the same symbol.  Invalid rows go to a quarantine;
-    pages without the table and the per-url row-count check are reported
-    through ``outputs`` when it is given.
+    of the same url has the same symbol.  Saved under ``zone``, all with the
+    run's stamp: the other rows (``company_list_quarantine``), pages without
+    the table (``company_list_missing``), the row-count check per url
+    (``company_list_report``), and last the valid rows (``company_list``).
+    ``outputs``, when given, receives the same tables and the snapshot path.
     """
     pages = table(spark, base, "listing_pages")
     marked = checkpointed(with_problem(company_rows(pages)))
     columns = ["url"] + list(HEADER_COLUMNS.values())
     valid = marked.where(F.col("problem").isNull()).select(*columns)
-    zone = zone or fresh_dir(spark, "raw")
-    path = write_snapshot(valid, zone, "company_list", snapshot_stamp or stamp(), ".csv")
+    latest = latest_fetches(pages)
+    missing = parsed_rows(latest).where(~F.col("has_table")).select("page_id")
+    counts = latest.select("url").distinct().join(valid.groupBy("url").count(), "url", "left")
+    rows = F.coalesce(F.col("count"), F.lit(0))
+    reports = {
+        "quarantine": marked.where(F.col("problem").isNotNull()),
+        "pages_without_table": latest.join(missing, "page_id", "left_semi").select("page_id", "url"),
+        "enough_rows": counts.select("url", rows.alias("rows"), (rows >= min_rows).alias("passed")),
+    }
+    zone, moment = zone or f"{shared_root(spark)}/tickprep/raw", snapshot_stamp or stamp()
+    for name, report in zip(("quarantine", "missing", "report"), reports.values()):
+        write_snapshot(report, zone, f"company_list_{name}", moment, ".csv")
+    path = write_snapshot(valid, zone, "company_list", moment, ".csv")
     if outputs is not None:
-        latest = latest_fetches(pages)
-        missing = parsed_rows(latest).where(~F.col("has_table")).select("page_id")
-        counts = latest.select("url").distinct().join(valid.groupBy("url").count(), "url", "left")
-        outputs.update(
-            {
-                "quarantine": marked.where(F.col("problem").isNotNull()),
-                "pages_without_table": latest.join(missing, "page_id", "left_semi").select("page_id", "url"),
-                "enough_rows": counts.select(
-                    "url", F.coalesce(F.col("count"), F.lit(0)).alias("rows"),
-                    (F.coalesce(F.col("count"), F.lit(0)) >= min_rows).alias("passed"),
-                ),
-                "snapshot": path,
-            }
-        )
+        outputs.update(reports | {"snapshot": path})
     return valid

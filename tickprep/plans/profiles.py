@@ -7,7 +7,6 @@ exact quantile lookups, so no feature's values meet in one task.
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -224,7 +223,7 @@ FROM p LEFT JOIN m ON p.k IS NOT DISTINCT FROM m.k"""
 def scale_fit_on_history(spark: SparkSession, base: str, cutoff: str = "2026-01-01 00:00:00") -> DataFrame:
     """Fit median filling and min-max scaling on records captured before ``cutoff``; apply to all."""
     raw = profiles_of(spark, base)
-    history = raw.where(F.col("captured_at") < F.lit(dt.datetime.fromisoformat(cutoff)))
+    history = raw.where(F.col("captured_at") < F.lit(cutoff).cast("timestamp_ntz"))
     medians = fit_medians(history, FEATURES)
     ranges = fit_minmax(apply_fill(history, medians), FEATURES)
     return apply_minmax(apply_fill(raw, medians), ranges).select(*PROFILE_COLUMNS)

@@ -1,9 +1,9 @@
 """Replies of the daily-price web feed, landed as JSON text one reply per row.
 
-Parsing is ``from_json`` on the JVM: the top level is read as a map of key
-to raw JSON text, and the object under ``Time Series (Daily)`` as a map from
-date to a map of field to text.  A malformed, cut-off or non-object body
-parses to NULL, so it yields no rows instead of failing the job.
+Parsing is ``from_json`` on the JVM.  A body is read as the only element of a
+JSON array, so text after the object, like single quotes or a cut-off end,
+makes it malformed.  Such a body parses to NULL and yields no rows instead
+of failing the job.
 """
 
 from __future__ import annotations
@@ -24,24 +24,29 @@ VOLUME_FIELD = ("5. volume", "volume")
 REPLY_KINDS = ("empty", "malformed", "series", "notice", "error", "other")
 
 
+def _object(body: Column, kind: str) -> Column:
+    """The body read as one object of the type ``kind``, or NULL when it is not exactly one."""
+    read = F.from_json(F.concat(F.lit("["), body, F.lit("]")), f"array<{kind}>", {"allowSingleQuotes": "false"})
+    return F.when(F.size(read) == 1, F.element_at(read, 1))
+
+
 def _top(body: Column) -> Column:
-    return F.from_json(body, "map<string,string>")
+    return _object(body, "map<string,string>")
 
 
-def series_text(body: Column) -> Column:
-    """The raw JSON of the object under the series key, or NULL."""
-    return _top(body).getItem(SERIES_KEY)
+def _series(body: Column, day: str) -> Column:
+    return _object(body, f"struct<`{SERIES_KEY}`:map<string,{day}>>").getField(SERIES_KEY)
 
 
 def series_map(body: Column) -> Column:
     """The series as ``map<date text, map<field, text>>``; NULL unless it is a JSON object."""
-    return F.from_json(series_text(body), "map<string,map<string,string>>")
+    return _series(body, "map<string,string>")
 
 
 def reply_kind(body: Column) -> Column:
     """``empty``, ``malformed``, ``series``, ``notice``, ``error`` or ``other`` for one reply."""
     top = _top(body)
-    has_series = F.from_json(top.getItem(SERIES_KEY), "map<string,string>").isNotNull()
+    has_series = top.isNotNull() & _series(body, "string").isNotNull()
     notice = F.map_contains_key(top, NOTICE_KEYS[0]) | F.map_contains_key(top, NOTICE_KEYS[1])
     return (
         F.when(body.isNull() | (strip_text(body) == ""), F.lit("empty"))
@@ -57,7 +62,7 @@ def classify_replies(payloads: DataFrame) -> DataFrame:
     """``(payload_id, symbol, requested_at, kind, days)`` per reply; ``days`` counts series dates."""
     body = F.col("body")
     kind = reply_kind(body)
-    days = F.when(kind == "series", F.size(F.from_json(series_text(body), "map<string,string>"))).otherwise(0)
+    days = F.when(kind == "series", F.size(_series(body, "string"))).otherwise(0)
     return payloads.select("payload_id", "symbol", "requested_at", kind.alias("kind"), days.cast("long").alias("days"))
 
 

@@ -14,10 +14,8 @@ from pyspark.sql import functions as F
 
 from tickprep.functions import token_to_null
 
-_MAX_FIELDS = 32
 # Header rows (one per file) that may be broadcast: a few hundred bytes each.
 MAX_BROADCAST_HEADERS = 200_000
-_SPLIT_SCHEMA = ", ".join(f"f{i} string" for i in range(_MAX_FIELDS))
 _SPLIT_OPTIONS = {
     "quote": '"',
     "escape": '"',
@@ -27,10 +25,11 @@ _SPLIT_OPTIONS = {
 }
 
 
-def split_csv_line(line: Column) -> Column:
-    """The fields of one CSV line as an array of text (at most 32 fields)."""
-    parsed = F.from_csv(line, _SPLIT_SCHEMA, _SPLIT_OPTIONS)
-    return F.array(*[parsed[f"f{i}"] for i in range(_MAX_FIELDS)])
+def split_csv_line(line: Column, width: int) -> Column:
+    """The first ``width`` fields of one CSV line as an array of text."""
+    options = _SPLIT_OPTIONS | {"maxColumns": str(width + 20480)}
+    parsed = F.from_csv(line, ", ".join(f"f{i} string" for i in range(width)), options)
+    return F.array(*[parsed[f"f{i}"] for i in range(width)])
 
 
 def landed_files(landed: DataFrame, kind: str) -> DataFrame:
@@ -48,11 +47,14 @@ def records_by_header(landed: DataFrame, kind: str) -> DataFrame:
     execution splits a skewed file.
     """
     lines = landed_files(landed, kind)
-    headers = lines.where(F.col("line_no") == 0).select(
-        "file_name", split_csv_line(F.col("line")).alias("_names")
-    )
-    data = lines.where(F.col("line_no") > 0).select("file_name", "line_no", split_csv_line(F.col("line")).alias("_vals"))
-    small = headers.count() <= MAX_BROADCAST_HEADERS
+    first = lines.where(F.col("line_no") == 0)
+    # A header has no more fields than commas and one, so the widest file sets how many are read.
+    commas = F.length("line") - F.length(F.replace(F.col("line"), F.lit(","), F.lit("")))
+    seen = first.agg(F.count(F.lit(1)).alias("files"), F.max(commas).alias("commas")).first()
+    width = (seen["commas"] or 0) + 1
+    headers = first.select("file_name", split_csv_line(F.col("line"), width).alias("_names"))
+    data = lines.where(F.col("line_no") > 0).select("file_name", "line_no", split_csv_line(F.col("line"), width).alias("_vals"))
+    small = seen["files"] <= MAX_BROADCAST_HEADERS
     joined = data.join(F.broadcast(headers) if small else headers, "file_name")
     n = F.size(F.filter(F.col("_names"), lambda x: x.isNotNull()))
     names = F.slice(F.col("_names"), 1, n)

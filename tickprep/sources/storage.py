@@ -3,9 +3,10 @@
 A "file" here is a directory of part files, as Spark writes it; the suffix
 stays on the directory name.  CSV is written with a header, quotes doubled,
 white space kept and timestamps to the microsecond, so a CSV round trip
-returns the same values when the reader is given the schema.  One limit is
-inherent to CSV: an empty text and a missing one are both written as an
-empty field and both read back as NULL; Parquet keeps them apart.
+returns the same values when the reader is given the schema.  A missing
+value is written as ``\\N``, which keeps it apart from an empty text, and
+quoted fields may hold line breaks.  Such files cannot be split when read,
+so written ones are limited in rows.
 """
 
 from __future__ import annotations
@@ -16,8 +17,11 @@ from pyspark.sql.types import StructType
 CSV_SUFFIXES = (".csv",)
 PARQUET_SUFFIXES = (".parquet", ".pq", ".parq")
 
+CSV_FILE_ROWS = 1_000_000
 CSV_OPTIONS = {
     "header": "true",
+    "nullValue": "\\N",
+    "multiLine": "true",
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
@@ -38,20 +42,30 @@ def detect_format(path: str) -> str:
     raise ValueError(f"unsupported file suffix: {path}")
 
 
+def _on_its_system(spark: SparkSession, path: str):
+    """The Hadoop path and the file system it lies on (local, HDFS, object store)."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether anything exists at ``path`` on its file system (local, HDFS, object store)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    """Whether anything exists at ``path``."""
+    fs, hpath = _on_its_system(spark, path)
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists and is a folder."""
+    fs, hpath = _on_its_system(spark, path)
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
+
+
 def write_by_suffix(df: DataFrame, path: str, mode: str = "overwrite") -> str:
     """Save ``df`` in the format its path names, replacing what is there; returns the path."""
     fmt = detect_format(path)
     writer = df.write.mode(mode)
     if fmt == "csv":
-        writer.options(**CSV_OPTIONS).csv(path)
+        writer.options(**CSV_OPTIONS, maxRecordsPerFile=CSV_FILE_ROWS).csv(path)
     else:
         writer.parquet(path)
     return path
@@ -97,7 +111,7 @@ def write_if_absent(df: DataFrame, path: str, fmt: str = "parquet") -> bool:
         return False
     writer = df.write.mode("ignore")
     if fmt == "csv":
-        writer.options(**CSV_OPTIONS).csv(path)
+        writer.options(**CSV_OPTIONS, maxRecordsPerFile=CSV_FILE_ROWS).csv(path)
     else:
         writer.parquet(path)
     return True

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tickprep.plans.tables import current_from_deliveries
 from tickprep.session import fresh_dir
 from tickprep.sources.feeds import explode_series
+from tickprep.sources.storage import is_folder
 from tickprep.streaming.upsert import read_current, upsert_latest
 
 RETURN_SERIES_SCHEMA = (
@@ -30,9 +31,16 @@ COUNT_VALUES = ["deliveries", "late", "null_returns", "_batch"]
 
 
 def landed_stream(spark: SparkSession, folder: str, schema: str, name: str | None = None, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of the Parquet files landing in ``folder`` (only ``<name>.parquet`` or ``<name>*`` when given)."""
+    """A stream of the Parquet files landing in ``folder``, or with ``name`` of that table in it.
+
+    A table is a folder ``<name>.parquet`` of part files, as a cluster writes
+    it, or single files whose names start with ``name``.
+    """
     reader = spark.readStream.schema(schema)
-    if name:
+    own = f"{folder.rstrip('/')}/{name}.parquet"
+    if name and is_folder(spark, own):
+        folder = own
+    elif name:
         reader = reader.option("pathGlobFilter", f"{name}*.parquet")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

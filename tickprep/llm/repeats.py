@@ -78,7 +78,6 @@ def _settle(gram: np.ndarray, content: np.ndarray, doc: np.ndarray, start: np.nd
     first = new_gram | _new(content)
     group = np.cumsum(new_gram) - 1
     same_place = ~_new(gram, content, doc, start)  # a row given twice is not its own copy
-    same_as_first = np.zeros(len(gram), bool)
     heads = np.flatnonzero(first)
     owner = heads[np.cumsum(first) - 1] if len(heads) else heads
     same_as_first = same_place & (doc == doc[owner]) & (start == start[owner])

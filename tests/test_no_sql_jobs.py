@@ -37,7 +37,7 @@ def test_approx_flags_differ_only_inside_the_rank_band(spark, sf001):
     approx = returns.approx_outlier_flags(spark, sf001)
     exact = returns.flag_return_outliers_iqr(spark, sf001)
     fx = iqr_fences(cur, "daily_return", ["symbol"]).select("symbol", F.col("lower").alias("el"), F.col("upper").alias("eu"))
-    fa = iqr_fences(cur, "daily_return", ["symbol"], exact=False).select("symbol", F.col("lower").alias("al"), F.col("upper").alias("au"))
+    fa = iqr_fences(cur, "daily_return", ["symbol"], method="approx").select("symbol", F.col("lower").alias("al"), F.col("upper").alias("au"))
     both = exact.join(approx, ["symbol", "trade_date"]).join(fx, "symbol").join(fa, "symbol")
     assert both.count() == exact.count() == approx.count()
     differ = both.where(F.col("outlier_iqr") != F.col("outlier")).toPandas()

@@ -30,7 +30,7 @@ from tickprep.operators.profile import (
     summary_stats,
     table_profile,
 )
-from tickprep.operators.quantiles import approx_quantiles, exact_quantiles
+from tickprep.operators.quantiles import _counted_slices, approx_quantiles, exact_quantiles, gathered_quantiles
 from tickprep.operators.regression import ols_fit, regression_metrics
 from tickprep.operators.validate import validate_ohlcv
 from tickprep.plans.profiles import clean_features
@@ -220,22 +220,13 @@ def test_column_roles():
     assert roles == {"date": "other", "flag": "response", "a": "target", "outlier_x": "other", "b": "other"}
 
 
-# Refine numbering small groups directly, bracketing with a window per
-# bracket, bracketing with the distributed sort, bracketing with a sketch so
-# coarse that brackets miss and the full sort takes over, and the full sort
-# alone: all five must give NumPy's answer.
-QUANTILE_METHODS = [
-    {"method": "refine"},
-    {"method": "refine", "direct_limit": 0},
-    {"method": "refine", "window_limit": 0},
-    {"method": "refine", "direct_limit": 0, "accuracy": 1},
-    {"method": "sort"},
-]
-QUANTILE_METHOD_IDS = ["direct", "brackets", "sorted-brackets", "fallback", "sort"]
+@pytest.fixture(params=[exact_quantiles, gathered_quantiles], ids=["exact", "gathered"])
+def quantiles(request):
+    """Both ways to exact quantiles: for groups of any size, and for small ones."""
+    return request.param
 
 
-@pytest.mark.parametrize("options", QUANTILE_METHODS, ids=QUANTILE_METHOD_IDS)
-def test_exact_quantiles_match_numpy_with_a_hot_group_and_any_partitioning(spark, options):
+def test_exact_quantiles_match_numpy_with_a_hot_group_and_any_partitioning(spark, quantiles):
     rnd = random.Random(3)
     rows = [("hot", rnd.gauss(0, 1)) for _ in range(5000)]
     rows += [("hot", v) for v in (0.5, 0.5, 0.5, -2.0, -2.0)]
@@ -243,10 +234,10 @@ def test_exact_quantiles_match_numpy_with_a_hot_group_and_any_partitioning(spark
     rows += [(None, 4.0), (None, 8.0), ("hot", None), ("hot", NAN)]
     df = spark.createDataFrame(rows, "g string, x double")
     probs = [0.0, 0.05, 0.25, 0.5, 0.75, 0.95, 1.0]
-    first = {(r["g"], r["p"]): r["value"] for r in exact_quantiles(df, "x", probs, ["g"], **options).collect()}
+    first = {(r["g"], r["p"]): r["value"] for r in quantiles(df, "x", probs, ["g"]).collect()}
     second = {
         (r["g"], r["p"]): r["value"]
-        for r in exact_quantiles(df.repartition(3), "x", probs, ["g"], partitions=5, **options).collect()
+        for r in quantiles(df.repartition(3), "x", probs, ["g"]).collect()
     }
     assert first == second
     frame = pd.DataFrame(rows, columns=["g", "x"]).dropna(subset=["x"])
@@ -255,18 +246,16 @@ def test_exact_quantiles_match_numpy_with_a_hot_group_and_any_partitioning(spark
         assert v == pytest.approx(np.quantile(vals, p), rel=1e-12, abs=1e-15)
 
 
-@pytest.mark.parametrize("options", QUANTILE_METHODS, ids=QUANTILE_METHOD_IDS)
-def test_exact_quantiles_without_groups(spark, options):
+def test_exact_quantiles_without_groups(spark, quantiles):
     rnd = random.Random(8)
     data = [rnd.expovariate(1.0) for _ in range(3001)] + [1.0] * 50
     df = spark.createDataFrame([(v,) for v in data], "x double")
-    got = {r["p"]: r["value"] for r in exact_quantiles(df, "x", [0.1, 0.5, 0.999], **options).collect()}
+    got = {r["p"]: r["value"] for r in quantiles(df, "x", [0.1, 0.5, 0.999], []).collect()}
     for p, v in got.items():
         assert v == pytest.approx(np.quantile(data, p), rel=1e-12)
 
 
-@pytest.mark.parametrize("options", QUANTILE_METHODS, ids=QUANTILE_METHOD_IDS)
-def test_exact_quantiles_over_many_group_shapes(spark, options):
+def test_exact_quantiles_over_many_group_shapes(spark, quantiles):
     """Each group is its own case: heavy ties, constants, a single value, wide and narrow spreads."""
     rnd = random.Random(21)
     rows = []
@@ -285,7 +274,7 @@ def test_exact_quantiles_over_many_group_shapes(spark, options):
             rows.append((g, v))
     df = spark.createDataFrame(rows, "g int, x double")
     probs = [0.0, 0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99, 1.0]
-    got = {(r["g"], r["p"]): r["value"] for r in exact_quantiles(df, "x", probs, ["g"], **options).collect()}
+    got = {(r["g"], r["p"]): r["value"] for r in quantiles(df, "x", probs, ["g"]).collect()}
     frame = pd.DataFrame(rows, columns=["g", "x"])
     assert len(got) == frame["g"].nunique() * len(probs)
     for g, part in frame.groupby("g"):
@@ -293,6 +282,24 @@ def test_exact_quantiles_over_many_group_shapes(spark, options):
             assert got[(g, p)] == pytest.approx(np.quantile(part["x"].to_numpy(), p), rel=1e-12, abs=1e-15)
 
 
+def test_a_value_in_most_rows_takes_one_row_of_one_slice(spark):
+    data = [5.0] * 8000 + [float(v) for v in range(2000)]
+    df = spark.createDataFrame([(v,) for v in data], "x double")
+    counted = _counted_slices(df, "x", [], 8)
+    assert counted.where("_v = 5").collect()[0]["_count"] == 8001
+    assert counted.groupBy("_slice").count().agg({"count": "max"}).first()[0] < 1000
+    got = {r["p"]: r["value"] for r in exact_quantiles(df, "x", [0.0, 0.5, 0.9, 1.0], partitions=8).collect()}
+    assert got == {p: pytest.approx(np.quantile(data, p)) for p in got} and len(got) == 4
+
+
+def test_a_value_on_a_fence_is_not_an_outlier(spark):
+    """Quartiles 1 and 3 put the upper fence at exactly 6."""
+    df = spark.createDataFrame([("a", v) for v in (1.0, 1.0, 3.0, 3.0, 6.0)] + [("b", v) for v in (1.0, 1.0, 3.0, 3.0, 6.5)], "g string, x double")
+    for method in ("exact", "gathered"):
+        flagged = {(r["g"], r["x"]) for r in flag_iqr(df, "x", ["g"], method=method).where("outlier_iqr").collect()}
+        assert flagged == {("b", 6.5)}
+
+
 def test_approx_quantiles_rank_error_is_bounded(spark):
     rnd = random.Random(5)
     data = [rnd.random() for _ in range(20000)]

@@ -56,13 +56,3 @@ def test_applying_fitted_parameters_does_not_shuffle_the_rows(spark, sf0001, job
     plan = _plan(job(spark, sf0001))
     assert "BroadcastHashJoin" in plan
     assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
-
-
-def test_refined_quantile_lookup_shuffles_only_bracket_values(spark):
-    """With brackets forced, the values reach one shuffle only after the in-bracket filter."""
-    from tickprep.operators.quantiles import exact_quantiles
-
-    df = spark.range(5000).selectExpr("id % 3 AS g", "CAST(id * 7 % 1000 AS DOUBLE) AS x")
-    plan = _plan(exact_quantiles(df, "x", [0.25, 0.5], ["g"], direct_limit=0))
-    assert "SortMergeJoin" not in plan
-    assert "RangePartitioning" not in plan

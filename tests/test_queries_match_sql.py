@@ -82,23 +82,11 @@ def test_job_matches_sql_on_odd_rows(spark, odd, job, sql):
     assert_same(job(spark, odd), odd, sql)
 
 
-# Small tables take the direct path of the quantile lookups; these force the
-# bracket paths (and the plain sort) through the jobs that lean on quantiles.
-LOOKUP_PATHS = [{"direct_limit": 0}, {"window_limit": 0}, {"method": "sort"}]
-QUANTILE_JOBS = [
-    returns.exact_return_quantiles_by_symbol,
-    returns.summary_sensitivity_by_symbol,
-    returns.return_boxplot_by_variant,
-    returns.regression_sensitivity_by_symbol,
-    profiles.fill_medians_by_city,
-]
-
-
-@pytest.mark.parametrize("options", LOOKUP_PATHS, ids=["brackets", "sorted-brackets", "sort"])
-@pytest.mark.parametrize("job", QUANTILE_JOBS, ids=[f.__name__ for f in QUANTILE_JOBS])
-def test_quantile_jobs_agree_on_every_lookup_path(spark, sf001, monkeypatch, job, options):
-    from tickprep.operators import quantiles
-
-    plain = quantiles.rank_values
-    monkeypatch.setattr(quantiles, "rank_values", lambda *a, **k: plain(*a, **{**k, **options}))
+@pytest.mark.parametrize(
+    "job",
+    [returns.winsorize_returns, returns.summary_sensitivity_by_symbol, returns.return_boxplot_by_variant, returns.regression_sensitivity_by_symbol],
+    ids=lambda f: f.__name__,
+)
+def test_quantiles_for_groups_of_any_size_give_the_same_jobs(spark, sf001, monkeypatch, job):
+    monkeypatch.setattr(returns, "PER_SYMBOL", "exact")
     assert_same(job(spark, sf001), sf001, dict(PAIRS)[job])

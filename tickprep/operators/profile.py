@@ -16,7 +16,7 @@ from pyspark.sql.types import DoubleType, FloatType
 
 from tickprep.functions import is_missing, nan_to_null
 from tickprep.operators.keys import join_fitted, null_safe_join
-from tickprep.operators.quantiles import exact_quantiles
+from tickprep.operators.quantiles import exact_quantiles, quantile_of, sorted_values
 
 SUMMARY_STATISTICS = ("count", "mean", "std", "min", "25%", "50%", "75%", "max")
 
@@ -240,3 +240,17 @@ def boxplot_from_quartiles(
         F.count_if((x < lo_fence) | (x > hi_fence)).cast("long").alias("fliers"),
     )
     return null_safe_join(qw, stats, by).select(*by, "q1", "median", "q3", "whisker_low", "whisker_high", "fliers")
+
+
+def boxplot_of_small_groups(df: DataFrame, value: str, by: Sequence[str], whis: float = 1.5) -> DataFrame:
+    """What ``boxplot_stats`` returns, by one aggregate; every group must be small enough for one task."""
+    s, iqr = F.col("_s"), F.col("q3") - F.col("q1")
+    low, high = F.col("q1") - F.lit(float(whis)) * iqr, F.col("q3") + F.lit(float(whis)) * iqr
+    per = df.groupBy(*by).agg(sorted_values(value).alias("_s")).where(F.size("_s") > 0)
+    per = per.select("*", *[quantile_of(s, p).alias(name) for name, p in (("q1", 0.25), ("median", 0.5), ("q3", 0.75))])
+    return per.select(
+        *by, "q1", "median", "q3",
+        F.array_min(F.filter(s, lambda x: x >= low)).alias("whisker_low"),
+        F.array_max(F.filter(s, lambda x: x <= high)).alias("whisker_high"),
+        F.size(F.filter(s, lambda x: (x < low) | (x > high))).cast("long").alias("fliers"),
+    )

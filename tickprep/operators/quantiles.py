@@ -1,76 +1,33 @@
-"""Exact and approximate quantiles per group, built for groups of any size.
-
-Spark's ``percentile`` keeps every distinct value of a group in one
-aggregation buffer and merges a group on one task, so a symbol holding a
-third of all rows would land on one executor.  Exact quantiles here are a
-lookup of the values at two ranks, ``floor(p (n - 1))`` and the next one,
-interpolated as ``v[lo] + (h - lo) (v[lo + 1] - v[lo])``.  Two methods find
-those values without gathering a group.
-
-``refine`` (the default) never shuffles or writes all the values:
-
-1. one aggregate per group (partial on each map task) gives the count and a
-   grid of approximate quantiles from Spark's mergeable sketch;
-2. each wanted rank is bracketed by the grid values a step below and a step
-   above it; the step is twenty times the sketch's rank error;
-3. one pass joins the values with the brackets (a few per group, broadcast
-   within a row bound) and counts, exactly, the values below and inside
-   each bracket;
-4. only the values inside brackets are sorted, with a window per (group,
-   bracket) when the widest bracket fits one task, else with ``sort``;
-   the wanted rank minus the count below is the position in the bracket.
-
-A rank that falls outside its bracket (the sketch's bound rules this out)
-sends the lookup to ``sort``, so the answer is exact either way.  When the
-input holds few values in all and every group fits one task, each group is
-numbered directly with a window instead: one shuffle of little data costs
-less than the extra passes.
-
-``sort`` ranks every value with a distributed sort:
-
-1. range-partition the non-NULL values by ``(group..., value)``.  The range
-   partitioner samples the data, so a hot group is cut into many
-   partitions of similar size;
-2. sort each partition and tag every row with its partition id and a
-   monotonically increasing id, which counts rows in sorted order;
-3. count rows per (partition, group) slice.  That table has at most
-   ``partitions + groups`` rows, and running sums over it give each
-   slice's rank offset;
-4. wanted ranks are turned into row ids through the slice table, and only
-   those rows are joined back (a tiny side: a few rows per group, broadcast
-   when the group count times that few is within a fixed row limit).
-
-The tagged values and the slice table are checkpointed to the shared
-checkpoint folder, so every later pass reads one stable copy and a lost
-executor cannot change ranks.
+"""Exact and approximate quantiles per group.
+
+Every exact quantile ``p`` of ``n`` values is interpolated between the values
+at ranks ``floor(p (n - 1))`` and the next one.  There are three ways to get it:
+
+``exact`` works for groups of any size.  Equal values are counted first, so
+one value that fills most of a column is a single row from then on.  The
+counted values are range-partitioned by (group, value), which cuts a large
+group into many slices.  The totals of the slices tell which slice holds a
+wanted rank, and only those slices are numbered.
+
+``gathered`` sorts each group in one aggregate.  It is for groups whose size
+the key bounds, such as one value per trading day.
+
+``approx`` uses Spark's mergeable sketch.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickprep.functions import nan_to_null
 from tickprep.operators.keys import null_safe_join
 from tickprep.session import checkpointed
 
-# Row ids of wanted ranks that may be broadcast to every task: a few tens of bytes each.
-BROADCAST_ROW_LIMIT = 2_000_000
-# Grid of approximate quantiles kept per group, and the accuracy of the sketch
-# behind it: a grid step (n / 500) is twenty times the sketch's rank error
-# (n / 10000), so a bracket one step wide on each side holds the wanted rank.
-GRID_POINTS = 500
+METHODS = ("exact", "gathered", "approx")
 SKETCH_ACCURACY = 10_000
-# Values of one group or bracket that one task may sort with a window; larger
-# brackets are ranked by the distributed sort.
-WINDOW_ROW_LIMIT = 1_000_000
-# Up to this many values in all, one shuffle of them costs less than the
-# extra passes of bracketing, so every group (if each fits one task) is
-# numbered directly with a window.
-DIRECT_ROW_LIMIT = 50_000_000
 
 
 def _validate_probs(probs: Sequence[float]) -> list[float]:
@@ -83,280 +40,84 @@ def _validate_probs(probs: Sequence[float]) -> list[float]:
     return out
 
 
-@dataclass
-class Ranked:
-    """Non-missing values of one column, ranked within each group across the cluster.
-
-    ``tagged`` holds ``(by..., _v, _pid, _mid)``; ``slices`` holds, per
-    (partition, group), the row count, the first row id and the rank offset
-    of the slice, plus the group size ``_n``.  Both are checkpointed, so
-    later lookups read the small slice table instead of scanning the values
-    again.  ``groups`` is the number of groups with a ranked value.
-    """
-
-    tagged: DataFrame
-    slices: DataFrame
-    by: list[str]
-    groups: int
-
-    def sizes(self) -> DataFrame:
-        """``(by..., n)``: the number of ranked values of each group."""
-        return self.slices.where(F.col("_off") == 0).select(*self.by, F.col("_n").alias("n"))
-
-    def values_at(self, wanted: DataFrame, per_group: int, rank_col: str = "rank") -> DataFrame:
-        """The value at each wanted ``(by..., rank)`` (0-based); other columns of ``wanted`` are kept."""
-        return _ranked_values_at(self, wanted, per_group, rank_col)
-
-
-@dataclass
-class Sketched:
-    """Non-missing values of one column with, per group, their count and a grid of approximate quantiles.
-
-    ``values`` holds ``(by..., _v)``; ``fit`` (checkpointed, one row per
-    group) holds ``_n`` and ``_grid``, the sketch's values at ranks
-    ``j n / GRID_POINTS``.  A wanted rank ``r`` is bracketed by the grid
-    values a step below and a step above it; one pass counts, per bracket,
-    the values below it and inside it, and only the values inside are
-    sorted, within their (group, bracket).  A rank outside its bracket
-    (which the sketch's error bound rules out) sends the lookup to the full
-    distributed sort, so the answer is exact either way.
-    """
-
-    values: DataFrame
-    fit: DataFrame
-    by: list[str]
-    groups: int
-    widest: int
-    total: int
-    partitions: int | None = None
-    window_limit: int = WINDOW_ROW_LIMIT
-    direct_limit: int = DIRECT_ROW_LIMIT
-
-    def sizes(self) -> DataFrame:
-        """``(by..., n)``: the number of non-missing values of each group."""
-        return self.fit.select(*self.by, F.col("_n").alias("n"))
-
-    def values_at(self, wanted: DataFrame, per_group: int, rank_col: str = "rank") -> DataFrame:
-        """The value at each wanted ``(by..., rank)`` (0-based); other columns of ``wanted`` are kept."""
-        by = self.by
-        small = self.groups * per_group <= BROADCAST_ROW_LIMIT
-        if self.total <= self.direct_limit and self.widest <= self.window_limit:
-            pos_w = Window.partitionBy(*by).orderBy("_v")
-            ranked = self.values.select(*by, "_v", (F.row_number().over(pos_w) - 1).cast("long").alias("_pos"))
-            wanted_at = wanted.withColumn("_pos", F.col(rank_col))
-            hits = null_safe_join(ranked, F.broadcast(wanted_at) if small else wanted_at, by + ["_pos"])
-            return hits.select(*wanted.columns, F.col("_v").alias("value"))
-        g = GRID_POINTS
-        r = F.col(rank_col).cast("double")
-        n = F.col("_n").cast("double")
-        j_lo = F.floor(r * g / n).cast("int") - 1
-        j_hi = F.ceil((r + 1) * g / n).cast("int") + 1
-        # NULL bounds are open ends: below the first grid value, above the last.
-        bracketed = checkpointed(
-            null_safe_join(wanted, self.fit.select(*by, "_n", "_grid"), by).select(
-                *wanted.columns,
-                F.when(j_lo >= 0, F.element_at("_grid", j_lo + 1)).alias("_blo"),
-                F.when(j_hi <= g, F.element_at("_grid", j_hi + 1)).alias("_bhi"),
-            )
-        )
-        keys = by + ["_blo", "_bhi"]
-        brackets = bracketed.select(*keys).distinct()
-        v, lo, hi = F.col("_v"), F.col("_blo"), F.col("_bhi")
-        inside = (lo.isNull() | (v >= lo)) & (hi.isNull() | (v <= hi))
-        joined = null_safe_join(self.values, F.broadcast(brackets) if small else brackets, by)
-        counts = checkpointed(
-            joined.groupBy(*keys).agg(
-                F.count_if(v < lo).alias("_below"), F.count_if(inside).alias("_inside")
-            )
-        )
-        located = null_safe_join(bracketed, counts, keys).withColumn(
-            "_pos", F.col(rank_col) - F.col("_below")
-        )
-        check = located.agg(
-            F.count_if((F.col("_pos") < 0) | (F.col("_pos") >= F.col("_inside"))).alias("misses"),
-            F.max("_inside").alias("widest"),
-        ).first()
-        if check["misses"]:
-            full = sort_values(self.values, "_v", by, self.partitions)
-            return full.values_at(wanted, per_group, rank_col)
-        rows = joined.where(inside).select(*keys, "_v")
-        wanted_cols = [c for c in wanted.columns if c not in by]
-        if (check["widest"] or 0) <= self.window_limit:
-            pos_w = Window.partitionBy(*keys).orderBy("_v")
-            ranked = rows.select(*keys, "_v", (F.row_number().over(pos_w) - 1).cast("long").alias("_pos"))
-            wanted_at = located.select(*keys, "_pos", *wanted_cols)
-            hits = null_safe_join(ranked, F.broadcast(wanted_at) if small else wanted_at, keys + ["_pos"])
-            return hits.select(*wanted.columns, F.col("_v").alias("value"))
-        inner = sort_values(rows, "_v", keys, self.partitions)
-        local = located.select(*keys, *wanted_cols, F.col("_pos").alias("_rank_in"))
-        hits = inner.values_at(local, per_group, "_rank_in")
-        return hits.select(*wanted.columns, "value")
-
-
-def rank_values(
-    df: DataFrame,
-    value: str,
-    by: Sequence[str] = (),
-    partitions: int | None = None,
-    method: str = "refine",
-    accuracy: int = SKETCH_ACCURACY,
-    window_limit: int = WINDOW_ROW_LIMIT,
-    direct_limit: int = DIRECT_ROW_LIMIT,
-):
-    """Prepare exact lookups of the non-missing values of ``value`` by rank within each group.
-
-    ``method="refine"`` (the default) reads the input three times and never
-    shuffles or writes all of it: a sketch per group brackets each wanted
-    rank, exact counts place the bracket, and only the values inside
-    brackets are sorted; when there are at most ``direct_limit`` values and
-    no group holds more than ``window_limit``, each group is numbered
-    directly instead.  ``method="sort"`` ranks every value with one
-    distributed sort and checkpoints the ranked values.  Both return an
-    object with ``sizes()`` and ``values_at(wanted, per_group)``; the input
-    should be cheap to read again (a table or a checkpoint).
-    """
-    if method == "sort":
-        return sort_values(df, value, by, partitions)
-    if method != "refine":
-        raise ValueError(f"unknown method {method!r}; use 'refine' or 'sort'")
-    by = list(by)
-    vals = _values(df, value, by)
-    grid = F.percentile_approx(F.col("_v"), [j / GRID_POINTS for j in range(GRID_POINTS + 1)], int(accuracy))
-    fit = checkpointed(vals.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"), grid.alias("_grid")))
-    stats = fit.agg(F.count(F.lit(1)).alias("groups"), F.max("_n").alias("widest"), F.sum("_n").alias("total")).first()
-    return Sketched(
-        vals, fit, by, stats["groups"], stats["widest"] or 0, stats["total"] or 0, partitions, window_limit, direct_limit
-    )
-
+def interpolate(lo: Column, hi: Column, frac: Column) -> Column:
+    """``lo + (hi - lo) * frac``, the linear interpolation used for every quantile here."""
+    return lo + (hi - lo) * frac
 
-def _values(df: DataFrame, value: str, by: list[str]) -> DataFrame:
-    return df.select(*[F.col(c) for c in by], nan_to_null(F.col(value).cast("double")).alias("_v")).where(
-        F.col("_v").isNotNull()
-    )
 
+def sorted_values(value: str) -> Column:
+    """Aggregate: the non-missing values of a group in order.  For groups that fit one task."""
+    return F.sort_array(F.collect_list(nan_to_null(F.col(value).cast("double"))))
 
-def sort_values(df: DataFrame, value: str, by: Sequence[str] = (), partitions: int | None = None) -> Ranked:
-    """Rank the non-missing values of ``value`` within each group, without gathering any group."""
-    by = list(by)
-    spark = df.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    vals = _values(df, value, by)
-    tagged = checkpointed(
-        vals.repartitionByRange(n_parts, *[F.col(c) for c in by], F.col("_v"))
-        .sortWithinPartitions(*by, "_v")
-        .select(*by, "_v", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid"))
-    )
-    slices = tagged.groupBy("_pid", *by).agg(F.count(F.lit(1)).alias("_cnt"), F.min("_mid").alias("_first"))
-    group_w = Window.partitionBy(*by)
-    before_w = group_w.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    slices = checkpointed(
-        slices.select(
-            "*",
-            F.coalesce(F.sum("_cnt").over(before_w), F.lit(0)).alias("_off"),
-            F.sum("_cnt").over(group_w).alias("_n"),
-        )
-    )
-    groups = slices.where(F.col("_off") == 0).count()
-    return Ranked(tagged, slices, by, groups)
 
+def quantile_of(values: Column, p: float) -> Column:
+    """The interpolated quantile ``p`` of a sorted array; NULL when it is empty."""
+    last = F.size(values) - 1
+    rank = F.lit(float(p)) * last
+    low = F.floor(rank).cast("int")
+    return interpolate(F.get(values, low), F.get(values, F.least(low + 1, last)), rank - low)
 
-def _ranked_values_at(ranked: Ranked, wanted: DataFrame, per_group: int, rank_col: str = "rank") -> DataFrame:
-    """The ranked value at each wanted ``(by..., rank)``; other columns of ``wanted`` are kept.
 
-    Wanted ranks are turned into row ids through the slice table, then only
-    those rows are joined back.  ``per_group`` bounds the wanted rows of one
-    group, so ``groups x per_group`` bounds the side to join: it is
-    broadcast when that bound is within ``BROADCAST_ROW_LIMIT`` and joined
-    by a shuffle on the row id otherwise.
-    """
-    by = ranked.by
-    located = (
-        null_safe_join(wanted, ranked.slices.select("_pid", *by, "_off", "_cnt", "_first"), by)
-        .where((F.col(rank_col) >= F.col("_off")) & (F.col(rank_col) < F.col("_off") + F.col("_cnt")))
-        .select(*wanted.columns, (F.col("_first") + F.col(rank_col) - F.col("_off")).alias("_mid"))
-    )
-    small = ranked.groups * per_group <= BROADCAST_ROW_LIMIT
-    hits = ranked.tagged.select("_mid", F.col("_v").alias("value"))
-    return hits.join(F.broadcast(located) if small else located, "_mid").drop("_mid")
+def _counted_slices(df: DataFrame, value: str, by: list[str], partitions: int | None) -> DataFrame:
+    """Distinct values with their counts, and the number of the slice of the value range each is in."""
+    slices = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    values = df.select(*by, nan_to_null(F.col(value).cast("double")).alias("_v")).where("_v IS NOT NULL")
+    counted = values.groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_count"))
+    spread = counted.repartitionByRange(slices, *by, "_v")
+    return checkpointed(spread.select("*", F.spark_partition_id().alias("_slice")))
 
 
-def quantile_parts(ranked: Ranked | Sketched, targets: DataFrame, per_group: int) -> DataFrame:
-    """Neighbours and weight of interpolated quantiles over contiguous rank ranges.
+def exact_quantiles(
+    df: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] = (), partitions: int | None = None
+) -> DataFrame:
+    """Exact interpolated quantiles of ``value`` for groups of any size.
 
-    ``targets`` holds ``(by..., <labels>..., _start, _count, p)``: the
-    quantile ``p`` of the ``_count`` values ranked from ``_start``; a group
-    has at most ``per_group`` targets.  Returns the target columns (without
-    ``_start`` and ``_count``) plus ``_vlo``, ``_vhi`` and ``_frac``, so
-    that the quantile is ``_vlo + (_vhi - _vlo) * _frac``; a caller may
-    transform both neighbours by a monotone map (such as clipping) before
-    interpolating.
+    Returns ``(by..., p double, value double)``, one row per group that has
+    a non-missing value and per probability.  NaN counts as missing.
     """
-    keep = [c for c in targets.columns if c not in ("_start", "_count")]
-    t = (
-        targets.withColumn("_h", F.col("p") * (F.col("_count") - 1).cast("double"))
-        .withColumn("_lo", F.floor("_h").cast("long"))
-        .withColumn("_frac", F.col("_h") - F.col("_lo").cast("double"))
-    )
-    wanted = t.select(
-        *keep,
-        "_frac",
-        F.posexplode(
-            F.array(F.col("_start") + F.col("_lo"), F.col("_start") + F.least(F.col("_lo") + 1, F.col("_count") - 1))
-        ).alias("_which", "rank"),
-    )
-    hits = ranked.values_at(wanted, 2 * per_group)
-    return hits.groupBy(*keep).agg(
-        F.max(F.when(F.col("_which") == 0, F.col("value"))).alias("_vlo"),
-        F.max(F.when(F.col("_which") == 1, F.col("value"))).alias("_vhi"),
-        F.max("_frac").alias("_frac"),
+    probs, by = _validate_probs(probs), list(by)
+    counted = _counted_slices(df, value, by, partitions)
+
+    # One row per slice and group: how many values the slice holds and how many come before it.
+    group = Window.partitionBy(*by)
+    earlier = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices = counted.groupBy(*by, "_slice").agg(F.sum("_count").alias("_held")).select(
+        *by, "_slice", "_held",
+        F.coalesce(F.sum("_held").over(earlier), F.lit(0)).alias("_before"),
+        (F.sum("_held").over(group) - 1).alias("_last"),
     )
+    wanted = []
+    for p in dict.fromkeys(probs):
+        rank = F.lit(p) * F.col("_last")
+        low = F.floor(rank)
+        for side, at in (("low", low), ("high", F.least(low + 1, F.col("_last")))):
+            wanted.append(F.struct(F.lit(p).alias("p"), F.lit(side).alias("side"), (rank - low).alias("frac"), (at - F.col("_before")).alias("at")))
+    here = F.filter(F.array(*wanted), lambda w: (w["at"] >= 0) & (w["at"] < F.col("_held")))
+    looked_up = slices.select(*by, "_slice", here.alias("_wanted")).where(F.size("_wanted") > 0)
 
+    # Number the values of those slices only, and read off the wanted places.
+    through = F.sum("_count").over(Window.partitionBy("_slice", *by).orderBy("_v"))
+    numbered = null_safe_join(counted, looked_up, ["_slice", *by]).withColumn("_through", through)
+    hit = F.filter("_wanted", lambda w: (w["at"] < F.col("_through")) & (w["at"] >= F.col("_through") - F.col("_count")))
+    hits = numbered.select(*by, "_v", F.explode(hit).alias("_w"))
 
-def interpolate(lo, hi, frac):
-    """``lo + (hi - lo) * frac``, the linear interpolation used for every quantile here."""
-    return lo + (hi - lo) * frac
+    def side(name: str) -> Column:
+        return F.max(F.when(F.col("_w.side") == name, F.col("_v")))
 
+    found = hits.groupBy(*by, F.col("_w.p").alias("p")).agg(side("low").alias("_lo"), side("high").alias("_hi"), F.max("_w.frac").alias("_frac"))
+    return found.select(*by, "p", interpolate(F.col("_lo"), F.col("_hi"), F.col("_frac")).alias("value"))
 
-def exact_quantiles(
-    df: DataFrame,
-    value: str,
-    probs: Sequence[float],
-    by: Sequence[str] = (),
-    partitions: int | None = None,
-    method: str = "refine",
-    accuracy: int = SKETCH_ACCURACY,
-    window_limit: int = WINDOW_ROW_LIMIT,
-    direct_limit: int = DIRECT_ROW_LIMIT,
-) -> DataFrame:
-    """Exact linearly interpolated quantiles of ``value`` per group.
 
-    Returns ``(by..., p double, value double)``, one row per group that has
-    a non-NULL value and per probability.  NaN counts as missing.  See
-    ``rank_values`` for ``method``; ``accuracy``, ``window_limit`` and
-    ``direct_limit`` tune the refine method and never change the answer.
-    """
-    probs = _validate_probs(probs)
-    by = list(by)
-    ranked = rank_values(
-        df, value, by, partitions=partitions, method=method, accuracy=accuracy,
-        window_limit=window_limit, direct_limit=direct_limit,
-    )
-    targets = ranked.sizes().select(
-        *by,
-        F.lit(0).cast("long").alias("_start"),
-        F.col("n").alias("_count"),
-        F.explode(F.array(*[F.lit(p) for p in probs])).alias("p"),
-    )
-    parts = quantile_parts(ranked, targets, len(probs))
-    return parts.select(*by, "p", interpolate(F.col("_vlo"), F.col("_vhi"), F.col("_frac")).alias("value"))
+def gathered_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Sequence[str]) -> DataFrame:
+    """What ``exact_quantiles`` returns, by one aggregate; every group must be small enough for one task."""
+    probs, by = _validate_probs(probs), list(by)
+    per = df.groupBy(*by).agg(sorted_values(value).alias("_s")).where(F.size("_s") > 0)
+    pairs = F.array(*[F.struct(F.lit(p).alias("p"), quantile_of(F.col("_s"), p).alias("value")) for p in probs])
+    return per.select(*by, F.inline(pairs))
 
 
 def approx_quantiles(
-    df: DataFrame,
-    value: str,
-    probs: Sequence[float],
-    by: Sequence[str] = (),
-    accuracy: int = 10_000,
+    df: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] = (), accuracy: int = SKETCH_ACCURACY
 ) -> DataFrame:
     """Approximate quantiles per group with Spark's mergeable sketch.
 
@@ -365,52 +126,41 @@ def approx_quantiles(
     partial sketches merge after a map-side combine, so the cost does not
     depend on how rows are spread over groups.
     """
-    probs = _validate_probs(probs)
-    by = list(by)
-    v = nan_to_null(F.col(value).cast("double"))
-    arr = F.percentile_approx(v, [float(p) for p in probs], accuracy)
-    out = df.groupBy(*by).agg(arr.alias("_qs")).where(F.col("_qs").isNotNull())
-    return out.select(
-        *by, F.posexplode(F.col("_qs")).alias("_i", "value")
-    ).select(*by, F.element_at(F.array(*[F.lit(p) for p in probs]), F.col("_i") + 1).alias("p"), "value")
+    probs, by = _validate_probs(probs), list(by)
+    sketch = F.percentile_approx(nan_to_null(F.col(value).cast("double")), probs, accuracy)
+    per = df.groupBy(*by).agg(sketch.alias("_qs")).where(F.col("_qs").isNotNull())
+    return per.select(*by, F.inline(F.arrays_zip(F.array(*[F.lit(p) for p in probs]).alias("p"), F.col("_qs").alias("value")))).toDF(*by, "p", "value")
 
 
 def quantile_columns(
-    quantiles: DataFrame, names: Mapping[str, float], by: Sequence[str] = ()
-) -> DataFrame:
-    """Pivot ``(by..., p, value)`` into one row per group with a column per named probability."""
-    by = list(by)
-    aggs = [F.max(F.when(F.col("p") == F.lit(float(p)), F.col("value"))).alias(name) for name, p in names.items()]
-    return quantiles.groupBy(*by).agg(*aggs)
-
-
-def exact_quantiles_wide(
     df: DataFrame,
     columns: Mapping[str, str],
     names: Mapping[str, float],
     by: Sequence[str] = (),
+    method: str = "exact",
 ) -> DataFrame:
-    """Exact quantiles of several columns in one distributed sort.
+    """Quantiles of several columns side by side, one row per group.
 
-    ``columns`` maps an output prefix to a source column; the result has one
-    row per group and a column ``<prefix>_<name>`` per probability.  The
-    columns are stacked into ``(by..., __col, __x)`` first, so one range
-    shuffle ranks all of them.
+    ``columns`` maps an output prefix to a source column and ``names`` a
+    suffix to a probability; the result has a column ``<prefix>_<suffix>``
+    for each pair.  ``method`` is one of ``METHODS``.
     """
     by = list(by)
+    if method not in METHODS:
+        raise ValueError(f"unknown method {method!r}; use one of {METHODS}")
+    if method == "gathered":
+        per = df.groupBy(*by).agg(*[sorted_values(c).alias(f"_s_{prefix}") for prefix, c in columns.items()])
+        return per.select(*by, *[quantile_of(F.col(f"_s_{c}"), p).alias(f"{c}_{name}") for c in columns for name, p in names.items()])
     stacked = df.select(
         *by,
-        F.explode(
-            F.array(*[F.struct(F.lit(prefix).alias("__col"), F.col(src).cast("double").alias("__x"))
-                      for prefix, src in columns.items()])
-        ).alias("__s"),
-    ).select(*by, "__s.__col", "__s.__x")
-    q = exact_quantiles(stacked, "__x", sorted(set(names.values())), by=by + ["__col"])
-    aggs = [
-        F.max(F.when((F.col("__col") == prefix) & (F.col("p") == F.lit(float(p))), F.col("value"))).alias(
-            f"{prefix}_{name}"
-        )
-        for prefix in columns
-        for name, p in names.items()
-    ]
-    return q.groupBy(*by).agg(*aggs)
+        F.inline(F.array(*[F.struct(F.lit(prefix).alias("_col"), F.col(c).cast("double").alias("_x")) for prefix, c in columns.items()])),
+    )
+    find = exact_quantiles if method == "exact" else approx_quantiles
+    found = find(stacked, "_x", sorted(set(names.values())), [*by, "_col"])
+    return found.groupBy(*by).agg(
+        *[
+            F.max(F.when((F.col("_col") == c) & (F.col("p") == F.lit(float(p))), F.col("value"))).alias(f"{c}_{name}")
+            for c in columns
+            for name, p in names.items()
+        ]
+    )

@@ -133,7 +133,8 @@ UNION ALL SELECT 'duplicate_rows', '', CAST(count(*) - (SELECT count(*) FROM (SE
 
 def daily_bars(payloads: DataFrame, fallback: DataFrame) -> DataFrame:
     """Candidate bars per (symbol, date) with their ``source``, before validation."""
-    primary = latest_primary_bars(payloads).select("symbol", "date", *BAR_FIELDS)
+    # Read twice, for its rows and for its symbols: written once, so no reply is parsed again.
+    primary = checkpointed(latest_primary_bars(payloads).select("symbol", "date", *BAR_FIELDS))
     backup = latest_bars(fallback).select("symbol", F.col("bar_date").alias("date"), *BAR_FIELDS)
     return source_fallback(primary, backup, ["symbol"])
 

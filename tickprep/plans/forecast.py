@@ -32,11 +32,11 @@ def forecast_features(spark: SparkSession, base: str) -> DataFrame:
     All four features look back at most 20 rows, so they come out of one
     bucketed window pass over positions computed once.
     """
-    cur = current_returns_of(spark, base).select("symbol", "trade_date", "daily_return")
+    cur = current_returns_of(spark, base, "daily_return")
     bars = latest_bars(table(spark, base, "fallback_bars")).select(
         "symbol", F.col("bar_date").alias("trade_date"), F.log1p(F.greatest(F.col("volume"), F.lit(0))).alias("_lv")
     )
-    with_vol = cur.join(bars, ["symbol", "trade_date"], "left")
+    with_vol = checkpointed(cur.join(bars, ["symbol", "trade_date"], "left"))
     feats = trailing_windows(
         with_vol,
         ["symbol"],

@@ -1,9 +1,9 @@
 """Jobs over the daily return deliveries (``return_series``).
 
 Most jobs start from the current returns: one row per (symbol,
-trade_date), the latest delivery winning.  The per-symbol statistics behind
-every outlier rule come from one distributed exact-quantile fit, so the
-symbol holding a tenth (or a third) of all rows is ranked by many tasks.
+trade_date), the latest delivery winning.  A symbol then has at most one row
+per trading day, some 260 a year however often it was delivered, so the exact
+quantiles behind the outlier rules come from one aggregate per symbol.
 Each job has a DuckDB statement beside it (``*_SQL``) that states the same
 result over the raw tables; the tests compare the two.
 """
@@ -31,16 +31,16 @@ from tickprep.operators.outliers import (
     flag_agreement,
     iqr_fences,
     iqr_flag,
+    treatment_params,
     treatment_variants,
-    variant_quantiles,
     variant_rows,
     winsorize,
     zscore_flag,
     zscore_params,
 )
 from tickprep.operators.keys import join_fitted, null_safe_join
-from tickprep.operators.profile import boxplot_from_quartiles, histogram
-from tickprep.operators.quantiles import approx_quantiles, exact_quantiles
+from tickprep.operators.profile import boxplot_of_small_groups, histogram
+from tickprep.operators.quantiles import approx_quantiles, gathered_quantiles, quantile_of, sorted_values
 from tickprep.operators.regression import ols_fit, ols_residuals, regression_metrics
 from tickprep.operators.series import override_by_key
 from tickprep.plans.tables import broadcast_if_small, current_returns_of, table
@@ -50,6 +50,8 @@ from tickprep.streaming.upsert import upsert_latest
 
 X, Y = "daily_return", "daily_return_2"
 BY = ["symbol"]
+# One current row per symbol and day bounds the size of a symbol, so its values can be sorted in one task.
+PER_SYMBOL = "gathered"
 QUANTILE_PROBS = (0.05, 0.25, 0.5, 0.75, 0.95)
 
 # Current returns in SQL, the first step of most statements below.
@@ -231,8 +233,8 @@ FROM cur"""
 
 def flag_return_outliers_iqr(spark: SparkSession, base: str) -> DataFrame:
     """Flag current returns strictly outside their symbol's 1.5 IQR fences."""
-    cur = current_returns_of(spark, base, reused=True)
-    return flag_iqr(cur, X, BY, 1.5, "outlier_iqr").select("symbol", "trade_date", X, "outlier_iqr")
+    cur = current_returns_of(spark, base, X, reused=True)
+    return flag_iqr(cur, X, BY, 1.5, "outlier_iqr", method=PER_SYMBOL).select("symbol", "trade_date", X, "outlier_iqr")
 
 
 FLAG_RETURN_OUTLIERS_IQR_SQL = CURRENT_RETURNS_SQL + _QUARTILES_SQL + """
@@ -241,7 +243,7 @@ SELECT symbol, trade_date, daily_return, outlier_iqr FROM flagged"""
 
 def flag_return_outliers_zscore(spark: SparkSession, base: str) -> DataFrame:
     """Flag current returns whose population z-score within the symbol exceeds 3."""
-    cur = current_returns_of(spark, base, reused=True)
+    cur = current_returns_of(spark, base, X, reused=True)
     return flag_zscore(cur, X, BY, 3.0, "outlier_z").select("symbol", "trade_date", X, "outlier_z")
 
 
@@ -251,8 +253,8 @@ SELECT symbol, trade_date, daily_return, outlier_z FROM flagged"""
 
 def list_iqr_flagged_returns(spark: SparkSession, base: str) -> DataFrame:
     """Only the current returns the IQR rule flags, with the fences used."""
-    cur = current_returns_of(spark, base, reused=True)
-    flagged = flag_iqr(cur, X, BY, 1.5, "outlier_iqr", keep_fences=True)
+    cur = current_returns_of(spark, base, X, reused=True)
+    flagged = flag_iqr(cur, X, BY, 1.5, "outlier_iqr", keep_fences=True, method=PER_SYMBOL)
     return flagged.where("outlier_iqr").select("symbol", "trade_date", X, "lower", "upper")
 
 
@@ -261,7 +263,7 @@ SELECT symbol, trade_date, daily_return, lower, upper FROM flagged WHERE outlier
 
 
 def _both_flags(cur: DataFrame) -> DataFrame:
-    fences = iqr_fences(cur, X, BY, 1.5)
+    fences = iqr_fences(cur, X, BY, 1.5, PER_SYMBOL)
     params = null_safe_join(fences, zscore_params(cur, X, BY), BY, "full")
     joined = join_fitted(cur, params, BY, "left")
     x = nan_to_null(X)
@@ -275,7 +277,7 @@ def _both_flags(cur: DataFrame) -> DataFrame:
 
 def outlier_flag_summary(spark: SparkSession, base: str) -> DataFrame:
     """Per symbol and rule (``iqr``, ``zscore``): flagged count and fraction of all current rows."""
-    flags = _both_flags(current_returns_of(spark, base, reused=True))
+    flags = _both_flags(current_returns_of(spark, base, X, reused=True))
     return flag_summary(flags, {"iqr": "outlier_iqr", "zscore": "outlier_z"}, BY)
 
 
@@ -288,7 +290,7 @@ SELECT symbol, 'zscore', CAST(count_if(outlier_z) AS BIGINT), count_if(outlier_z
 
 def outlier_rule_agreement(spark: SparkSession, base: str) -> DataFrame:
     """Per symbol: rows where the IQR and z-score rules disagree, and whether there are none."""
-    flags = _both_flags(current_returns_of(spark, base, reused=True))
+    flags = _both_flags(current_returns_of(spark, base, X, reused=True))
     return flag_agreement(flags, "outlier_iqr", "outlier_z", BY)
 
 
@@ -299,8 +301,8 @@ SELECT symbol, CAST(count_if(outlier_iqr <> outlier_z) AS BIGINT) AS disagreemen
 
 def winsorize_returns(spark: SparkSession, base: str) -> DataFrame:
     """Clip both returns of each symbol to their own 5th and 95th percentiles."""
-    cur = current_returns_of(spark, base, reused=True)
-    return winsorize(cur, [X, Y], BY, 0.05, 0.95).select("symbol", "trade_date", X, Y)
+    cur = current_returns_of(spark, base, X, Y, reused=True)
+    return winsorize(cur, [X, Y], BY, 0.05, 0.95, PER_SYMBOL).select("symbol", "trade_date", X, Y)
 
 
 WINSORIZE_RETURNS_SQL = CURRENT_RETURNS_SQL + _VARIANTS_SQL + """
@@ -308,8 +310,8 @@ SELECT symbol, trade_date, daily_return, daily_return_2 FROM variants WHERE vari
 
 
 def _variants(spark: SparkSession, base: str) -> DataFrame:
-    cur = current_returns_of(spark, base, reused=True).drop("loaded_at")
-    return treatment_variants(cur, X, Y, BY, k=1.5, lower=0.05, upper=0.95)
+    cur = current_returns_of(spark, base, X, Y, reused=True)
+    return treatment_variants(cur, X, Y, BY, k=1.5, lower=0.05, upper=0.95, method=PER_SYMBOL)
 
 
 def return_treatment_variants(spark: SparkSession, base: str) -> DataFrame:
@@ -331,7 +333,7 @@ SELECT symbol, rows, slope, intercept FROM fit2"""
 
 def ols_residuals_by_symbol(spark: SparkSession, base: str) -> DataFrame:
     """Per complete pair: fitted second return, residual and position within the symbol."""
-    resid = ols_residuals(current_returns_of(spark, base, reused=True), X, Y, BY)
+    resid = ols_residuals(current_returns_of(spark, base, X, Y, reused=True), X, Y, BY)
     return day_positions(resid, BY, "trade_date", "position").select(
         "symbol", "trade_date", "prediction", "residual", "position"
     )
@@ -345,7 +347,7 @@ FROM resid"""
 
 def regression_metrics_by_symbol(spark: SparkSession, base: str) -> DataFrame:
     """In-sample R squared and mean absolute error of each symbol's line."""
-    return regression_metrics(current_returns_of(spark, base, reused=True), X, Y, BY).select("symbol", "rows", "r2", "mae")
+    return regression_metrics(current_returns_of(spark, base, X, Y, reused=True), X, Y, BY).select("symbol", "rows", "r2", "mae")
 
 
 REGRESSION_METRICS_BY_SYMBOL_SQL = CURRENT_RETURNS_SQL + _FIT_SQL.format(keys="symbol", src="cur") + f"""
@@ -371,15 +373,12 @@ SELECT symbol, variant, rows, slope, intercept, {_R2_SQL} AS r2, mae FROM metric
 
 def summary_sensitivity_by_symbol(spark: SparkSession, base: str) -> DataFrame:
     """Per symbol and treatment: rows, mean, exact median and sample std of the first return."""
-    cur = current_returns_of(spark, base, reused=True).select("symbol", "trade_date", X)
-    keys = ["symbol", "variant"]
-    medians, params = variant_quantiles(cur, X, [0.5], BY)
-    rows = variant_rows(cur, params, X, None, BY)
-    basic = rows.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("rows"), F.avg(X).alias("mean"), F.stddev_samp(X).alias("std")
+    cur = current_returns_of(spark, base, X, reused=True)
+    params = treatment_params(cur, X, by=BY, method=PER_SYMBOL)
+    per = variant_rows(cur, params, X, by=BY).groupBy("symbol", "variant").agg(
+        F.count(F.lit(1)).alias("rows"), F.avg(X).alias("mean"), F.stddev_samp(X).alias("std"), sorted_values(X).alias("_s")
     )
-    med = medians.select(*keys, F.col("value").alias("median"))
-    return null_safe_join(basic, med, keys, "left").select(*keys, "rows", "mean", "median", "std")
+    return per.select("symbol", "variant", "rows", "mean", quantile_of(F.col("_s"), 0.5).alias("median"), "std")
 
 
 SUMMARY_SENSITIVITY_BY_SYMBOL_SQL = CURRENT_RETURNS_SQL + _VARIANTS_SQL + """
@@ -390,7 +389,7 @@ FROM variants GROUP BY symbol, variant"""
 
 def return_histogram_by_symbol(spark: SparkSession, base: str) -> DataFrame:
     """A 30-bin equal-width histogram of the first return per symbol."""
-    return histogram(current_returns_of(spark, base), X, BY, 30)
+    return histogram(current_returns_of(spark, base, X, reused=True), X, BY, 30)
 
 
 RETURN_HISTOGRAM_BY_SYMBOL_SQL = CURRENT_RETURNS_SQL + """, v AS (
@@ -414,10 +413,9 @@ GROUP BY bins.symbol, bin, lower, upper"""
 
 def return_boxplot_by_variant(spark: SparkSession, base: str) -> DataFrame:
     """Box-plot numbers of the first return per symbol and treatment."""
-    cur = current_returns_of(spark, base, reused=True).select("symbol", "trade_date", X)
-    keys = ["symbol", "variant"]
-    quartiles, params = variant_quantiles(cur, X, [0.25, 0.5, 0.75], BY)
-    return boxplot_from_quartiles(variant_rows(cur, params, X, None, BY), X, keys, quartiles, 1.5)
+    cur = current_returns_of(spark, base, X, reused=True)
+    params = treatment_params(cur, X, by=BY, method=PER_SYMBOL)
+    return boxplot_of_small_groups(variant_rows(cur, params, X, by=BY), X, ["symbol", "variant"], 1.5)
 
 
 RETURN_BOXPLOT_BY_VARIANT_SQL = CURRENT_RETURNS_SQL + _VARIANTS_SQL + """, bq AS (
@@ -436,7 +434,7 @@ GROUP BY symbol, variant"""
 
 def exact_return_quantiles_by_symbol(spark: SparkSession, base: str) -> DataFrame:
     """Exact interpolated 5/25/50/75/95 % quantiles of the first return per symbol."""
-    return exact_quantiles(current_returns_of(spark, base, reused=True), X, QUANTILE_PROBS, BY)
+    return gathered_quantiles(current_returns_of(spark, base, X), X, QUANTILE_PROBS, BY)
 
 
 EXACT_RETURN_QUANTILES_BY_SYMBOL_SQL = CURRENT_RETURNS_SQL + """
@@ -453,13 +451,13 @@ def approx_return_quantiles_by_symbol(spark: SparkSession, base: str) -> DataFra
 
 def approx_outlier_flags(spark: SparkSession, base: str) -> DataFrame:
     """IQR flags per symbol from sketch quartiles, cheap for very large symbols."""
-    cur = current_returns_of(spark, base)
-    return flag_iqr(cur, X, BY, 1.5, "outlier", exact=False).select("symbol", "trade_date", "outlier")
+    cur = current_returns_of(spark, base, X, reused=True)
+    return flag_iqr(cur, X, BY, 1.5, "outlier", method="approx").select("symbol", "trade_date", "outlier")
 
 
 def rolling_volatility_by_symbol(spark: SparkSession, base: str) -> DataFrame:
     """Sample std of the first return over each row and the 19 rows before it."""
-    cur = current_returns_of(spark, base, reused=True).select("symbol", "trade_date", X)
+    cur = current_returns_of(spark, base, X, reused=True)
     return rolling_stddev(cur, BY, "trade_date", X, 20, "volatility").select("symbol", "trade_date", "volatility")
 
 
@@ -472,7 +470,7 @@ WINDOW w AS (PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN 19 PRECEDING A
 
 def volatility_baseline_error(spark: SparkSession, base: str, test_from: str = "2025-01-01") -> DataFrame:
     """RMSE and MAE of the previous-20-row volatility as a forecast of next-day |return|."""
-    cur = current_returns_of(spark, base, reused=True).select("symbol", "trade_date", X)
+    cur = current_returns_of(spark, base, X, reused=True)
     fc = rolling_stddev(cur, BY, "trade_date", X, 20, "forecast", include_current=False)
     err = fc.select(
         "symbol", "trade_date", (F.col("forecast") - F.abs(F.col(X))).alias("e")
@@ -498,7 +496,7 @@ GROUP BY symbol"""
 
 def price_level_from_returns(spark: SparkSession, base: str, start: float = 100.0) -> DataFrame:
     """A level path per symbol: ``start`` plus the running sum of returns (NULL counts as 0)."""
-    cur = current_returns_of(spark, base, reused=True).select("symbol", "trade_date", X)
+    cur = current_returns_of(spark, base, X, reused=True)
     summed = running_sum_by_day(cur, BY, "trade_date", X, "_cum")
     level = F.when(F.col(X).isNotNull(), F.lit(float(start)) + F.col("_cum"))
     return summed.select("symbol", "trade_date", X, level.alias("level"))

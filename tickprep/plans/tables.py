@@ -37,14 +37,14 @@ def current_from_deliveries(deliveries: DataFrame) -> DataFrame:
     return latest_per_key(clean, RETURN_KEYS, ["loaded_at", "daily_return", "daily_return_2"], RETURN_VALUES)
 
 
-def current_returns_of(spark: SparkSession, base: str, reused: bool = False) -> DataFrame:
-    """Current returns of the ``return_series`` table in ``base``.
+def current_returns_of(spark: SparkSession, base: str, *columns: str, reused: bool = False) -> DataFrame:
+    """Current returns of the ``return_series`` table in ``base``: the keys and ``columns`` (all when none is named).
 
     With ``reused`` the deduplicated rows are written once to the checkpoint
     folder, so a job that reads them several times (a fit, then an apply)
     scans and shuffles the raw deliveries once instead of once per pass.
     """
-    cur = current_from_deliveries(table(spark, base, "return_series"))
+    cur = current_from_deliveries(table(spark, base, "return_series")).select(*RETURN_KEYS, *(columns or RETURN_VALUES))
     return checkpointed(cur) if reused else cur
 
 

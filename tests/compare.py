@@ -7,6 +7,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 
@@ -23,6 +24,8 @@ def _norm(v):
 
     if v is None:
         return None
+    if isinstance(v, (list, np.ndarray)):
+        return tuple(v)
     if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
         return dt.datetime(v.year, v.month, v.day)
     if isinstance(v, float) and math.isnan(v):

@@ -7,6 +7,7 @@ import os
 import re
 
 import duckdb
+import pytest
 
 from tickprep.plans import listings
 
@@ -98,3 +99,53 @@ def test_company_quarantine_holds_every_row_ingestion_rejects(spark, sf001, odd)
         got = {(r["page_id"], r["row_number"]): r["problem"] for r in listings.quarantined_company_rows(spark, base).collect()}
         assert got == want
         assert listings.ingest_company_list(spark, base).count() == len(rows) - len(want)
+
+
+def _symbols(page):
+    rows = brute_rows(page)
+    return None if rows is None else {s for _, cells in rows if (s := cells["Symbol"].strip())}
+
+
+def test_membership_periods_match_a_walk_over_the_fetches(spark, sf001, odd):
+    for base in (sf001, odd):
+        want, open_runs = [], {}
+        for page_id, url, at, page in sorted(_pages(base), key=lambda p: (p[1], p[2], p[0])):
+            if (symbols := _symbols(page)) is None:
+                continue
+            runs = open_runs.setdefault(url, {})
+            for gone in set(runs) - symbols:
+                want.append((url, gone, *runs.pop(gone), at))
+            for symbol in symbols - set(runs):
+                runs[symbol] = (page_id, at)
+        want += [(url, s, *run, None) for url, runs in open_runs.items() for s, run in runs.items()]
+        got = [tuple(r) for r in listings.company_membership_periods(spark, base).collect()]
+        assert sorted(got, key=str) == sorted(want, key=str)
+
+
+def test_index_returns_average_the_members_of_the_latest_list(spark, sf001):
+    from tests.compare import duckdb_frame
+    from tickprep.plans.returns import CURRENT_RETURNS_SQL
+
+    latest = {url: page for _, url, _, page in sorted(_pages(sf001), key=lambda p: (p[2], p[0]))}
+    current = duckdb_frame(sf001, CURRENT_RETURNS_SQL + " SELECT symbol, trade_date, daily_return FROM cur WHERE daily_return IS NOT NULL")
+    want = {}
+    for url, page in latest.items():
+        of_members = current[current["symbol"].isin(_symbols(page) or set())]
+        for day, values in of_members.groupby("trade_date")["daily_return"]:
+            want[(url, day.date())] = (len(values), values.mean())
+    got = {(r["url"], r["trade_date"]): (r["members"], r["index_return"]) for r in listings.index_daily_returns(spark, sf001).collect()}
+    assert got.keys() == want.keys()
+    for key, (members, mean) in want.items():
+        assert got[key][0] == members and abs(got[key][1] - mean) < 1e-12
+
+
+def test_an_absent_header_is_reported_and_stops_ingestion(spark):
+    """Made-up pages: all headers, one header renamed, a table without rows, and no table."""
+    row = "".join(f"<th>{h}</th>" for h in listings.HEADER_COLUMNS)
+    bodies = [f"<tr>{row}</tr>", f"<tr>{row.replace('>CIK<', '>Cik<')}</tr>", "", None]
+    pages = spark.createDataFrame([(i, b if b is None else f'<table id="constituents">{b}</table>') for i, b in enumerate(bodies)], "page_id long, html string")
+    absent = {(r["page_id"], r["header"]) for r in listings.header_presence(pages).collect() if not r["present"]}
+    assert absent == {(1, "CIK")} | {(2, h) for h in listings.HEADER_COLUMNS}
+    listings.require_headers(pages.where("page_id = 0"))
+    with pytest.raises(ValueError, match="page 1: .*CIK"):
+        listings.require_headers(pages.where("page_id = 1"))

@@ -34,6 +34,10 @@ PAIRS = [
     (returns.missing_trading_days, returns.MISSING_TRADING_DAYS_SQL),
     (returns.largest_moves_top10, returns.LARGEST_MOVES_TOP10_SQL),
     (returns.stage_return_snapshots, returns.STAGE_RETURN_SNAPSHOTS_SQL),
+    (returns.flagged_return_evidence, returns.FLAGGED_RETURN_EVIDENCE_SQL),
+    (returns.treatment_holdout_errors, returns.TREATMENT_HOLDOUT_ERRORS_SQL),
+    (feeds.load_feed_replies_strictly, feeds.LOAD_FEED_REPLIES_STRICTLY_SQL),
+    (feeds.reconcile_price_feeds, feeds.RECONCILE_PRICE_FEEDS_SQL),
     (profiles.fill_profile_medians, profiles.FILL_PROFILE_MEDIANS_SQL),
     (profiles.drop_sparse_profile_columns, profiles.DROP_SPARSE_PROFILE_COLUMNS_SQL),
     (profiles.minmax_scale_profiles, profiles.MINMAX_SCALE_PROFILES_SQL),

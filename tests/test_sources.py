@@ -152,3 +152,28 @@ def test_read_csv_infers_types_and_keeps_forced_text(spark, workdir):
     assert [r["DateTime"] for r in auto] == [dt.datetime(2024, 1, 2, 9, 30), dt.datetime(2024, 1, 3), None]
     with pytest.raises(FileNotFoundError):
         read_csv(spark, os.path.join(workdir, "nope.csv"))
+
+
+def test_strict_replies_are_taken_whole_or_refused_with_reasons(spark):
+    """Made-up replies, each with one flaw, beside a flawless one."""
+    import json
+
+    from tickprep.sources.feeds import judged_replies
+
+    good = {"1. open": "1.5", "2. high": "2", "3. low": "1", "4. close": "1.2", "5. volume": "10"}
+    second_days = {
+        1: ("2024-01-03", good),
+        2: ("2024-02-30", good),
+        3: ("2024-01-03", {k: v for k, v in good.items() if k != "4. close"}),
+        4: ("2024-01-03", good | {"1. open": "NaN"}),
+        5: ("2024-01-03", good | {"5. volume": "1.5"}),
+        6: ("2024-01-03", good | {"2. high": "0.5"}),
+        7: ("2024-01-03", "None"),
+    }
+    bodies = [(i, json.dumps({"Time Series (Daily)": {"2024-01-02": good, day: record}})) for i, (day, record) in second_days.items()]
+    bodies += [(8, json.dumps({"Time Series (Daily)": {}})), (9, "{"), (10, None)]
+    df = spark.createDataFrame([(i, "AAA", b) for i, b in bodies], "payload_id long, symbol string, body string")
+    assert {r["payload_id"]: r["reasons"] for r in judged_replies(df).collect()} == {
+        1: [], 2: ["unreadable_date"], 3: ["missing_field"], 4: ["unreadable_number"],
+        5: ["unreadable_number"], 6: ["broken_price_rule"], 7: ["missing_field"],
+    }

@@ -11,7 +11,7 @@ from tickprep.operators.ordering import day_positions
 from tickprep.operators.profile import column_stats, duplicate_count
 from tickprep.operators.validate import validate_ohlcv
 from tickprep.plans.tables import profiles_of, table
-from tickprep.session import fresh_dir, stamp
+from tickprep.session import checkpointed, fresh_dir, stamp
 from tickprep.sources.storage import snapshot_path, write_by_suffix, write_if_absent
 
 PRICE_COLUMNS = ["open", "high", "low", "close", "adj_close"]
@@ -82,7 +82,7 @@ FROM fallback_bars GROUP BY symbol"""
 
 def bar_positions(spark: SparkSession, base: str) -> DataFrame:
     """Latest bar per (symbol, date), numbered from 0 within its symbol in date order."""
-    bars = latest_bars(table(spark, base, "fallback_bars")).select("symbol", "bar_date", "close")
+    bars = checkpointed(latest_bars(table(spark, base, "fallback_bars")).select("symbol", "bar_date", "close"))
     return day_positions(bars, ["symbol"], "bar_date", "position")
 
 

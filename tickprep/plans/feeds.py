@@ -10,13 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickprep.functions import nan_to_null
 from tickprep.operators.keys import latest_per_key
 from tickprep.operators.series import source_fallback
-from tickprep.operators.validate import first_broken_rule, ohlcv_rules, validate_frame
+from tickprep.operators.validate import first_broken_rule, floats_close, ohlcv_rules, validate_frame
 from tickprep.plans.bars import latest_bars
 from tickprep.plans.tables import table
 from tickprep.session import checkpointed, shared_root, stamp
-from tickprep.sources.feeds import classify_replies, explode_series
+from tickprep.sources.feeds import classify_replies, explode_series, judged_replies
 from tickprep.sources.storage import write_snapshot
 
 BAR_FIELDS = ["open", "high", "low", "close", "volume"]
@@ -216,3 +217,64 @@ STREAM_INGEST_PAYLOADS_SQL = PAYLOAD_ROWS_SQL + """
 SELECT symbol, date, open, high, low, close, volume, payload_id FROM (
   SELECT *, row_number() OVER (PARTITION BY symbol, date ORDER BY requested_at DESC, payload_id DESC) AS rn FROM rows
 ) WHERE rn = 1"""
+
+
+def load_feed_replies_strictly(spark: SparkSession, base: str) -> DataFrame:
+    """Replies loaded all or nothing: every date of a flawless reply, none of any other (see ``refused_feed_replies``)."""
+    accepted = judged_replies(table(spark, base, "feed_payloads")).where(F.size("reasons") == 0)
+    return accepted.select("payload_id", "symbol", F.inline("days")).select("payload_id", "symbol", "date", *BAR_FIELDS)
+
+
+def refused_feed_replies(spark: SparkSession, base: str) -> DataFrame:
+    """The replies that strict loading refuses, each with every kind of flaw found in it."""
+    return judged_replies(table(spark, base, "feed_payloads")).where(F.size("reasons") > 0).select("payload_id", "symbol", "reasons")
+
+
+LOAD_FEED_REPLIES_STRICTLY_SQL = PAYLOAD_ROWS_SQL + """
+SELECT payload_id, symbol, date, open, high, low, close, volume FROM (
+  SELECT *, bool_and(coalesce(date IS NOT NULL AND open > 0 AND high > 0 AND low > 0 AND close > 0
+    AND high >= low AND volume >= 0, false)) OVER (PARTITION BY payload_id) AS flawless
+  FROM rows
+) WHERE flawless"""
+
+
+def reconcile_price_feeds(spark: SparkSession, base: str) -> DataFrame:
+    """Per symbol and date: which feeds have a bar, and the fields in which the two differ.
+
+    Prices may differ by rounding; a missing value differs from a number only.
+    """
+    fallback = table(spark, base, "fallback_bars")
+    clean = fallback.withColumns({c: nan_to_null(c) for c in BAR_FIELDS[:4]}).withColumnRenamed("bar_date", "date")
+    order = ["loaded_at", "close", "open", "high", "low", "volume"]
+    second = latest_per_key(clean, ["symbol", "date"], order, BAR_FIELDS)
+    first = latest_primary_bars(table(spark, base, "feed_payloads"))
+    both = first.select("symbol", "date", F.struct(*BAR_FIELDS).alias("p")).join(
+        second.select("symbol", "date", F.struct(*BAR_FIELDS).alias("f")), ["symbol", "date"], "full"
+    )
+    same = {c: floats_close(F.col(f"p.{c}"), F.col(f"f.{c}")) for c in BAR_FIELDS[:4]}
+    same["volume"] = F.col("p.volume").eqNullSafe(F.col("f.volume"))
+    differing = F.array_compact(F.array(*[F.when(~equal, F.lit(c)) for c, equal in same.items()]))
+    feeds = F.when(F.col("f").isNull(), "primary").when(F.col("p").isNull(), "fallback").otherwise("both")
+    return both.select("symbol", "date", feeds.alias("feeds"), F.when(feeds == "both", differing).alias("differing"))
+
+
+RECONCILE_PRICE_FEEDS_SQL = PAYLOAD_ROWS_SQL + """, p AS (
+  SELECT * FROM rows QUALIFY row_number() OVER (PARTITION BY symbol, date ORDER BY requested_at DESC, payload_id DESC) = 1
+), clean AS (
+  SELECT symbol, bar_date AS date, loaded_at, volume, CASE WHEN NOT isnan(open) THEN open END AS open,
+    CASE WHEN NOT isnan(high) THEN high END AS high, CASE WHEN NOT isnan(low) THEN low END AS low,
+    CASE WHEN NOT isnan(close) THEN close END AS close
+  FROM fallback_bars
+), f AS (
+  SELECT * FROM clean QUALIFY row_number() OVER (PARTITION BY symbol, date ORDER BY loaded_at DESC, close DESC NULLS LAST,
+    open DESC NULLS LAST, high DESC NULLS LAST, low DESC NULLS LAST, volume DESC NULLS LAST) = 1
+)
+SELECT coalesce(p.symbol, f.symbol) AS symbol, coalesce(p.date, f.date) AS date,
+  CASE WHEN f.symbol IS NULL THEN 'primary' WHEN p.symbol IS NULL THEN 'fallback' ELSE 'both' END AS feeds,
+  CASE WHEN f.symbol IS NOT NULL AND p.symbol IS NOT NULL THEN list_filter([
+    CASE WHEN coalesce(abs(p.open - f.open) > 1e-8 + 1e-5 * abs(f.open), p.open IS DISTINCT FROM f.open) THEN 'open' END,
+    CASE WHEN coalesce(abs(p.high - f.high) > 1e-8 + 1e-5 * abs(f.high), p.high IS DISTINCT FROM f.high) THEN 'high' END,
+    CASE WHEN coalesce(abs(p.low - f.low) > 1e-8 + 1e-5 * abs(f.low), p.low IS DISTINCT FROM f.low) THEN 'low' END,
+    CASE WHEN coalesce(abs(p.close - f.close) > 1e-8 + 1e-5 * abs(f.close), p.close IS DISTINCT FROM f.close) THEN 'close' END,
+    CASE WHEN p.volume IS DISTINCT FROM f.volume THEN 'volume' END], lambda x: x IS NOT NULL) END AS differing
+FROM p FULL JOIN f ON p.symbol = f.symbol AND p.date = f.date"""

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from tickprep.functions import parse_listing_date, strip_text, zero_pad
 from tickprep.operators.keys import latest_per_key
-from tickprep.plans.tables import table
+from tickprep.plans.tables import broadcast_if_small, current_returns_of, table
 from tickprep.session import checkpointed, shared_root, stamp
-from tickprep.sources.html_tables import parse_table_rows
+from tickprep.sources.html_tables import parse_table_headers, parse_table_rows
 from tickprep.sources.storage import write_snapshot
 
 TABLE_ID = "constituents"
@@ -161,8 +161,10 @@ def ingest_company_list(
     the table (``company_list_missing``), the row-count check per url
     (``company_list_report``), and last the valid rows (``company_list``).
     ``outputs``, when given, receives the same tables and the snapshot path.
+    A table that lacks an expected header raises ``ValueError``.
     """
     pages = table(spark, base, "listing_pages")
+    require_headers(latest_fetches(pages))
     marked = checkpointed(with_problem(company_rows(pages)))
     columns = ["url"] + list(HEADER_COLUMNS.values())
     valid = marked.where(F.col("problem").isNull()).select(*columns)
@@ -182,3 +184,60 @@ def ingest_company_list(
     if outputs is not None:
         outputs.update(reports | {"snapshot": path})
     return valid
+
+
+def header_presence(pages: DataFrame) -> DataFrame:
+    """Per page with the table and expected header: whether the table has it."""
+    expected = F.explode(F.array(*[F.lit(h) for h in HEADER_COLUMNS])).alias("header")
+    found = parse_table_headers(pages, TABLE_ID).select("page_id", "headers", expected)
+    return found.select("page_id", "header", F.array_contains("headers", F.col("header")).alias("present"))
+
+
+def require_headers(pages: DataFrame) -> None:
+    """Raise ``ValueError``, naming page and header, when a table lacks an expected header."""
+    absent = header_presence(pages).where("NOT present").first()
+    if absent:
+        raise ValueError(f"page {absent['page_id']}: the table has no header {absent['header']!r}")
+
+
+def validate_listing_headers(spark: SparkSession, base: str) -> DataFrame:
+    """Whether each fetched table still has the eight expected headers."""
+    return header_presence(table(spark, base, "listing_pages"))
+
+
+def listed_symbols(rows: DataFrame) -> DataFrame:
+    """The distinct non-empty symbols of each parsed page."""
+    return rows.select("page_id", strip_text(F.col("cells")["Symbol"]).alias("symbol")).where("symbol != ''").distinct()
+
+
+def company_membership_periods(spark: SparkSession, base: str) -> DataFrame:
+    """From when until when each company was listed on a page address, over all its fetches.
+
+    A period is an unbroken run of fetches that list the symbol; it ends with
+    the first fetch without it and is open when it reaches the latest one.
+    """
+    pages = table(spark, base, "listing_pages")
+    rows = parsed_rows(pages)
+    # Only keys and times are ordered per address, never the pages themselves.
+    order = Window.partitionBy("url").orderBy("fetched_at", "page_id")
+    fetches = pages.select("page_id", "url", "fetched_at").join(rows.where("has_table").select("page_id").distinct(), "page_id")
+    fetches = fetches.withColumns({"n": F.row_number().over(order), "next_at": F.lead("fetched_at").over(order)})
+    listed = listed_symbols(rows).join(fetches, "page_id")
+    # Within an unbroken run the fetch number and the row number grow together.
+    run = F.col("n") - F.row_number().over(Window.partitionBy("url", "symbol").orderBy("n"))
+    periods = listed.withColumn("run", run).groupBy("url", "symbol", "run").agg(
+        F.min_by(F.struct("page_id", "fetched_at"), "n").alias("first"), F.max_by("next_at", "n").alias("listed_until")
+    )
+    return periods.select(
+        "url", "symbol", F.col("first.page_id").alias("first_page_id"), F.col("first.fetched_at").alias("listed_from"), "listed_until"
+    )
+
+
+def index_daily_returns(spark: SparkSession, base: str) -> DataFrame:
+    """Per listed index and day, the plain mean return of the members of its latest list."""
+    latest = latest_fetches(table(spark, base, "listing_pages"))
+    members = listed_symbols(parsed_rows(latest)).join(latest.select("page_id", "url"), "page_id").select("url", "symbol")
+    returns = current_returns_of(spark, base, "daily_return").where("daily_return IS NOT NULL")
+    return returns.join(broadcast_if_small(checkpointed(members)), "symbol").groupBy("url", "trade_date").agg(
+        F.count(F.lit(1)).alias("members"), F.avg("daily_return").alias("index_return")
+    )

@@ -41,10 +41,10 @@ from tickprep.operators.outliers import (
 from tickprep.operators.keys import join_fitted, null_safe_join
 from tickprep.operators.profile import boxplot_of_small_groups, histogram
 from tickprep.operators.quantiles import approx_quantiles, gathered_quantiles, quantile_of, sorted_values
-from tickprep.operators.regression import ols_fit, ols_residuals, regression_metrics
+from tickprep.operators.regression import complete_pairs, ols_fit, ols_residuals, regression_metrics
 from tickprep.operators.series import override_by_key
 from tickprep.plans.tables import broadcast_if_small, current_returns_of, table
-from tickprep.session import fresh_dir, stamp
+from tickprep.session import checkpointed, fresh_dir, stamp
 from tickprep.sources.storage import snapshot_path
 from tickprep.streaming.upsert import upsert_latest
 
@@ -554,3 +554,57 @@ def stage_return_snapshots(
 
 
 STAGE_RETURN_SNAPSHOTS_SQL = CURRENT_RETURNS_TABLE_SQL
+
+
+def flagged_return_evidence(spark: SparkSession, base: str) -> DataFrame:
+    """What surrounds each return flagged by the IQR rule, to tell a feed error from a market event.
+
+    Beside the return stand how often it was delivered and with how many
+    different values, and how many symbols were flagged and traded that day.
+    """
+    cur = current_returns_of(spark, base, X, reused=True)
+    flags = flag_iqr(cur, X, BY, 1.5, "flagged", method=PER_SYMBOL)
+    days = flags.groupBy("trade_date").agg(F.count_if("flagged").alias("day_flagged"), F.count(X).alias("day_symbols"))
+    deliveries = table(spark, base, "return_series").groupBy("symbol", "trade_date").agg(
+        F.count(F.lit(1)).alias("deliveries"), F.count_distinct(nan_to_null(X)).alias("delivered_values")
+    )
+    return flags.where("flagged").join(deliveries, ["symbol", "trade_date"]).join(days, "trade_date").select(
+        "symbol", "trade_date", X, "deliveries", "delivered_values", "day_flagged", "day_symbols"
+    )
+
+
+FLAGGED_RETURN_EVIDENCE_SQL = CURRENT_RETURNS_SQL + _QUARTILES_SQL + """, days AS (
+  SELECT trade_date, CAST(count_if(outlier_iqr) AS BIGINT) AS day_flagged, count(daily_return) AS day_symbols FROM flagged GROUP BY trade_date
+), d AS (
+  SELECT symbol, trade_date, count(*) AS deliveries, count(DISTINCT daily_return) AS delivered_values FROM src GROUP BY symbol, trade_date
+)
+SELECT symbol, trade_date, daily_return, deliveries, delivered_values, day_flagged, day_symbols
+FROM flagged JOIN d USING (symbol, trade_date) JOIN days USING (trade_date) WHERE outlier_iqr"""
+
+
+def treatment_holdout_errors(spark: SparkSession, base: str, test_from: str = "2025-01-01") -> DataFrame:
+    """Per symbol and outlier treatment: errors on later days of the line fitted on treated earlier days."""
+    pairs = complete_pairs(current_returns_of(spark, base, X, Y), X, Y)
+    pairs = checkpointed(pairs.withColumn("later", F.col("trade_date") >= F.lit(dt.date.fromisoformat(test_from))))
+    treated = treatment_variants(pairs.where("NOT later").drop("later"), X, Y, BY, method=PER_SYMBOL)
+    fit = ols_fit(treated, X, Y, ["symbol", "variant"]).withColumnRenamed("rows", "train_rows")
+    error = F.col(Y) - (F.col("intercept") + F.col("slope") * F.col(X))
+    errors = pairs.where("later").join(fit, "symbol").select("symbol", "variant", "train_rows", error.alias("e"))
+    return errors.groupBy("symbol", "variant", "train_rows").agg(
+        F.count(F.lit(1)).alias("test_rows"), F.sqrt(F.avg(F.col("e") * F.col("e"))).alias("rmse"), F.avg(F.abs("e")).alias("mae")
+    )
+
+
+TREATMENT_HOLDOUT_ERRORS_SQL = (
+    CURRENT_RETURNS_SQL.replace("), cur AS (", "), every AS (")
+    + """, complete AS (SELECT * FROM every WHERE daily_return IS NOT NULL AND daily_return_2 IS NOT NULL),
+cur AS (SELECT * FROM complete WHERE trade_date < DATE '2025-01-01')"""
+    + _VARIANTS_SQL
+    + _FIT_SQL.format(keys="symbol, variant", src="variants")
+    + """, e AS (
+  SELECT f.symbol, f.variant, f.rows, c.daily_return_2 - (f.intercept + f.slope * c.daily_return) AS e
+  FROM complete c JOIN fit2 f USING (symbol) WHERE c.trade_date >= DATE '2025-01-01'
+)
+SELECT symbol, variant, rows AS train_rows, count(*) AS test_rows, sqrt(avg(e * e)) AS rmse, avg(abs(e)) AS mae
+FROM e GROUP BY symbol, variant, rows"""
+)

@@ -77,3 +77,38 @@ def explode_series(payloads: DataFrame, keep: tuple[str, ...] = ("payload_id", "
     typed.append(text_to_bigint(F.col("_f").getItem(VOLUME_FIELD[0])).alias(VOLUME_FIELD[1]))
     date = F.to_date(F.try_to_timestamp(F.col("_day"), F.lit("yyyy-MM-dd")))
     return exploded.select(*keep, date.alias("date"), *typed)
+
+
+# Decimal text with an optional exponent; casts alone would also take "NaN", "Infinity" or "1.5d".
+_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
+def judged_replies(payloads: DataFrame) -> DataFrame:
+    """``(payload_id, symbol, days, reasons)`` of each reply with a non-empty series, judged as a whole.
+
+    ``days`` holds the typed records.  ``reasons`` names what is wrong in any
+    of them: ``unreadable_date``, ``missing_field``, ``unreadable_number`` or
+    ``broken_price_rule``; it is empty for a flawless reply.
+    """
+    fields = PRICE_FIELDS | dict([VOLUME_FIELD])
+
+    def record(day: Column, text: Column) -> Column:
+        read = F.from_json(text, "map<string,string>")
+        number = {name: F.when(read[key].rlike(_NUMBER), read[key].try_cast("double")) for key, name in fields.items()}
+        whole = F.when(number["volume"] == F.floor(number["volume"]), F.trim(read[VOLUME_FIELD[0]]).try_cast("decimal(38,0)").try_cast("bigint"))
+        date = F.when(day.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.to_date(F.try_to_timestamp(day, F.lit("yyyy-MM-dd"))))
+        absent = ~F.coalesce(F.forall(F.array(*map(F.lit, fields)), lambda key: read[key].isNotNull()), F.lit(False))
+        prices = [number[name] for name in PRICE_FIELDS.values()]
+        unreadable = F.exists(F.array(*prices, whole.cast("double")), lambda v: v.isNull())
+        fair = F.forall(F.array(*prices), lambda v: v > 0) & (number["high"] >= number["low"]) & (whole >= 0)
+        reason = (
+            F.when(date.isNull(), "unreadable_date").when(absent, "missing_field")
+            .when(unreadable, "unreadable_number").when(~fair, "broken_price_rule")
+        )
+        typed = [number[name].alias(name) for name in PRICE_FIELDS.values()] + [whole.alias("volume")]
+        return F.struct(date.alias("date"), *typed, reason.alias("reason"))
+
+    series = F.map_entries(_series(F.col("body"), "string"))
+    read = payloads.select("payload_id", "symbol", series.alias("_s")).where(F.size("_s") > 0)
+    days = read.select("payload_id", "symbol", F.transform("_s", lambda e: record(e["key"], e["value"])).alias("days"))
+    return days.withColumn("reasons", F.array_sort(F.array_distinct(F.array_compact(F.col("days.reason")))))

@@ -14,6 +14,7 @@ from html.parser import HTMLParser
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 ROWS_SCHEMA = "page_id bigint, has_table boolean, row_number int, cells map<string,string>"
 
@@ -114,9 +115,13 @@ def _rows_of_pages(table_id: str):
                     out_cells.append(None)
                     continue
                 header = rows[0]
-                for number, row in enumerate(rows[1:], start=1):
-                    if len(row) != len(header):
-                        continue
+                kept = [(n, row) for n, row in enumerate(rows[1:], start=1) if len(row) == len(header)]
+                if not kept:
+                    out_ids.append(page_id)
+                    out_has.append(True)
+                    out_num.append(None)
+                    out_cells.append(None)
+                for number, row in kept:
                     out_ids.append(page_id)
                     out_has.append(True)
                     out_num.append(number)
@@ -137,7 +142,7 @@ def parse_table_rows(pages: DataFrame, table_id: str, id_col: str = "page_id", h
     """``(page_id, has_table, row_number, cells)``: the kept rows of each page's table.
 
     A page without the table gives one row with ``has_table`` false and no
-    cells; a data row whose cell count differs from the header's is dropped,
+    cells, and a table without a kept row one with ``has_table`` true; a data row whose cell count differs from the header's is dropped,
     but ``row_number`` still counts it.  Persist the result when it feeds
     several jobs, so the Python parse runs once.
     """
@@ -147,3 +152,17 @@ def parse_table_rows(pages: DataFrame, table_id: str, id_col: str = "page_id", h
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     src = pages.select(pages[id_col].cast("long").alias("page_id"), pages[html_col].alias("html"))
     return src.mapInPandas(_rows_of_pages(table_id), ROWS_SCHEMA)
+
+
+def parse_table_headers(pages: DataFrame, table_id: str) -> DataFrame:
+    """``(page_id, headers)`` of every page that holds the table; a table without rows has no headers."""
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            tables = [(i, *table_rows(html, table_id)) for i, html in zip(batch["page_id"], batch["html"])]
+            yield pd.DataFrame([(i, rows[0] if rows else []) for i, found, rows in tables if found], columns=["page_id", "headers"])
+
+    return pages.select(F.col("page_id").cast("long"), "html").mapInPandas(parse, "page_id bigint, headers array<string>")

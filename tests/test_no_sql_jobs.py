@@ -14,7 +14,7 @@ from tickprep.plans import forecast, returns
 
 
 def test_forecast_model_matches_numpy_least_squares(spark, sf0001):
-    feats = forecast.forecast_features(spark, sf0001).toPandas().dropna(subset=["realized", "vol20", "vol5", "abs_prev"])
+    feats = forecast.forecast_features(spark, sf0001).toPandas()
     train = feats[feats["trade_date"] < dt.date(2025, 1, 1)]
     test = feats[feats["trade_date"] >= dt.date(2025, 1, 1)]
     X = np.column_stack([np.ones(len(train))] + [train[c].to_numpy(float) for c in forecast.FEATURES])
@@ -32,6 +32,24 @@ def test_forecast_model_matches_numpy_least_squares(spark, sf0001):
         assert r["baseline_mae"] == pytest.approx(b.abs().mean(), rel=1e-9)
 
 
+def test_each_year_is_forecast_from_earlier_years_only(spark, sf001):
+    feats = forecast.forecast_features(spark, sf001).toPandas()
+    year = pd.to_datetime(feats["trade_date"]).dt.year
+    X = np.column_stack([np.ones(len(feats)), feats[forecast.FEATURES].to_numpy(float)])
+    y = feats["realized"].to_numpy(float)
+    got = {r["test_year"]: r for r in forecast.walk_forward_volatility_validation(spark, sf001).collect()}
+    assert set(got) == set(year) - {year.min()}
+    for test_year, r in got.items():
+        before, now = (year < test_year).to_numpy(), (year == test_year).to_numpy()
+        beta, *_ = np.linalg.lstsq(X[before], y[before], rcond=None)
+        e, b = X[now] @ beta - y[now], feats["vol20"].to_numpy(float)[now] - y[now]
+        assert r["rows"] == now.sum()
+        assert (r["model_rmse"], r["model_mae"]) == pytest.approx((np.sqrt((e**2).mean()), np.abs(e).mean()), rel=1e-5)
+        assert (r["baseline_rmse"], r["baseline_mae"]) == pytest.approx((np.sqrt((b**2).mean()), np.abs(b).mean()), rel=1e-9)
+        if before.sum() >= 1000 and now.sum() >= 1000:
+            assert r["model_rmse"] <= 1.1 * r["baseline_rmse"]
+
+
 def test_approx_flags_differ_only_inside_the_rank_band(spark, sf001):
     cur = returns.current_returns_of(spark, sf001)
     approx = returns.approx_outlier_flags(spark, sf001)

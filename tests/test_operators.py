@@ -20,6 +20,7 @@ from tickprep.operators.ordering import (
     rolling_stddev,
     running_sum_by_day,
     top_k_by_day,
+    trailing_windows,
 )
 from tickprep.operators.outliers import flag_iqr, flag_zscore, treatment_variants, winsorize
 from tickprep.operators.profile import (
@@ -353,19 +354,21 @@ def test_window_helpers_match_a_plain_per_symbol_computation(spark):
     frame.loc[frame["pos"] < 19, "vol"] = np.nan
     frame["prev"] = frame.groupby("symbol")["r"].transform(lambda s: s.shift(1).rolling(20, min_periods=2).std())
     frame.loc[frame["pos"] < 20, "prev"] = np.nan
+    frame["next"] = frame.groupby("symbol")["r"].shift(-1)
     want = frame.set_index(["symbol", "d"])
 
     got = rolling_stddev(
         running_sum_by_day(day_positions(df, ["symbol"], "d", "pos"), ["symbol"], "d", "r", "cum"),
         ["symbol"], "d", "r", 20, "vol", bucket_rows=64,
     )
-    got = rolling_stddev(got, ["symbol"], "d", "r", 20, "prev", include_current=False, bucket_rows=32).toPandas()
+    got = rolling_stddev(got, ["symbol"], "d", "r", 20, "prev", include_current=False, bucket_rows=32)
+    got = trailing_windows(got, ["symbol"], "d", 0, {"next": lambda w: F.lead("r").over(w)}, bucket_rows=7, ahead=1).toPandas()
     assert len(got) == len(rows)
     for rec in got.itertuples():
         w = want.loc[(rec.symbol, rec.d)]
         assert rec.pos == w["pos"]
         assert rec.cum == pytest.approx(w["cum"], abs=1e-12)
-        for name in ("vol", "prev"):
+        for name in ("vol", "prev", "next"):
             a, b = getattr(rec, name), w[name]
             assert (pd.isna(a) and pd.isna(b)) or a == pytest.approx(b, rel=1e-9)
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from tickprep.functions import is_missing, nan_to_null
-from tickprep.operators.columns import resolve_columns
+from tickprep.operators.columns import resolve_columns, stack_labeled
 from tickprep.operators.keys import join_fitted
 from tickprep.operators.profile import _stack, column_stats, table_profile
 from tickprep.operators.quantiles import exact_quantiles
@@ -156,10 +156,9 @@ def compare_ranges(before: DataFrame, after: DataFrame, columns: Sequence[str])
     """``(stage, column_name, min, median, max)`` of each column before and after a treatment."""
     stats = ("min", "median", "max")
 
-    def wide(df: DataFrame, label: str) -> DataFrame:
-        long = column_stats(df, columns, stats)
-        return long.groupBy("column_name").agg(
+    def wide(df: DataFrame) -> DataFrame:
+        return column_stats(df, columns, stats).groupBy("column_name").agg(
             *[F.max(F.when(F.col("statistic") == s, F.col("value"))).alias(s) for s in stats]
-        ).select(F.lit(label).alias("stage"), "column_name", *stats)
+        )
 
-    return wide(before, "before").unionByName(wide(after, "after"))
+    return stack_labeled({"before": wide(before), "after": wide(after)}, "stage")

@@ -65,28 +65,32 @@ def trailing_windows(
     back: int,
     columns: Mapping[str, Callable[[WindowSpec], Column]],
     bucket_rows: int = 1024,
+    ahead: int = 0,
 ) -> DataFrame:
-    """Add columns computed over windows that reach at most ``back`` rows before the current one.
+    """Add columns computed over windows that reach at most ``back`` rows before and ``ahead`` rows after the current one.
 
     ``columns`` maps each new column to a function of the window spec
     (partitioned per bucket, ordered by position); the functions may use
     the 0-based position ``_pos`` within the group.  Rows are bucketed by
     position; each bucket also receives the last ``back`` rows of the
-    previous bucket (its halo), so every window is computed inside one
-    bucket of at most ``bucket_rows`` plus halo rows, and several look-back
-    columns cost one positions pass and one window pass together.
+    previous bucket and the first ``ahead`` rows of the next one (its halo),
+    so every window is computed inside one bucket of at most ``bucket_rows``
+    plus halo rows, and several columns cost one positions pass and one
+    window pass together.
     """
     by = list(by)
-    if back < 0:
-        raise ValueError("back must not be negative")
-    if bucket_rows < back:
+    if back < 0 or ahead < 0:
+        raise ValueError("back and ahead must not be negative")
+    if bucket_rows < max(back, ahead):
         raise ValueError("bucket_rows must cover the window")
     pos = day_positions(df, by, date_col, "_pos")
     bucket = F.floor(F.col("_pos") / F.lit(bucket_rows)).cast("long")
-    # A row in the last ``back`` places of its bucket is also sent to the next bucket as halo;
-    # one explode (rather than a union of two branches) keeps positions to a single pass.
+    # A row near an edge of its bucket is also sent to the neighbour as halo; one explode
+    # (rather than a union of branches) keeps positions to a single pass.
     in_tail = F.col("_pos") % bucket_rows >= bucket_rows - back
-    spread = pos.withColumn("_b", F.explode(F.when(in_tail, F.array(bucket, bucket + 1)).otherwise(F.array(bucket))))
+    in_head = F.col("_pos") % bucket_rows < ahead
+    buckets = F.array_compact(F.array(bucket, F.when(in_tail, bucket + 1), F.when(in_head, bucket - 1)))
+    spread = pos.withColumn("_b", F.explode(buckets))
     ordered = Window.partitionBy(*by, "_b").orderBy("_pos")
     return (
         spread.withColumn("_own", F.col("_b") == bucket)

@@ -123,11 +123,17 @@ def validate_ohlcv(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def validate_entities(
-    df: DataFrame, key: str, non_empty: Sequence[str], min_rows: int = 400, by: Sequence[str] = ()
+    df: DataFrame,
+    key: str,
+    non_empty: Sequence[str],
+    min_rows: int = 400,
+    by: Sequence[str] = (),
+    groups: DataFrame | None = None,
 ) -> DataFrame:
     """Per group: enough rows, no empty values in ``non_empty``, a unique ``key``.
 
-    Returns ``(by..., check, observed bigint, passed)``.
+    Returns ``(by..., check, observed bigint, passed)``.  ``groups`` lists the
+    groups to report on, so that one without any row is reported too.
     """
     by = list(by)
     empty = {c: F.count_if(F.coalesce(F.length(F.col(c)) == 0, F.lit(True))) for c in non_empty}
@@ -136,6 +142,8 @@ def validate_entities(
         F.count_distinct(F.col(key)).alias("_distinct"),
         *[e.alias(f"_e_{c}") for c, e in empty.items()],
     )
+    if groups is not None:
+        per = groups.join(per, by, "left").fillna(0, [c for c in per.columns if c not in by])
     entries = [F.struct(F.lit("min_rows").alias("check"), F.col("_rows").cast("long").alias("observed"), (F.col("_rows") >= min_rows).alias("passed"))]
     entries += [
         F.struct(F.lit(f"{c}_non_empty").alias("check"), F.col(f"_e_{c}").cast("long").alias("observed"), (F.col(f"_e_{c}") == 0).alias("passed"))

@@ -140,6 +140,16 @@ def daily_bars(payloads: DataFrame, fallback: DataFrame) -> DataFrame:
     return source_fallback(primary, backup, ["symbol"])
 
 
+def daily_volumes(payloads: DataFrame, fallback: DataFrame) -> DataFrame:
+    """Traded volume per (symbol, date), from the primary feed or for a whole symbol from the second; negative is NULL."""
+    # Read twice, for its rows and for its symbols: written once, so no reply is parsed again.
+    primary = checkpointed(latest_primary_bars(payloads).where("date IS NOT NULL").select("symbol", "date", "volume"))
+    clean = fallback.select("symbol", F.col("bar_date").alias("date"), "loaded_at", nan_to_null("close").alias("close"), "volume")
+    backup = latest_per_key(clean, ["symbol", "date"], ["loaded_at", "close", "volume"], ["volume"])
+    volume = F.when(F.col("volume") >= 0, F.col("volume"))
+    return source_fallback(primary, backup, ["symbol"]).select("symbol", "date", volume.alias("volume"))
+
+
 def with_broken_rule(bars: DataFrame) -> DataFrame:
     """Add ``broken_rule``: the first price rule a bar breaks, NULL for a valid bar.
 

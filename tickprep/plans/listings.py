@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickprep.functions import parse_listing_date, strip_text, zero_pad
+from tickprep.operators.columns import conform_columns
 from tickprep.operators.keys import latest_per_key
+from tickprep.operators.validate import validate_entities
 from tickprep.plans.tables import broadcast_if_small, current_returns_of, table
 from tickprep.session import checkpointed, shared_root, stamp
 from tickprep.sources.html_tables import parse_table_headers, parse_table_rows
@@ -84,21 +86,11 @@ def company_rows(pages: DataFrame) -> DataFrame:
     """The eight typed columns of each kept row of the latest fetch of each url."""
     latest = latest_fetches(pages)
     rows = parsed_rows(latest)
-    cells = F.col("cells")
     typed = rows.where(F.col("row_number").isNotNull()).join(latest.select("page_id", "url"), "page_id")
-    return typed.select(
-        "url",
-        "page_id",
-        "row_number",
-        strip_text(cells.getItem("Symbol")).alias("symbol"),
-        strip_text(cells.getItem("Security")).alias("security"),
-        strip_text(cells.getItem("GICS Sector")).alias("gics_sector"),
-        strip_text(cells.getItem("GICS Sub-Industry")).alias("gics_sub_industry"),
-        cells.getItem("Headquarters Location").alias("headquarters_location"),
-        parse_listing_date(cells.getItem("Date added")).alias("date_added"),
-        zero_pad(cells.getItem("CIK"), CIK_WIDTH).alias("cik"),
-        cells.getItem("Founded").alias("founded"),
-    )
+    texts = typed.select("*", *[F.col("cells")[header].alias(header) for header in HEADER_COLUMNS])
+    named = conform_columns(texts, HEADER_COLUMNS, keep=["url", "page_id", "row_number", *HEADER_COLUMNS.values()])
+    stripped = {c: strip_text(c) for c in ("symbol", "security", "gics_sector", "gics_sub_industry")}
+    return named.withColumns(stripped | {"date_added": parse_listing_date("date_added"), "cik": zero_pad("cik", CIK_WIDTH)})
 
 
 def validate_company_list(spark: SparkSession, base: str, min_rows: int = 400) -> DataFrame:
@@ -106,21 +98,7 @@ def validate_company_list(spark: SparkSession, base: str, min_rows: int = 400) -
     pages = table(spark, base, "listing_pages")
     urls = latest_fetches(pages).select("url").distinct()
     rows = company_rows(pages)
-    per = rows.groupBy("url").agg(
-        F.count(F.lit(1)).alias("_rows"),
-        F.count_if(F.coalesce(F.col("symbol") == "", F.lit(True))).alias("_es"),
-        F.count_if(F.coalesce(F.col("security") == "", F.lit(True))).alias("_ee"),
-        F.count_distinct("symbol").alias("_ds"),
-    )
-    full = urls.join(per, "url", "left").fillna(0, ["_rows", "_es", "_ee", "_ds"])
-    dup = F.col("_rows") - F.col("_ds")
-    checks = F.array(
-        F.struct(F.lit("min_rows").alias("check"), F.col("_rows").cast("long").alias("observed"), (F.col("_rows") >= min_rows).alias("passed")),
-        F.struct(F.lit("symbol_non_empty").alias("check"), F.col("_es").cast("long").alias("observed"), (F.col("_es") == 0).alias("passed")),
-        F.struct(F.lit("security_non_empty").alias("check"), F.col("_ee").cast("long").alias("observed"), (F.col("_ee") == 0).alias("passed")),
-        F.struct(F.lit("symbol_unique").alias("check"), dup.cast("long").alias("observed"), (dup == 0).alias("passed")),
-    )
-    return full.select("url", F.explode(checks).alias("_c")).select("url", "_c.*")
+    return validate_entities(rows, "symbol", ["symbol", "security"], min_rows, ["url"], groups=urls)
 
 
 def with_problem(rows: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickprep.functions import nan_to_null, round_half_even
-from tickprep.operators.columns import conditional_shift
+from tickprep.operators.columns import conditional_shift, filter_by_flag
 from tickprep.operators.ordering import (
     day_positions,
     missing_weekdays,
@@ -255,7 +255,7 @@ def list_iqr_flagged_returns(spark: SparkSession, base: str) -> DataFrame:
     """Only the current returns the IQR rule flags, with the fences used."""
     cur = current_returns_of(spark, base, X, reused=True)
     flagged = flag_iqr(cur, X, BY, 1.5, "outlier_iqr", keep_fences=True, method=PER_SYMBOL)
-    return flagged.where("outlier_iqr").select("symbol", "trade_date", X, "lower", "upper")
+    return filter_by_flag(flagged, "outlier_iqr", True, ["symbol", "trade_date", X, "lower", "upper"])
 
 
 LIST_IQR_FLAGGED_RETURNS_SQL = CURRENT_RETURNS_SQL + _QUARTILES_SQL + """

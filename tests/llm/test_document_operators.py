@@ -252,6 +252,21 @@ def test_disguised_insults_are_restored_and_scored(spark):
     assert restore("w1de", count_letters(docs)) == "wide"
 
 
+def test_signs_at_the_edge_and_doubled_letters_hide_no_insult(spark):
+    # Made-up labelled texts; the disguised words stand only in texts without a label.
+    rng = np.random.default_rng(6)
+    said = ["people", "stupid", "street", "moron", "town", "ass", "wide", "open", "house"]
+    rows = [(i, f"{words(rng, 20)} the {said[i % 9]} of the {words(rng, 5)}") for i in range(900)]
+    labels = spark.createDataFrame([(i, int(i % 9 in (1, 3, 5))) for i, _ in rows], "doc_id bigint, toxic int")
+    disguised = {"stupid": ["$tup1d", "stuupid", "stu-pid", "\"$tupid!!\",", "stupid$$$", "*stupid*"], "moron": ["mo_ron", "mooron", "m.oron"], "ass": ["a$$", "@ss", "ass!"]}
+    tests = [(1000 + i, word) for i, word in enumerate([*disguised, *(w for hidden in disguised.values() for w in hidden), "people", "street!"])]
+    found = {t: r for r in score_documents(spark.createDataFrame(rows + tests, "doc_id bigint, text string"), labels).collect() for i, t in tests if i == r.doc_id}
+    for word, hidden in disguised.items():
+        assert found[word].predicted == 1
+        assert {w: found[w].score for w in hidden} == pytest.approx({w: found[word].score for w in hidden})
+    assert found["people"].predicted == found["street!"].predicted == 0
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], DOCS)
     pages = spark.createDataFrame([], "page_id bigint, url string, html string")

@@ -36,8 +36,9 @@ _SYMBOL = np.full(256, _OTHER, np.int64)
 _SYMBOL[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = _EDGE
 _SYMBOL[ord("a") : ord("z") + 1] = np.arange(1, 27)
 
-_TRIM = b".,;:!?\"'()[]{}<>#*%&$|"
-_DISGUISED = re.compile(rb"[a-z][0-9@$!|+*]|[0-9@$!|+*][a-z]|([a-z])\1\1|(?<![a-z])[a-z0-9@$!][._~-][a-z0-9@$!][._~-]")
+_PUNCTUATION = ".,;:?\"'()[]{}<>#%&"  # never a letter at the edge of a word
+_SIGNS = _PUNCTUATION + "!$|*@+~_-"  # noise at the edge of a word, unless it stands for a letter
+_UNCLEAR = re.compile(r"[0-9@$!|+*._~-]|(.)\1", re.DOTALL)  # without any of these, a word has one reading
 SPACED_RUN = 4
 BUCKETS = 1 << 20
 _CACHED_WORDS = 500_000
@@ -61,8 +62,11 @@ def count_letters(texts: DataFrame) -> np.ndarray:
     return -np.log(counts / counts.sum(axis=2, keepdims=True))
 
 
-def restore(word: str, costs: np.ndarray, spaced: bool = False) -> str:
-    """The likeliest plain spelling of a disguised word; ``spaced`` lets word breaks be put back."""
+def restore(word: str, costs: np.ndarray | list, spaced: bool = False, stretched: bool = True) -> str:
+    """The likeliest plain spelling of a disguised word.
+
+    ``spaced`` lets word breaks be put back, ``stretched`` lets repeated characters be dropped.
+    """
     paths: dict[tuple[int, int], tuple[float, str]] = {(_EDGE, _EDGE): (0.0, "")}
     before = ""
     for char in word:
@@ -70,17 +74,32 @@ def restore(word: str, costs: np.ndarray, spaced: bool = False) -> str:
         choices.append((ord(char) - 96, 0.0, char) if "a" <= char <= "z" else (_OTHER, _KEEP_ODD if char < "\x80" else 0.0, char))
         new: dict[tuple[int, int], tuple[float, str]] = {}
         for (a, b), (cost, text) in paths.items():
-            steps = [((b, s), cost + more + costs[a, b, s], text + c) for s, more, c in choices]
-            if char == before or char in SEPARATORS:
+            steps = [((b, s), cost + more + costs[a][b][s], text + c) for s, more, c in choices]
+            if stretched and char == before or char in SEPARATORS:
                 steps.append(((a, b), cost + _DROP, text))
             if spaced and text and b != _EDGE:
-                ended = cost + costs[a, b, _EDGE]
-                steps += [((_EDGE, s), ended + more + costs[b, _EDGE, s], f"{text} {c}") for s, more, c in choices]
+                ended = cost + costs[a][b][_EDGE]
+                steps += [((_EDGE, s), ended + more + costs[b][_EDGE][s], f"{text} {c}") for s, more, c in choices]
             for state, total, spelled in steps:
                 if state not in new or total < new[state][0]:
                     new[state] = (total, spelled)
         paths, before = new, char
-    return min((cost + costs[a, b, _EDGE], text) for (a, b), (cost, text) in paths.items())[1]
+    return min((cost + costs[a][b][_EDGE], text) for (a, b), (cost, text) in paths.items())[1]
+
+
+def readings(word: str, costs: np.ndarray | list) -> set[str]:
+    """What a lower-case word may say.
+
+    Signs at either edge are letters (``$tupid``) or noise (``stupid!``), and
+    doubled characters are the spelling (``a$$``) or stretched (``stuupid``).
+    The letter model finds the best spelling for each of these cases; it can't
+    choose between them, as it always finds shorter words likelier.
+    """
+    word = word.strip(_PUNCTUATION)
+    if not _UNCLEAR.search(word):
+        return {word}
+    edges = {word, word.lstrip(_SIGNS), word.rstrip(_SIGNS), word.strip(_SIGNS)}
+    return {restore(w, costs, stretched=stretched) if _UNCLEAR.search(w) else w for w in edges for stretched in (True, False)}
 
 
 def _features(word: str) -> list[int]:
@@ -92,19 +111,16 @@ class _Reader(dict):
     """Feature buckets (int32 bytes) per raw word; with ``wanted`` only those buckets."""
 
     def __init__(self, costs: np.ndarray, wanted: np.ndarray | None = None):
-        self.costs, self.wanted = costs, wanted
+        self.costs, self.wanted = costs.tolist(), wanted  # single items of a list are read faster
 
     def __missing__(self, raw: bytes) -> bytes:
-        out = self.of(raw.strip(_TRIM), False)
+        out = self.buckets(readings(raw.decode("utf-8", "replace"), self.costs))
         if len(self) < _CACHED_WORDS:  # common words come early; later ones are read again when they return
             self[raw] = out
         return out
 
-    def of(self, word: bytes, spaced: bool) -> bytes:
-        text = word.decode("utf-8", "replace")
-        if spaced or _DISGUISED.search(word):
-            text = restore(text, self.costs, spaced)
-        buckets = np.array([f for w in text.split() for f in _features(w)], np.int32)
+    def buckets(self, texts: set[str]) -> bytes:
+        buckets = np.array([f for text in texts for w in text.split() for f in _features(w)], np.int32)
         return (buckets if self.wanted is None else buckets[self.wanted[buckets]]).tobytes()
 
     def document(self, text: str | None) -> np.ndarray:
@@ -115,7 +131,7 @@ class _Reader(dict):
         if single.sum() >= SPACED_RUN:
             edges = np.flatnonzero(np.diff(np.concatenate(([False], single, [False]))))
             runs = {b"".join(words[a:b]) for a, b in zip(edges[::2], edges[1::2]) if b - a >= SPACED_RUN}
-            parts += [self.of(run, True) for run in runs]
+            parts += [self.buckets({restore(run.decode("utf-8", "replace"), self.costs, spaced=True)}) for run in runs]
         return np.unique(np.frombuffer(b"".join(parts), np.int32))
 
 

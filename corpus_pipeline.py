@@ -19,11 +19,24 @@ from tickprep.llm.tables import stored, table
 from tickprep.llm.toxicity import fit_toxicity
 
 TOXIC_FROM = 0.7
+ROW = "pipeline_row"
 
 
-def _without(docs: DataFrame, ids: DataFrame, name: str) -> DataFrame:
-    """``docs`` but those whose ``doc_id`` is in ``ids``; a written list has a known size, by which Spark picks the join."""
-    return docs.join(stored(ids.select("doc_id"), name), "doc_id", "left_anti").select(*docs.columns)
+def _numbered(docs: DataFrame, name: str) -> DataFrame:
+    """``docs`` with a number per row in ``ROW``, rising with ``doc_id``.
+
+    Ids can be NULL or come more than once, so they don't tell rows apart.
+    The table is written, as numbers could change when they are computed
+    again.  Rows of one id are spread by their place in the input.
+    """
+    placed = docs.withColumn(ROW, F.monotonically_increasing_id())
+    order = [F.col("doc_id").asc_nulls_last(), F.col(ROW)]
+    return stored(placed.repartitionByRange(*order).sortWithinPartitions(*order).withColumn(ROW, F.monotonically_increasing_id()), name)
+
+
+def _without(docs: DataFrame, rows: DataFrame, name: str) -> DataFrame:
+    """Numbered ``docs`` but those in ``rows``, without the number; a written list has a known size, by which Spark picks the join."""
+    return docs.join(stored(rows.select(ROW), name), ROW, "left_anti").drop(ROW)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,19 +46,21 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    return _without(docs, near_duplicates(docs).where("doc_id != component_id"), "near-copies")
+    """Keep one row of each group of near copies, one with the smallest id."""
+    rows = _numbered(docs, "numbered-documents")
+    return _without(rows, near_duplicates(rows, ROW).where(F.col(ROW) != F.col("component_id")), "near-copies")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take passages of 100 bytes and more out of the text where they stood in an earlier place."""
-    cut = cut_repeats(docs)
+    cut = cut_repeats(_numbered(docs, "numbered-documents"), ROW).drop(ROW)
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else cut
 
 
 def drop_leaked_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that hold a near copy of a benchmark item."""
-    return _without(docs, find_leaks(docs, table(spark, sf_dir, "benchmark")).distinct(), "leaking-documents")
+    rows = _numbered(docs, "numbered-documents")
+    return _without(rows, find_leaks(rows, table(spark, sf_dir, "benchmark"), ROW).select(ROW).distinct(), "leaking-documents")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

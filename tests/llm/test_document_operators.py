@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 import xxhash
 
+from corpus_pipeline import cut_repeated_passages, drop_leaked_benchmarks, drop_near_duplicates
 from tickprep.llm.archives import read_archives, stored_members, write_archives
 from tickprep.llm.chats import chat_format_report, format_chats, read_turns
 from tickprep.llm.components import connected_components
@@ -267,6 +268,23 @@ def test_signs_at_the_edge_and_doubled_letters_hide_no_insult(spark):
     assert found["people"].predicted == found["street!"].predicted == 0
 
 
+def test_rows_without_an_id_or_with_a_shared_one_are_deduplicated_too(spark, workdir):
+    rng = np.random.default_rng(8)
+    copied, passage, item = words(rng, 80), words(rng, 60), words(rng, 40, 5000)
+    rows = [(5, copied), (5, copied), (5, copied), (None, copied), (9, copied), (7, words(rng, 90)), (None, words(rng, 90))]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert sorted(drop_near_duplicates(spark, docs, workdir).collect(), key=str) == sorted([docs.collect()[i] for i in (0, 5, 6)], key=str)
+
+    shared = [(i, f"{words(rng, 30)} {passage} {words(rng, 30)}") for i in (3, 3, None, 8)]
+    cut = cut_repeated_passages(spark, spark.createDataFrame(shared, docs.schema), workdir).collect()
+    assert [r.doc_id for r in cut if passage in r.text] == [3] and sum(passage[60:-60] in r.text for r in cut) == 1
+
+    spark.createDataFrame([(1, item)], "item_id bigint, text string").write.parquet(f"{workdir}/benchmark.parquet")
+    leaking = [(None, f"{words(rng, 9)} {item}"), (2, item), (2, "a clean text under the same id"), (None, "clean")]
+    kept = drop_leaked_benchmarks(spark, spark.createDataFrame(leaking, docs.schema), workdir).collect()
+    assert sorted(r.text for r in kept) == ["a clean text under the same id", "clean"]
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], DOCS)
     pages = spark.createDataFrame([], "page_id bigint, url string, html string")

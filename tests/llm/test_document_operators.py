@@ -18,7 +18,7 @@ from tickprep.llm.decontaminate import FingerprintIndex, find_leaks
 from tickprep.llm.licenses import scan_licenses
 from tickprep.llm.mergesort import common_prefix, front_code, merge_runs
 from tickprep.llm.packing import _best_fit, pack_documents, plan_sequences
-from tickprep.llm.quality import judge_documents
+from tickprep.llm.quality import clean_documents, judge_documents
 from tickprep.llm.repeats import cut_repeats, report_repeats
 from tickprep.llm.simhash import near_duplicates
 from tickprep.llm.toxicity import count_letters, restore, score_documents
@@ -141,6 +141,17 @@ def test_quality_measures_and_recurring_lines(spark):
     assert found[33].n_dup_lines == 2
 
 
+def test_recurring_lines_are_taken_out_of_kept_texts(spark):
+    own = ["\n".join(" ".join(f"wörd{i}x{k}x{j}" for k in range(15)) for j in range(2)) for i in range(30)]
+    rows = [(None, f"Menü  Home\n{t.split(chr(10))[0]}\nmenü home\n\n{t.split(chr(10))[1]}\nAll rights reserved", "h", i) for i, t in enumerate(own)]
+    rows += [(1, "too short", "h", 30), (1, own[0], None, 31)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, n int")
+    cleaned = clean_documents(docs)
+    assert cleaned.columns == docs.columns
+    found = by_id(cleaned, "n")
+    assert {n: r.text for n, r in found.items()} == {31: own[0]} | {i: t.replace("\n", "\n\n") + "\n" for i, t in enumerate(own)}
+
+
 def test_packing_is_gapless_and_round_trips_the_ids(docs, rows, spark):
     tokenizers = pytest.importorskip("tokenizers")
     import os

@@ -11,9 +11,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickprep.llm.tables import stored, table
 from tickprep.llm.textbytes import LOWER, SPACE, blocks, mix, per_document, span_hashes, spans
@@ -23,7 +25,8 @@ _SYMBOL = np.zeros(256, bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
 
 _MEASURES = "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint"
-_MEASURED = f"row_no bigint, id bigint, host string, {_MEASURES}, text_hash bigint, lines array<struct<line: bigint, words: int>>"
+_MEASURED = f"row_no bigint, id bigint, host string, {_MEASURES}, text_hash bigint, lines array<struct<line: bigint, words: int, start: int, end: int>>"
+_ROW = "quality_row_no"
 
 
 def _repeated(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -35,12 +38,13 @@ def _repeated(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def measure(data: np.ndarray, offs: np.ndarray) -> dict[str, np.ndarray]:
-    """Word, symbol and repetition counts of each document, and its distinct normalised lines.
+    """Word, symbol and repetition counts of each document, and its normalised lines.
 
     Words are runs of bytes other than ASCII white space.  ``n_repeat_words``
     counts words inside eight-word windows that occur twice or more in the
-    same document.  Lines are returned as ``line_offs`` into ``line`` and
-    ``line_words``, each line once per document with its total words.
+    same document.  Lines with a word are returned as ``line_offs`` into
+    ``line`` (a hash), ``line_words``, and ``line_start`` and ``line_end``, the
+    bytes of the document between which the line stands.
     """
     docs = len(offs) - 1
     word = ~SPACE[data]
@@ -68,15 +72,11 @@ def measure(data: np.ndarray, offs: np.ndarray) -> dict[str, np.ndarray]:
     np.subtract.at(cover, window[again] + WINDOW_WORDS, 1)
     out["n_repeat_words"] = np.bincount(doc[np.cumsum(cover[:-1]) > 0], minlength=docs)
 
-    plain = span_hashes(span_hashes(LOWER[data], starts, ends), first_word, last_word)
-    order = np.lexsort((plain, line_doc))
-    plain, line_doc, n = plain[order], line_doc[order], (last_word - first_word)[order]
-    new = np.ones(len(plain), bool)
-    new[1:] = (plain[1:] != plain[:-1]) | (line_doc[1:] != line_doc[:-1])
-    at = np.flatnonzero(new)
-    out["line"] = plain[at].view(np.int64)
-    out["line_words"] = np.add.reduceat(n, at).astype(np.int32) if len(at) else np.zeros(0, np.int32)
-    out["line_offs"] = np.searchsorted(line_doc[at], np.arange(docs + 1)).astype(np.int32)
+    out["line"] = span_hashes(span_hashes(LOWER[data], starts, ends), first_word, last_word).view(np.int64)
+    out["line_words"] = (last_word - first_word).astype(np.int32)
+    out["line_start"] = (line_start - offs[line_doc]).astype(np.int32)
+    out["line_end"] = (line_end - offs[line_doc]).astype(np.int32)
+    out["line_offs"] = np.searchsorted(line_doc, np.arange(docs + 1)).astype(np.int32)
     return out
 
 
@@ -85,7 +85,7 @@ def _measure_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     for batch in batches:
         for part, data, offs in blocks(batch, "text"):
             m = measure(data, offs)
-            lines = pa.StructArray.from_arrays([pa.array(m["line"]), pa.array(m["line_words"])], names=["line", "words"])
+            lines = pa.StructArray.from_arrays([pa.array(m[n]) for n in ("line", "line_words", "line_start", "line_end")], names=["line", "words", "start", "end"])
             columns = [part.column("row_no"), part.column("id"), part.column("host")]
             columns += [pa.array(m[n].astype(np.int64)) for n in names]
             columns.append(pa.ListArray.from_arrays(pa.array(m["line_offs"]), lines))
@@ -103,7 +103,10 @@ def judge_documents(
     max_line_share: float = 0.05,
     max_removed_share: float = 0.8,
 ) -> DataFrame:
-    """One row per document with its measures, the words lost to recurring lines, and the verdict.
+    """One row per document with its measures, the verdict, and the recurring lines to take out of it.
+
+    ``removed_lines`` has the words of each such line and the bytes of the
+    UTF-8 text between which it stands; ``removed_words`` is their sum.
 
     ``base_failed`` is true below ``min_words`` words or when more than
     ``max_repeat_percent`` percent of them lie in repeated windows.  A line is
@@ -133,18 +136,44 @@ def judge_documents(
         .where(F.col("holders") > max_line_share * F.col("texts"))
         .select("host", "line")
     )
-    removed = lines.join(frequent, ["host", "line"], "left_semi").groupBy("row_no").agg(F.sum("words").alias("removed_words"))
+    recurring = lines.join(frequent, ["host", "line"], "left_semi")
+    removed = recurring.groupBy("row_no").agg(F.array_sort(F.collect_list(F.struct("start", "end", "words"))).alias("removed_lines"))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
-    judged = measured.join(removed, "row_no", "left").withColumn("removed_words", F.coalesce("removed_words", F.lit(0)))
+    judged = measured.join(removed, "row_no", "left").withColumn("removed_lines", F.coalesce("removed_lines", F.array().cast("array<struct<start: int, end: int, words: int>>")))
+    judged = judged.withColumn("removed_words", F.aggregate("removed_lines", F.lit(0).cast("bigint"), lambda n, line: n + line["words"]))
     return judged.select(
         F.col("id").alias(id_col),
         *[x.split()[0] for x in _MEASURES.split(", ")],
         failed.alias("base_failed"),
         (~failed & (F.col("removed_words") <= max_removed_share * F.col("n_words"))).alias("kept"),
         "removed_words",
+        "removed_lines",
     )
 
 
+@F.pandas_udf(T.StringType())
+def _without_lines(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
+    """Each line goes with the line break after it."""
+    out = []
+    for text, first, last in zip(texts, starts, ends):
+        if len(first):
+            data = text.encode("utf-8")
+            text = b"".join(data[a:b] for a, b in zip([0, *(last + 1)], [*first, len(data)])).decode("utf-8")
+        out.append(text)
+    return pd.Series(out, dtype=object)
+
+
+def clean_documents(docs: DataFrame, text_col: str = "text", host_col: str = "source", **limits: float) -> DataFrame:
+    """The rows of ``docs`` that pass ``judge_documents``, with recurring lines taken out of the text.
+
+    ``limits`` are those of ``judge_documents``.  Other columns stay as they are.
+    """
+    rows = stored(docs.withColumn(_ROW, F.monotonically_increasing_id()), "numbered-documents")
+    kept = judge_documents(rows, _ROW, text_col, host_col, **limits).where("kept").select(_ROW, F.col("removed_lines").alias(f"{_ROW}_lines"))
+    text = _without_lines(text_col, f"{_ROW}_lines.start", f"{_ROW}_lines.end")
+    return rows.join(kept, _ROW).withColumn(text_col, text).select(*docs.columns)
+
+
 def document_quality(spark: SparkSession, base: str) -> DataFrame:
     """Measures and verdict of every document, so that later steps read only documents worth training on."""
-    return judge_documents(table(spark, base, "documents"))
+    return judge_documents(table(spark, base, "documents")).drop("removed_lines")

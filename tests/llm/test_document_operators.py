@@ -152,6 +152,14 @@ def test_recurring_lines_are_taken_out_of_kept_texts(spark):
     assert {n: r.text for n, r in found.items()} == {31: own[0]} | {i: t.replace("\n", "\n\n") + "\n" for i, t in enumerate(own)}
 
 
+def test_documents_with_few_words_of_their_own_are_rejected(spark):
+    menu = " ".join(f"menu{k}" for k in range(72))
+    texts = [f"{menu}\n" + " ".join(f"word{i}x{k}" for k in range(18 + i % 3)) for i in range(30)]
+    found = by_id(judge_documents(spark.createDataFrame([(i, t, "h") for i, t in enumerate(texts)], "doc_id bigint, text string, source string")))
+    assert all(found[i].removed_words == 72 and not found[i].base_failed for i in range(30))
+    assert [found[i].kept for i in range(30)] == [i % 3 == 2 for i in range(30)]
+
+
 def test_packing_is_gapless_and_round_trips_the_ids(docs, rows, spark):
     tokenizers = pytest.importorskip("tokenizers")
     import os

@@ -113,8 +113,8 @@ def judge_documents(
     boilerplate when at least ``min_line_documents`` distinct texts of its
     host, and more than ``max_line_share`` of them, hold it; exact copies of a
     document count once, so copying alone makes no line boilerplate.  A
-    document that loses more than ``max_removed_share`` of its words is
-    rejected too.
+    document that loses more than ``max_removed_share`` of its words, or keeps
+    fewer than ``min_words``, is rejected too.
 
     NULL text is an empty document; a NULL host is a host of its own.  Rows
     repeated in the input are judged one by one.  Other columns are ignored.
@@ -141,11 +141,12 @@ def judge_documents(
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     judged = measured.join(removed, "row_no", "left").withColumn("removed_lines", F.coalesce("removed_lines", F.array().cast("array<struct<start: int, end: int, words: int>>")))
     judged = judged.withColumn("removed_words", F.aggregate("removed_lines", F.lit(0).cast("bigint"), lambda n, line: n + line["words"]))
+    depleted = (F.col("removed_words") > max_removed_share * F.col("n_words")) | (F.col("n_words") - F.col("removed_words") < min_words)
     return judged.select(
         F.col("id").alias(id_col),
         *[x.split()[0] for x in _MEASURES.split(", ")],
         failed.alias("base_failed"),
-        (~failed & (F.col("removed_words") <= max_removed_share * F.col("n_words"))).alias("kept"),
+        (~failed & ~depleted).alias("kept"),
         "removed_words",
         "removed_lines",
     )

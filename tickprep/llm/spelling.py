@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickprep.llm.tables import stored
+from tickprep.llm.textbytes import mix
 
 PARTS = 3
 
@@ -52,13 +53,6 @@ def letter_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     return texts.mapInArrow(runs, "id bigint, word string, n bigint")
 
 
-def _mixed(x: np.ndarray) -> np.ndarray:
-    """64 well-mixed bits per value."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
 def signatures(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Join keys of non-empty ``words`` and a 64-bit sketch of each word's letters.
 
@@ -78,13 +72,13 @@ def signatures(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     sorted_letters = letters[order]
     new = np.concatenate(([True], (sorted_letters[1:] != sorted_letters[:-1]) | (row[1:] != row[:-1])))
     occurrence = place - np.maximum.accumulate(np.where(new, place, 0))
-    element = _mixed(sorted_letters << np.uint64(32) | occurrence.astype(np.uint64))
+    element = mix(sorted_letters << np.uint64(32) | occurrence.astype(np.uint64))
     part = (element >> np.uint64(33)) % np.uint64(PARTS)
-    parts = [_mixed(np.add.reduceat(np.where(part == p, element, np.uint64(0)), starts) + np.uint64(p)) for p in range(PARTS)]
+    parts = [mix(np.add.reduceat(np.where(part == p, element, np.uint64(0)), starts) + np.uint64(p)) for p in range(PARTS)]
     sketch = np.bitwise_xor.reduceat(np.uint64(1) << (element >> np.uint64(58)), starts)
 
     def summed(position: np.ndarray) -> np.ndarray:
-        return np.concatenate((np.zeros(1, np.uint64), np.cumsum(_mixed(letters << np.uint64(32) | position.astype(np.uint64)))))
+        return np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(letters << np.uint64(32) | position.astype(np.uint64)))))
 
     from_start, from_end = summed(place - starts[row]), summed(ends[row] - place)
     keys = np.empty((len(words), 2, 2 * PARTS), np.uint64)
@@ -94,7 +88,7 @@ def signatures(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         head = from_start[starts + half] - from_start[starts]
         tail = from_end[ends] - from_end[ends - (size - half)]
         for k, shared in enumerate((head, tail)):
-            shared = _mixed(shared + (2 * size + k).astype(np.uint64))
+            shared = mix(shared + (2 * size + k).astype(np.uint64))
             for p in range(PARTS):
                 keys[:, longer, k * PARTS + p] = parts[p] ^ shared
     return keys, sketch

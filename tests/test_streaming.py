@@ -40,7 +40,7 @@ def test_current_returns_stream_in_pieces_with_restart(spark, sf0001, workdir):
     checkpoint = os.path.join(workdir, "checkpoint")
     _land(staged[:2], landing, "return_series")
     jobs.run_current_returns_stream(spark, landing, target, checkpoint, files_per_batch=1)
-    first = spark.read.parquet(target).count()
+    first = jobs.read_current(spark, target, jobs.RETURN_KEYS, jobs.RETURN_VALUES).count()
     _land(staged[2:], landing, "return_series")
     jobs.run_current_returns_stream(spark, landing, target, checkpoint, files_per_batch=1)
     stored = jobs.read_current(spark, target, jobs.RETURN_KEYS, jobs.RETURN_VALUES)

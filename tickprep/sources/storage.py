@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tickprep.sources.files import finish_swap, path_exists, publish
+
 CSV_SUFFIXES = (".csv",)
 PARQUET_SUFFIXES = (".parquet", ".pq", ".parq")
 
@@ -42,32 +44,21 @@ def detect_format(path: str) -> str:
     raise ValueError(f"unsupported file suffix: {path}")
 
 
-def _on_its_system(spark: SparkSession, path: str):
-    """The Hadoop path and the file system it lies on (local, HDFS, object store)."""
-    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether anything exists at ``path``."""
-    fs, hpath = _on_its_system(spark, path)
-    return bool(fs.exists(hpath))
-
+def _save(df: DataFrame, path: str, fmt: str) -> None:
+    if fmt == "csv":
+        df.write.options(**CSV_OPTIONS, maxRecordsPerFile=CSV_FILE_ROWS).csv(path)
+    else:
+        df.write.parquet(path)
 
-def is_folder(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists and is a folder."""
-    fs, hpath = _on_its_system(spark, path)
-    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
 
+def write_by_suffix(df: DataFrame, path: str) -> str:
+    """Save ``df`` in the format its path names, replacing what is there; returns the path.
 
-def write_by_suffix(df: DataFrame, path: str, mode: str = "overwrite") -> str:
-    """Save ``df`` in the format its path names, replacing what is there; returns the path."""
+    The new table appears as a whole or not at all: see ``files.publish``.
+    ``df`` may read the table it replaces.
+    """
     fmt = detect_format(path)
-    writer = df.write.mode(mode)
-    if fmt == "csv":
-        writer.options(**CSV_OPTIONS, maxRecordsPerFile=CSV_FILE_ROWS).csv(path)
-    else:
-        writer.parquet(path)
+    publish(df.sparkSession, path, lambda target: _save(df, target, fmt))
     return path
 
 
@@ -78,6 +69,7 @@ def read_by_suffix(spark: SparkSession, path: str, schema: StructType | str | No
     checked.  CSV is read with the given schema; without one every column
     is text, so leading zeros and spaces survive.
     """
+    finish_swap(spark, path)
     if not path_exists(spark, path):
         raise FileNotFoundError(path)
     fmt = detect_format(path)
@@ -97,24 +89,19 @@ def snapshot_path(zone: str, prefix: str, stamp: str, suffix: str) -> str:
 def write_snapshot(df: DataFrame, zone: str, prefix: str, stamp: str, suffix: str = ".csv") -> str:
     """Save a stamped snapshot, replacing one with the same stamp; returns its path.
 
-    Spark commits the output only when every task has finished, so a job
-    stopped half way leaves no visible partial snapshot, and running it
-    again with the same stamp replaces the folder instead of doubling it.
+    A job stopped half way leaves the old snapshot as it was, and running it
+    again with the same stamp replaces it.
     """
     return write_by_suffix(df, snapshot_path(zone, prefix, stamp, suffix))
 
 
 def write_if_absent(df: DataFrame, path: str, fmt: str = "parquet") -> bool:
-    """Write only when nothing exists at ``path``; returns whether this call wrote."""
-    spark = df.sparkSession
-    if path_exists(spark, path):
-        return False
-    writer = df.write.mode("ignore")
-    if fmt == "csv":
-        writer.options(**CSV_OPTIONS, maxRecordsPerFile=CSV_FILE_ROWS).csv(path)
-    else:
-        writer.parquet(path)
-    return True
+    """Write only when no complete table is at ``path``; returns whether this call wrote.
+
+    What a stopped job left there, a folder without ``_SUCCESS``, does not
+    count.  Of several jobs that start at the same time one writes.
+    """
+    return publish(df.sparkSession, path, lambda target: _save(df, target, fmt), replace=False)
 
 
 DATE_COLUMN_NAMES = ("date", "datetime", "timestamp")

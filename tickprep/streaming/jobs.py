@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tickprep.plans.tables import current_from_deliveries
 from tickprep.session import fresh_dir
 from tickprep.sources.feeds import explode_series
-from tickprep.sources.storage import is_folder
+from tickprep.sources.files import is_folder
 from tickprep.streaming.upsert import read_current, upsert_latest
 
 RETURN_SERIES_SCHEMA = (

@@ -3,11 +3,11 @@
 The stored table is partitioned by a column derived from the key (for
 daily data, the month of the date), so a batch rewrites only the partitions
 it touches: a day's deliveries, even weeks late, touch two or three months.
-Those partitions are read, unioned with the batch, reduced to the latest
-version per key, written to the checkpoint folder to cut the read of the
-target out of the lineage, and written back with dynamic partition
-overwrite.  Reapplying a batch gives the same table, so a retried
-micro-batch or a rerun load cannot double rows.
+Those partitions are read, unioned with the batch and reduced to the latest
+version per key.  The result is stored beside the old partitions and takes
+their place in one step (``sources.versions``), so a job that is stopped at any
+moment leaves the table as it was.  Reapplying a batch gives the same table, so
+a retried micro-batch or a rerun load cannot double rows.
 """
 
 from __future__ import annotations
@@ -15,11 +15,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickprep.operators.keys import latest_per_key
-from tickprep.session import checkpointed
-from tickprep.sources.storage import path_exists
+from tickprep.sources.versions import read_partitions, replace_partitions
 
 PARTITION_COL = "_part"
 
@@ -40,32 +38,24 @@ def upsert_latest(
     an expression over the keys that names the stored partition of a row.
     """
     keys, order, values = list(keys), list(order), list(values)
-    latest = latest_per_key(batch, keys, order, values).withColumn(PARTITION_COL, partition)
-    if path_exists(spark, path):
-        stored = spark.read.parquet(path)
-        touched = latest.select(PARTITION_COL).distinct()
+    merged = latest_per_key(batch, keys, order, values).withColumn(PARTITION_COL, partition.cast("string"))
+    version, stored = read_partitions(spark, path)
+    if stored is not None:
+        touched = merged.select(PARTITION_COL).distinct()
         # A semi join on the partition column lets Spark prune untouched partitions at run time.
         old = stored.join(touched, PARTITION_COL, "left_semi").select(*keys, *values, PARTITION_COL)
-        merged = latest_per_key(latest.unionByName(old), keys + [PARTITION_COL], order, values)
-    else:
-        merged = latest
+        merged = latest_per_key(merged.unionByName(old), keys + [PARTITION_COL], order, values)
     # Range-partition by (partition, key) so each task writes a contiguous run of partitions:
     # files grow with tasks plus partitions, not tasks times partitions, and a large
     # partition is still split over several tasks.
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = merged.repartitionByRange(n, PARTITION_COL, *keys)
-    if path_exists(spark, path):
-        # The merge reads the target it is about to overwrite; write it from a checkpoint.
-        ordered = checkpointed(ordered)
-    (
-        ordered.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PARTITION_COL)
-        .parquet(path)
-    )
+    replace_partitions(merged.repartitionByRange(n, PARTITION_COL, *keys), path, PARTITION_COL, version)
     return read_current(spark, path, keys, values)
 
 
 def read_current(spark: SparkSession, path: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """The stored table without its partition column."""
-    return spark.read.parquet(path).select(*keys, *values)
+    _, stored = read_partitions(spark, path)
+    if stored is None:
+        raise FileNotFoundError(path)
+    return stored.select(*keys, *values)

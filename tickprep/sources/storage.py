@@ -5,21 +5,24 @@ stays on the directory name.  CSV is written with a header, quotes doubled,
 white space kept and timestamps to the microsecond, so a CSV round trip
 returns the same values when the reader is given the schema.  A missing
 value is written as ``\\N``, which keeps it apart from an empty text, and
-quoted fields may hold line breaks.  Such files cannot be split when read,
-so written ones are limited in rows.
+quoted fields may hold line breaks.  A large file is read by many tasks all
+the same (``csv_records``).
 """
 
 from __future__ import annotations
 
+import csv
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+from tickprep.sources.csv_records import csv_records
 from tickprep.sources.files import finish_swap, path_exists, publish
 
 CSV_SUFFIXES = (".csv",)
 PARQUET_SUFFIXES = (".parquet", ".pq", ".parq")
 
-CSV_FILE_ROWS = 1_000_000
 CSV_OPTIONS = {
     "header": "true",
     "nullValue": "\\N",
@@ -46,7 +49,7 @@ def detect_format(path: str) -> str:
 
 def _save(df: DataFrame, path: str, fmt: str) -> None:
     if fmt == "csv":
-        df.write.options(**CSV_OPTIONS, maxRecordsPerFile=CSV_FILE_ROWS).csv(path)
+        df.write.options(**CSV_OPTIONS).csv(path)
     else:
         df.write.parquet(path)
 
@@ -73,12 +76,22 @@ def read_by_suffix(spark: SparkSession, path: str, schema: StructType | str | No
     if not path_exists(spark, path):
         raise FileNotFoundError(path)
     fmt = detect_format(path)
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
     if fmt == "csv":
-        return reader.options(**CSV_OPTIONS).csv(path)
-    return reader.parquet(path)
+        return _parsed_csv(spark, path, schema)
+    return (spark.read if schema is None else spark.read.schema(schema)).parquet(path)
+
+
+def _parsed_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+    """The records of CSV files as columns, with the given schema or all as text under the names of a header."""
+    records = csv_records(spark, path)
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
+    if schema is None:
+        header = records.where("first").select("record").first()
+        names = next(csv.reader([header["record"].removeprefix("\ufeff")], doublequote=True)) if header else []
+        schema = StructType([StructField(name or f"_c{i}", StringType()) for i, name in enumerate(names)])
+    fields = F.from_csv("record", schema.toDDL(), {k: v for k, v in CSV_OPTIONS.items() if k != "header"})
+    return records.where("not first").select(fields.alias("fields")).select("fields.*")
 
 
 def snapshot_path(zone: str, prefix: str, stamp: str, suffix: str) -> str:
@@ -123,14 +136,12 @@ def read_csv(
     code stays ``string`` and keeps its zeros), and ``parse_dates`` columns
     become zone-less timestamps (unreadable text becomes NULL).
     """
-    from pyspark.sql import functions as F
-
     from tickprep.functions import token_to_null, wall_clock_timestamp
 
     if not path_exists(spark, path):
         raise FileNotFoundError(path)
     dtypes = dict(dtypes or {})
-    raw = spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").csv(path)
+    raw = _parsed_csv(spark, path)
     missing = [c for c in list(dtypes) + list(parse_dates) if c not in raw.columns]
     if missing:
         raise KeyError(f"unknown columns: {missing}")
@@ -177,6 +188,6 @@ def read_csv_auto_dates(spark: SparkSession, path: str, dtypes: dict[str, str] |
     """``read_csv`` where every column named date, datetime or timestamp (any case) is parsed as a timestamp."""
     if not path_exists(spark, path):
         raise FileNotFoundError(path)
-    header = spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").csv(path).columns
+    header = _parsed_csv(spark, path).columns
     dates = [c for c in header if c.lower() in DATE_COLUMN_NAMES]
     return read_csv(spark, path, parse_dates=dates, dtypes=dtypes)

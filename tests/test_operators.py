@@ -31,7 +31,7 @@ from tickprep.operators.profile import (
     summary_stats,
     table_profile,
 )
-from tickprep.operators.quantiles import _counted_slices, approx_quantiles, exact_quantiles, gathered_quantiles
+from tickprep.operators.quantiles import approx_quantiles, exact_quantiles, gathered_quantiles, order_key
 from tickprep.operators.regression import ols_fit, regression_metrics
 from tickprep.operators.validate import validate_ohlcv
 from tickprep.plans.profiles import clean_features
@@ -283,14 +283,26 @@ def test_exact_quantiles_over_many_group_shapes(spark, quantiles):
             assert got[(g, p)] == pytest.approx(np.quantile(part["x"].to_numpy(), p), rel=1e-12, abs=1e-15)
 
 
-def test_a_value_in_most_rows_takes_one_row_of_one_slice(spark):
-    data = [5.0] * 8000 + [float(v) for v in range(2000)]
-    df = spark.createDataFrame([(v,) for v in data], "x double")
-    counted = _counted_slices(df, "x", [], 8)
-    assert counted.where("_v = 5").collect()[0]["_count"] == 8001
-    assert counted.groupBy("_slice").count().agg({"count": "max"}).first()[0] < 1000
-    got = {r["p"]: r["value"] for r in exact_quantiles(df, "x", [0.0, 0.5, 0.9, 1.0], partitions=8).collect()}
-    assert got == {p: pytest.approx(np.quantile(data, p)) for p in got} and len(got) == 4
+def test_order_keys_sort_like_the_values_and_differ(spark):
+    rng = np.random.default_rng(12)
+    data = np.concatenate([rng.integers(0, 2**63, 5000).view(np.float64), 10.0 ** rng.uniform(-5, 5, 2000), 2.0 ** np.arange(-1074, 1024), 1 - 2.0 ** -np.arange(1, 54)])
+    data = np.unique(np.concatenate([data[~np.isnan(data)], [0.0, np.inf, np.nextafter(1, 2), np.nextafter(0, 1), np.finfo(float).max]]))
+    data = np.concatenate([-data[::-1], data[1:]])
+    rows = spark.createDataFrame([(i, float(v)) for i, v in enumerate(data)], "i int, x double").select("i", order_key(F.col("x")).alias("k"))
+    keys = [r.k for r in sorted(rows.collect(), key=lambda r: r.i)]
+    assert keys == np.where(data < 0, -np.abs(data).view(np.int64), np.abs(data).view(np.int64)).tolist()
+    assert (np.diff(keys) > 0).all()
+
+
+def test_quantiles_shuffle_counts_and_no_values(spark):
+    """Many different values, and one in most rows: what the passes keep stays small."""
+    rng = np.random.default_rng(5)
+    data = np.concatenate([np.full(40000, 5.0), rng.normal(0, 1, 30000), [-np.inf, 1e300, -1e-320]])
+    df = spark.createDataFrame(pd.DataFrame({"x": data}))
+    leading = df.select(F.shiftright(order_key(F.col("x")), 44).alias("k")).distinct().count()
+    assert leading < 10000
+    got = {r["p"]: r["value"] for r in exact_quantiles(df, "x", [0.1, 0.25, 0.5, 0.9, 1.0]).collect()}
+    assert got == {p: pytest.approx(np.quantile(data, p, method="linear"), rel=1e-12) for p in got} and len(got) == 5
 
 
 def test_a_value_on_a_fence_is_not_an_outlier(spark):

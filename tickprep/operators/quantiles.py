@@ -3,11 +3,12 @@
 Every exact quantile ``p`` of ``n`` values is interpolated between the values
 at ranks ``floor(p (n - 1))`` and the next one.  There are three ways to get it:
 
-``exact`` works for groups of any size.  Equal values are counted first, so
-one value that fills most of a column is a single row from then on.  The
-counted values are range-partitioned by (group, value), which cuts a large
-group into many slices.  The totals of the slices tell which slice holds a
-wanted rank, and only those slices are numbered.
+``exact`` works for groups of any size, by radix selection.  Each value has a
+64-bit key in the order of the values.  A first pass counts the values by the
+leading bits of their keys, which tells which leading bits a wanted rank has.
+The next pass counts only values with those bits, by the bits that follow, and
+so on until one value is left, after three passes at the latest.  Only counts
+are shuffled, never the values.
 
 ``gathered`` sorts each group in one aggregate.  It is for groups whose size
 the key bounds, such as one value per trading day.
@@ -18,12 +19,13 @@ the key bounds, such as one value per trading day.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickprep.functions import nan_to_null
-from tickprep.operators.keys import null_safe_join
+from tickprep.operators.keys import PARAM_BROADCAST_ROWS, null_safe_join
 from tickprep.session import checkpointed
 
 METHODS = ("exact", "gathered", "approx")
@@ -58,54 +60,79 @@ def quantile_of(values: Column, p: float) -> Column:
     return interpolate(F.get(values, low), F.get(values, F.least(low + 1, last)), rank - low)
 
 
-def _counted_slices(df: DataFrame, value: str, by: list[str], partitions: int | None) -> DataFrame:
-    """Distinct values with their counts, and the number of the slice of the value range each is in."""
-    slices = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    values = df.select(*by, nan_to_null(F.col(value).cast("double")).alias("_v")).where("_v IS NOT NULL")
-    counted = values.groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_count"))
-    spread = counted.repartitionByRange(slices, *by, "_v")
-    return checkpointed(spread.select("*", F.spark_partition_id().alias("_slice")))
+def order_key(x: Column) -> Column:
+    """A bigint that sorts like the double ``x``: its bits without the sign, negated below zero.
 
+    Both zeros have the key 0.  Built from the exponent and the scaled
+    fraction, all by exact steps.
+    """
+    size = F.abs(x)
+    guess = F.least(F.greatest(F.floor(F.log2(size)), F.lit(-1022)), F.lit(1023))  # off by one at most
+    scaled = size / F.pow(F.lit(2.0), guess)
+    exponent = guess + F.when(scaled >= 2, 1).when(scaled < 1, -1).otherwise(0)
+    fraction = F.when(scaled >= 2, scaled / 2).when(scaled < 1, scaled * 2).otherwise(scaled) - 1
+    normal = (exponent + 1023) * F.lit(1 << 52) + (fraction * F.lit(float(1 << 52))).cast("bigint")
+    tiny = (size * F.lit(2.0**1000) * F.lit(2.0**74)).cast("bigint")
+    key = F.when(size == 0, F.lit(0)).when(size == float("inf"), F.lit(2047 << 52)).when(size < 2.0**-1022, tiny).otherwise(normal)
+    return F.when(x < 0, -key).otherwise(key).cast("bigint")
 
-def exact_quantiles(
-    df: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] = (), partitions: int | None = None
-) -> DataFrame:
+
+# Bits of the key that are still open after each pass.
+_OPEN_BITS = (44, 22, 0)
+
+
+def _wanted_ranks(probs: Sequence[float], last: Column) -> Column:
+    """The two ranks that each quantile lies between, as an array."""
+    ranks = []
+    for p in dict.fromkeys(probs):
+        rank = F.lit(p) * last
+        low = F.floor(rank)
+        for side, at in (("low", low), ("high", F.least(low + 1, last))):
+            ranks.append(F.struct(F.lit(p).alias("p"), F.lit(side).alias("side"), (rank - low).alias("frac"), at.alias("at")))
+    return F.array(*ranks)
+
+
+def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] = ()) -> DataFrame:
     """Exact interpolated quantiles of ``value`` for groups of any size.
 
     Returns ``(by..., p double, value double)``, one row per group that has
-    a non-missing value and per probability.  NaN counts as missing.
+    a non-missing value and per probability.  NaN counts as missing.  ``df``
+    is read once per pass.
     """
     probs, by = _validate_probs(probs), list(by)
-    counted = _counted_slices(df, value, by, partitions)
-
-    # One row per slice and group: how many values the slice holds and how many come before it.
-    group = Window.partitionBy(*by)
-    earlier = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    slices = counted.groupBy(*by, "_slice").agg(F.sum("_count").alias("_held")).select(
-        *by, "_slice", "_held",
-        F.coalesce(F.sum("_held").over(earlier), F.lit(0)).alias("_before"),
-        (F.sum("_held").over(group) - 1).alias("_last"),
-    )
-    wanted = []
-    for p in dict.fromkeys(probs):
-        rank = F.lit(p) * F.col("_last")
-        low = F.floor(rank)
-        for side, at in (("low", low), ("high", F.least(low + 1, F.col("_last")))):
-            wanted.append(F.struct(F.lit(p).alias("p"), F.lit(side).alias("side"), (rank - low).alias("frac"), (at - F.col("_before")).alias("at")))
-    here = F.filter(F.array(*wanted), lambda w: (w["at"] >= 0) & (w["at"] < F.col("_held")))
-    looked_up = slices.select(*by, "_slice", here.alias("_wanted")).where(F.size("_wanted") > 0)
-
-    # Number the values of those slices only, and read off the wanted places.
-    through = F.sum("_count").over(Window.partitionBy("_slice", *by).orderBy("_v"))
-    numbered = null_safe_join(counted, looked_up, ["_slice", *by]).withColumn("_through", through)
-    hit = F.filter("_wanted", lambda w: (w["at"] < F.col("_through")) & (w["at"] >= F.col("_through") - F.col("_count")))
-    hits = numbered.select(*by, "_v", F.explode(hit).alias("_w"))
+    values = df.select(*by, nan_to_null(F.col(value).cast("double")).alias("_v")).where("_v IS NOT NULL").withColumn("_key", order_key(F.col("_v")))
+    settled, wanted, few = [], None, True
+    for k, bits in enumerate(_OPEN_BITS):
+        known = F.shiftright("_key", _OPEN_BITS[k - 1]) if k else F.lit(0).cast("bigint")
+        within = values.withColumn("_known", known)
+        if k:
+            looked_up = wanted.select(*by, "_known").distinct()
+            within = null_safe_join(within, F.broadcast(looked_up) if few else looked_up, [*by, "_known"], "left_semi")
+        counted = within.groupBy(*by, "_known", F.shiftright("_key", bits).alias("_next")).agg(
+            F.count(F.lit(1)).alias("_held"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi")
+        )
+        same = Window.partitionBy(*by, "_known")
+        through = counted.withColumn("_before", F.sum("_held").over(same.orderBy("_next")) - F.col("_held"))
+        if k:
+            found = null_safe_join(through, wanted, [*by, "_known"])
+        else:
+            counted_up = through.withColumn("_last", F.sum("_held").over(same) - 1)
+            found = counted_up.withColumn("_wanted", F.explode(_wanted_ranks(probs, F.col("_last")))).select("*", "_wanted.*")
+        hit = found.where((F.col("at") >= F.col("_before")) & (F.col("at") < F.col("_before") + F.col("_held")))
+        hit = checkpointed(hit.select(*by, F.col("_next").alias("_known"), "p", "side", "frac", (F.col("at") - F.col("_before")).alias("at"), "_lo", "_hi"))
+        settled.append(hit.where("_lo = _hi"))
+        wanted = hit.where("_lo < _hi").drop("_lo", "_hi")
+        left = wanted.count()
+        if not left:
+            break
+        few = left <= PARAM_BROADCAST_ROWS
+    hits = reduce(DataFrame.unionByName, settled)
 
     def side(name: str) -> Column:
-        return F.max(F.when(F.col("_w.side") == name, F.col("_v")))
+        return F.max(F.when(F.col("side") == name, F.col("_lo")))
 
-    found = hits.groupBy(*by, F.col("_w.p").alias("p")).agg(side("low").alias("_lo"), side("high").alias("_hi"), F.max("_w.frac").alias("_frac"))
-    return found.select(*by, "p", interpolate(F.col("_lo"), F.col("_hi"), F.col("_frac")).alias("value"))
+    found = hits.groupBy(*by, "p").agg(side("low").alias("_low"), side("high").alias("_high"), F.max("frac").alias("_frac"))
+    return found.select(*by, "p", interpolate(F.col("_low"), F.col("_high"), F.col("_frac")).alias("value"))
 
 
 def gathered_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Sequence[str]) -> DataFrame:

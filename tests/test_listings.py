@@ -10,6 +10,8 @@ import duckdb
 import pytest
 
 from tickprep.plans import listings
+from tickprep.plans.tables import table
+from tickprep.sources import html_tables
 
 _TABLE = re.compile(r"<table\b[^>]*\bid=\"constituents\"[^>]*>(.*?)</table>", re.S | re.I)
 _ROW = re.compile(r"<tr\b[^>]*>(.*?)(?=<tr\b|$)", re.S | re.I)
@@ -88,8 +90,6 @@ def _expected_problem(row, repeats) -> str | None:
 def test_company_quarantine_holds_every_row_ingestion_rejects(spark, sf001, odd):
     from collections import Counter
 
-    from tickprep.plans.tables import table
-
     for base in (sf001, odd):
         rows = listings.company_rows(table(spark, base, "listing_pages")).collect()
         repeats = Counter((r["url"], r["symbol"]) for r in rows)
@@ -149,3 +149,17 @@ def test_an_absent_header_is_reported_and_stops_ingestion(spark):
     listings.require_headers(pages.where("page_id = 0"))
     with pytest.raises(ValueError, match="page 1: .*CIK"):
         listings.require_headers(pages.where("page_id = 1"))
+
+
+def test_ingestion_parses_each_page_once(spark, sf0001, workdir, monkeypatch):
+    log, parse = f"{workdir}/parsed", html_tables.table_rows
+
+    def noted(html, table_id):
+        with open(log, "a") as fh:
+            fh.write("x")
+        return parse(html, table_id)
+
+    monkeypatch.setattr(html_tables, "table_rows", noted)
+    listings.ingest_company_list(spark, sf0001, zone=workdir).count()
+    latest = listings.latest_fetches(table(spark, sf0001, "listing_pages")).count()
+    assert os.path.getsize(log) == latest

@@ -32,8 +32,8 @@ from tickprep.operators.profile import (
     table_profile,
 )
 from tickprep.operators.quantiles import approx_quantiles, exact_quantiles, gathered_quantiles, order_key
-from tickprep.operators.regression import ols_fit, regression_metrics
-from tickprep.operators.validate import validate_ohlcv
+from tickprep.operators.regression import line_of, ols_fit, regression_metrics
+from tickprep.operators.validate import differing_buckets, validate_ohlcv, validate_roundtrip
 from tickprep.plans.profiles import clean_features
 
 NAN = float("nan")
@@ -441,3 +441,42 @@ def test_join_fitted_matches_on_null_keys_either_way(spark, max_rows):
     assert got == [("", 3.0, 30.0), ("a", 1.0, 10.0), ("a", 2.0, 10.0), ("b", 4.0, 40.0), ("c", 5.0, None)]
     inner = join_fitted(rows, params, ["g"], "inner", max_rows=max_rows)
     assert inner.count() == 4
+
+
+def test_lines_from_arrays_match_the_grouped_fit(spark):
+    rng = np.random.default_rng(9)
+    rows = [("noisy", float(x), float(2 * x + e)) for x, e in rng.normal(0, 1, (50, 2))] + [("one", 1.0, 2.0)]
+    rows += [("flat_x", 0.1, float(y)) for y in range(5)] + [("flat_y", float(x), 0.1) for x in range(7)] + [("exact", float(x), 3.0 - x) for x in range(4)]
+    df = spark.createDataFrame(rows, "g string, x double, y double")
+    expected = {r.g: tuple(r)[1:] for r in regression_metrics(df, "x", "y", ["g"]).select("g", "rows", "slope", "intercept", "r2", "mae").collect()}
+    found = df.groupBy("g").agg(F.collect_list(F.struct("x", "y")).alias("p")).select("g", line_of(F.col("p")).alias("l")).select("g", "l.*").collect()
+    assert len(found) == 5
+    for r in found:
+        assert [x is None for x in r[1:]] == [x is None for x in expected[r.g]]
+        assert [x or 0 for x in r[1:]] == pytest.approx([x or 0 for x in expected[r.g]], rel=1e-9, abs=1e-12)
+    assert spark.range(1).select(line_of(F.expr("cast(array() as array<struct<x:double,y:double>>)")).alias("l")).first().l is None
+
+
+def test_rows_that_differ_only_in_where_they_are_missing_are_no_duplicates(spark):
+    df = spark.createDataFrame([(None, "a"), ("a", None), ("a", None), (None, None), ("b", "b")], "x string, y string")
+    assert tuple(duplicate_count(df).first()) == (5, 1)
+    assert tuple(duplicate_count(df.limit(0)).first()) == (0, 0)
+
+
+def test_copies_are_joined_only_where_checksums_differ(spark):
+    original = spark.range(2000).select("id", F.current_date().alias("d"), F.col("id").cast("string").alias("t"), (F.col("id") / 7).alias("p"), F.col("id").alias("v"))
+    kinds = {"dates": ["d"], "texts": ["t"], "floats": ["p"], "integers": ["v"]}
+
+    def failed(copy):
+        report = validate_roundtrip(original, copy, "id", **kinds)
+        assert report.count() == 10
+        return {r["check"] for r in report.collect() if not r["passed"]}
+
+    same = original.repartition(5)
+    assert failed(same) == set()
+    assert not differing_buckets(original, same, "id", 100).where("differs").count()
+    changed = same.withColumn("t", F.when(F.col("id") == 77, "x").otherwise(F.col("t")))
+    assert differing_buckets(original, changed, "id", 100).where("differs").count() == 1
+    assert failed(changed) == {"tickers_match"}
+    assert failed(same.withColumn("p", F.col("p") * (1 + 1e-9))) == set()
+    assert failed(same.where("id > 0")) == {"shape_matches", "dates_match", "tickers_match", "prices_match", "volumes_match"}

@@ -10,13 +10,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from tickprep.functions import is_missing, nan_to_null
 from tickprep.operators.keys import join_fitted, null_safe_join
 from tickprep.operators.quantiles import exact_quantiles, quantile_of, sorted_values
+from tickprep.session import checkpointed
 
 SUMMARY_STATISTICS = ("count", "mean", "std", "min", "25%", "50%", "75%", "max")
 
@@ -151,18 +152,29 @@ def _whole():
     return Window.partitionBy()
 
 
+def row_fingerprint(columns: Sequence[str]) -> list[Column]:
+    """Two independent 64-bit hashes of a row; which columns are NULL counts too."""
+    cols = [F.col(f"`{c}`") for c in columns]
+    missing = F.concat(F.lit(""), *[F.when(c.isNull(), "0").otherwise("1") for c in cols])
+    return [F.xxhash64(missing, *cols).alias("_h1"), F.xxhash64(F.lit(1), missing, *cols).alias("_h2")]
+
+
 def duplicate_count(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """``rows`` and ``duplicates`` (rows minus distinct rows; NULL equals NULL, NaN equals NaN).
 
-    Grouping by all columns pre-aggregates on each map task, so a row
-    repeated millions of times is counted without moving its copies.
+    Only fingerprints of rows are counted, so a row that comes once moves 16
+    bytes.  Rows whose fingerprint repeats are then compared in full; grouping
+    them combines copies before they move.  ``df`` is read twice.
     """
     cols = list(columns) if columns is not None else df.columns
-    per = df.groupBy(*[F.col(f"`{c}`") for c in cols]).agg(F.count(F.lit(1)).alias("_c"))
-    return per.agg(
-        F.coalesce(F.sum("_c"), F.lit(0)).cast("long").alias("rows"),
-        (F.coalesce(F.sum("_c"), F.lit(0)) - F.count(F.lit(1))).cast("long").alias("duplicates"),
-    )
+    if not cols:
+        return df.agg(F.count(F.lit(1)).alias("rows"), F.greatest(F.count(F.lit(1)) - 1, F.lit(0)).alias("duplicates"))
+    counted = df.select(*row_fingerprint(cols)).groupBy("_h1", "_h2").agg(F.count(F.lit(1)).alias("_c"))
+    repeated = checkpointed(counted.where("_c > 1"))
+    total = df.agg(F.count(F.lit(1)).alias("rows"))
+    marked = df.select(*[F.col(f"`{c}`") for c in cols], *row_fingerprint(cols))
+    again = marked.join(repeated.select("_h1", "_h2"), ["_h1", "_h2"], "left_semi").groupBy(*[F.col(f"`{c}`") for c in cols]).agg(F.count(F.lit(1)).alias("_c"))
+    return total.crossJoin(again.agg(F.coalesce(F.sum(F.col("_c") - 1), F.lit(0)).alias("duplicates")))  # one row each
 
 
 def histogram(df: DataFrame, value: str, by: Sequence[str] = (), bins: int = 30) -> DataFrame:

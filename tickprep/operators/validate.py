@@ -12,10 +12,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
+from pyspark.sql.types import DateType, DoubleType, FloatType, IntegralType, StringType, TimestampNTZType, TimestampType
 
-from tickprep.functions import is_missing
+from tickprep.functions import is_missing, nan_to_null
 from tickprep.operators.columns import is_numeric_type
+from tickprep.session import checkpointed
 
 REPORT_SCHEMA = "check string, column string, observed string, passed boolean"
 
@@ -163,6 +164,32 @@ def floats_close(a: Column, b: Column, rtol: float = 1e-5, atol: float = 1e-8) -
     )
 
 
+def _bucket_sums(df: DataFrame, key: str, columns: Sequence[str], buckets: int, name: str) -> DataFrame:
+    """Per bucket of keys: the number of rows and the sums of both halves of their hashes, which no order of rows changes."""
+    plain = [nan_to_null(F.col(f"`{c}`")) if isinstance(df.schema[c].dataType, (DoubleType, FloatType)) else F.col(f"`{c}`") for c in columns]
+    missing = F.concat(F.lit(""), *[F.when(c.isNull(), "0").otherwise("1") for c in plain])
+    rows = df.select(_bucket(key, buckets), F.xxhash64(missing, *plain).alias("_h"))
+    return rows.groupBy("_bucket").agg(
+        F.struct(F.count(F.lit(1)), F.sum(F.shiftright("_h", 32)), F.sum(F.col("_h").bitwiseAND(F.lit(0xFFFFFFFF)))).alias(name),
+        F.count(F.lit(1)).alias(f"{name}_rows"),
+    )
+
+
+def _bucket(key: str, buckets: int) -> Column:
+    """The bucket of a row; rows without a key are in a bucket of their own that never counts as equal."""
+    return F.when(F.col(f"`{key}`").isNull(), F.lit(-1)).otherwise(F.pmod(F.xxhash64(F.col(f"`{key}`").cast("string")), F.lit(buckets))).alias("_bucket")
+
+
+def differing_buckets(original: DataFrame, reloaded: DataFrame, key: str, buckets: int) -> DataFrame:
+    """(_bucket, differs, original_rows, reloaded_rows): which buckets of keys hold different rows."""
+    shared = [c for c in original.columns if c in reloaded.columns]
+    o, r = _bucket_sums(original, key, shared, buckets, "original"), _bucket_sums(reloaded, key, shared, buckets, "reloaded")
+    return o.join(r, "_bucket", "full_outer").select(
+        "_bucket", ((F.col("_bucket") < 0) | ~F.col("original").eqNullSafe(F.col("reloaded"))).alias("differs"),
+        F.coalesce("original_rows", F.lit(0)).alias("original_rows"), F.coalesce("reloaded_rows", F.lit(0)).alias("reloaded_rows"),
+    )
+
+
 def validate_roundtrip(
     original: DataFrame,
     reloaded: DataFrame,
@@ -171,11 +198,15 @@ def validate_roundtrip(
     texts: Sequence[str],
     floats: Sequence[str],
     integers: Sequence[str],
+    buckets: int = 1 << 14,
 ) -> DataFrame:
     """Ten checks that a reloaded copy equals the original, matched by ``key``.
 
     Shape, column order, four type classes (date, text, float, integer) and
     four value comparisons, floats with a tolerance.  Returns ``(check, passed)``.
+
+    Checksums of ``buckets`` ranges of hashed keys are compared first.  Rows
+    are joined only where these differ, so equal copies are never joined.
     """
     spark = original.sparkSession
     o_types = {f.name: f.dataType for f in original.schema.fields}
@@ -185,8 +216,6 @@ def validate_roundtrip(
     def kind_ok(cols, test):
         return all(c in r_types and test(r_types[c]) for c in cols)
 
-    from pyspark.sql.types import DoubleType, FloatType, IntegralType, StringType
-
     facts = [
         ("columns_match", same_cols),
         ("date_is_datetime", kind_ok(dates, lambda t: isinstance(t, (DateType, TimestampType, TimestampNTZType)))),
@@ -194,6 +223,15 @@ def validate_roundtrip(
         ("price_is_float", kind_ok(floats, lambda t: isinstance(t, (DoubleType, FloatType)))),
         ("volume_is_integer", kind_ok(integers, lambda t: isinstance(t, IntegralType))),
     ]
+    compared = checkpointed(differing_buckets(original, reloaded, key, buckets))
+    sums = compared.agg(F.sum("original_rows").alias("o"), F.sum("reloaded_rows").alias("r"), F.max("differs").alias("differ")).first()
+    shape_ok = sums["o"] == sums["r"] and len(original.columns) == len(reloaded.columns)
+    facts.insert(0, ("shape_matches", shape_ok))
+    if not sums["differ"]:
+        facts += [(f"{kind}_match", True) for kind in ("dates", "tickers", "prices", "volumes")]
+        return spark.createDataFrame(facts, "check string, passed boolean")
+    differing = F.broadcast(compared.where("differs").select("_bucket"))  # at most one row per bucket
+    original, reloaded = (df.withColumn("_bucket", _bucket(key, buckets)).join(differing, "_bucket", "left_semi").drop("_bucket") for df in (original, reloaded))
     o = original.select(*[F.col(c).alias(f"o_{c}") for c in original.columns])
     r = reloaded.select(*[F.col(c).alias(f"r_{c}") for c in reloaded.columns])
     j = o.join(r, F.col(f"o_{key}") == F.col(f"r_{key}"), "full_outer")
@@ -218,14 +256,8 @@ def validate_roundtrip(
         "prices_match": and_all([floats_close(F.col(f"o_{c}"), F.col(f"r_{c}")) for c in floats if c in shared]),
         "volumes_match": and_all([eq(c) for c in integers if c in shared]),
     }
-    agg = j.agg(
-        F.count_if(F.col(f"o_{key}").isNotNull()).alias("_o_rows"),
-        F.count_if(F.col(f"r_{key}").isNotNull()).alias("_r_rows"),
-        *[all_rows(cond).alias(name) for name, cond in value_checks.items()],
-    )
-    shape_ok = (F.col("_o_rows") == F.col("_r_rows")) & F.lit(len(original.columns) == len(reloaded.columns))
-    entries = [F.struct(F.lit("shape_matches").alias("check"), shape_ok.alias("passed"))]
-    entries += [F.struct(F.lit(name).alias("check"), F.lit(ok).alias("passed")) for name, ok in facts]
+    agg = j.agg(*[all_rows(cond).alias(name) for name, cond in value_checks.items()])
+    entries = [F.struct(F.lit(name).alias("check"), F.lit(ok).alias("passed")) for name, ok in facts]
     entries += [F.struct(F.lit(name).alias("check"), F.col(name).alias("passed")) for name in value_checks]
     return agg.select(F.explode(F.array(*entries)).alias("_s")).select("_s.check", "_s.passed")
 

@@ -16,7 +16,7 @@ from tickprep.operators.keys import latest_per_key
 from tickprep.operators.validate import validate_entities
 from tickprep.plans.tables import broadcast_if_small, current_returns_of, table
 from tickprep.session import checkpointed, shared_root, stamp
-from tickprep.sources.html_tables import parse_table_headers, parse_table_rows
+from tickprep.sources.html_tables import parse_table_rows
 from tickprep.sources.storage import write_snapshot
 
 TABLE_ID = "constituents"
@@ -82,10 +82,13 @@ def normalize_company_fields(spark: SparkSession, base: str) -> DataFrame:
     return normalized_fields(extract_listing_rows(spark, base))
 
 
-def company_rows(pages: DataFrame) -> DataFrame:
-    """The eight typed columns of each kept row of the latest fetch of each url."""
+def company_rows(pages: DataFrame, rows: DataFrame | None = None) -> DataFrame:
+    """The eight typed columns of each kept row of the latest fetch of each url.
+
+    ``rows`` are the parsed rows of these fetches, if the caller has them.
+    """
     latest = latest_fetches(pages)
-    rows = parsed_rows(latest)
+    rows = parsed_rows(latest) if rows is None else rows
     typed = rows.where(F.col("row_number").isNotNull()).join(latest.select("page_id", "url"), "page_id")
     texts = typed.select("*", *[F.col("cells")[header].alias(header) for header in HEADER_COLUMNS])
     named = conform_columns(texts, HEADER_COLUMNS, keep=["url", "page_id", "row_number", *HEADER_COLUMNS.values()])
@@ -142,12 +145,13 @@ def ingest_company_list(
     A table that lacks an expected header raises ``ValueError``.
     """
     pages = table(spark, base, "listing_pages")
-    require_headers(latest_fetches(pages))
-    marked = checkpointed(with_problem(company_rows(pages)))
+    latest = latest_fetches(pages)
+    parsed = parsed_rows(latest)
+    require_headers(latest, parsed)
+    marked = checkpointed(with_problem(company_rows(pages, parsed)))
     columns = ["url"] + list(HEADER_COLUMNS.values())
     valid = marked.where(F.col("problem").isNull()).select(*columns)
-    latest = latest_fetches(pages)
-    missing = parsed_rows(latest).where(~F.col("has_table")).select("page_id")
+    missing = parsed.where(~F.col("has_table")).select("page_id")
     counts = latest.select("url").distinct().join(valid.groupBy("url").count(), "url", "left")
     rows = F.coalesce(F.col("count"), F.lit(0))
     reports = {
@@ -164,16 +168,17 @@ def ingest_company_list(
     return valid
 
 
-def header_presence(pages: DataFrame) -> DataFrame:
-    """Per page with the table and expected header: whether the table has it."""
+def header_presence(pages: DataFrame, rows: DataFrame | None = None) -> DataFrame:
+    """Per page with the table and expected header: whether the table has it.  ``rows`` are the parsed pages, if at hand."""
+    rows = parse_table_rows(pages, TABLE_ID) if rows is None else rows
     expected = F.explode(F.array(*[F.lit(h) for h in HEADER_COLUMNS])).alias("header")
-    found = parse_table_headers(pages, TABLE_ID).select("page_id", "headers", expected)
+    found = rows.where("headers IS NOT NULL").select("page_id", "headers", expected)
     return found.select("page_id", "header", F.array_contains("headers", F.col("header")).alias("present"))
 
 
-def require_headers(pages: DataFrame) -> None:
+def require_headers(pages: DataFrame, rows: DataFrame | None = None) -> None:
     """Raise ``ValueError``, naming page and header, when a table lacks an expected header."""
-    absent = header_presence(pages).where("NOT present").first()
+    absent = header_presence(pages, rows).where("NOT present").first()
     if absent:
         raise ValueError(f"page {absent['page_id']}: the table has no header {absent['header']!r}")
 

@@ -41,7 +41,7 @@ from tickprep.operators.outliers import (
 from tickprep.operators.keys import join_fitted, null_safe_join
 from tickprep.operators.profile import boxplot_of_small_groups, histogram
 from tickprep.operators.quantiles import approx_quantiles, gathered_quantiles, quantile_of, sorted_values
-from tickprep.operators.regression import complete_pairs, ols_fit, ols_residuals, regression_metrics
+from tickprep.operators.regression import complete_pairs, line_of, ols_fit, ols_residuals, regression_metrics
 from tickprep.operators.series import override_by_key
 from tickprep.plans.tables import broadcast_if_small, current_returns_of, table
 from tickprep.session import checkpointed, fresh_dir, stamp
@@ -355,11 +355,26 @@ SELECT symbol, rows, {_R2_SQL} AS r2, mae FROM metrics"""
 
 
 def regression_sensitivity_by_symbol(spark: SparkSession, base: str) -> DataFrame:
-    """Per symbol and treatment: rows, slope, intercept, R squared and MAE of the line."""
-    variants = _variants(spark, base)
-    return regression_metrics(variants, X, Y, ["symbol", "variant"]).select(
-        "symbol", "variant", "rows", "slope", "intercept", "r2", "mae"
-    )
+    """Per symbol and treatment: rows, slope, intercept, R squared and MAE of the line.
+
+    A symbol has at most one row per trading day, so one aggregate gathers its
+    returns, and bounds, treatments, fits and errors all come from that array.
+    """
+    x, y = nan_to_null(X), nan_to_null(Y)
+    pair = F.when(x.isNotNull() & y.isNotNull(), F.struct(x.alias("x"), y.alias("y")))
+    per = current_returns_of(spark, base, X, Y).groupBy(*BY).agg(sorted_values(X).alias("xs"), sorted_values(Y).alias("ys"), F.collect_list(pair).alias("pairs"))
+    q1, q3 = quantile_of(F.col("xs"), 0.25), quantile_of(F.col("xs"), 0.75)
+    bounds = {"lower": q1 - 1.5 * (q3 - q1), "upper": q3 + 1.5 * (q3 - q1)}
+    bounds |= {f"{c}_{side}": quantile_of(F.col(f"{c}s"), p) for c in "xy" for side, p in (("low", 0.05), ("high", 0.95))}
+    clipped = lambda p, c: F.greatest(F.least(p[c], F.col(f"{c}_high")), F.col(f"{c}_low")).alias(c)
+    treated = {
+        "all": F.col("pairs"),
+        "filtered_iqr": F.filter("pairs", lambda p: (p["x"] >= F.col("lower")) & (p["x"] <= F.col("upper"))),
+        "winsorized": F.transform("pairs", lambda p: F.struct(clipped(p, "x"), clipped(p, "y"))),
+    }
+    variants = F.explode(F.array(*[F.struct(F.lit(name).alias("variant"), pairs.alias("pairs")) for name, pairs in treated.items()]))
+    lines = per.withColumns(bounds).select(*BY, variants.alias("v")).select(*BY, "v.variant", line_of(F.col("v.pairs")).alias("line"))
+    return lines.where("line IS NOT NULL").select(*BY, "variant", "line.*")
 
 
 REGRESSION_SENSITIVITY_BY_SYMBOL_SQL = (

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ROWS_SCHEMA = "page_id bigint, has_table boolean, row_number int, cells map<string,string>"
+ROWS_SCHEMA = "page_id bigint, has_table boolean, row_number int, cells map<string,string>, headers array<string>"
 
 
 class _TableRows(HTMLParser):
@@ -105,33 +105,22 @@ def table_rows(html: str | None, table_id: str) -> tuple[bool, list[list[str]]]:
 def _rows_of_pages(table_id: str):
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out_ids, out_has, out_num, out_cells = [], [], [], []
+            out = []
             for page_id, html in zip(batch["page_id"], batch["html"]):
                 found, rows = table_rows(html, table_id)
-                if not found or not rows:
-                    out_ids.append(page_id)
-                    out_has.append(found)
-                    out_num.append(None)
-                    out_cells.append(None)
-                    continue
-                header = rows[0]
-                kept = [(n, row) for n, row in enumerate(rows[1:], start=1) if len(row) == len(header)]
-                if not kept:
-                    out_ids.append(page_id)
-                    out_has.append(True)
-                    out_num.append(None)
-                    out_cells.append(None)
-                for number, row in kept:
-                    out_ids.append(page_id)
-                    out_has.append(True)
-                    out_num.append(number)
-                    out_cells.append(list(zip(header, row)))
+                header = rows[0] if rows else []
+                kept = [(n, dict(zip(header, row))) for n, row in enumerate(rows[1:], start=1) if len(row) == len(header)]
+                first = len(out)
+                out += [[page_id, found, n, cells, None] for n, cells in kept or [(None, None)]]
+                out[first][-1] = header if found else None
+            columns = dict(zip(("page_id", "has_table", "row_number", "cells", "headers"), zip(*out))) if out else {}
             yield pd.DataFrame(
                 {
-                    "page_id": pd.Series(out_ids, dtype="int64"),
-                    "has_table": pd.Series(out_has, dtype="bool"),
-                    "row_number": pd.Series(out_num, dtype="Int32"),
-                    "cells": pd.Series([dict(c) if c is not None else None for c in out_cells], dtype="object"),
+                    "page_id": pd.Series(columns.get("page_id", ()), dtype="int64"),
+                    "has_table": pd.Series(columns.get("has_table", ()), dtype="bool"),
+                    "row_number": pd.Series(columns.get("row_number", ()), dtype="Int32"),
+                    "cells": pd.Series(columns.get("cells", ()), dtype="object"),
+                    "headers": pd.Series(columns.get("headers", ()), dtype="object"),
                 }
             )
 
@@ -139,12 +128,14 @@ def _rows_of_pages(table_id: str):
 
 
 def parse_table_rows(pages: DataFrame, table_id: str, id_col: str = "page_id", html_col: str = "html") -> DataFrame:
-    """``(page_id, has_table, row_number, cells)``: the kept rows of each page's table.
+    """``(page_id, has_table, row_number, cells, headers)``: the kept rows of each page's table.
 
     A page without the table gives one row with ``has_table`` false and no
-    cells, and a table without a kept row one with ``has_table`` true; a data row whose cell count differs from the header's is dropped,
-    but ``row_number`` still counts it.  Persist the result when it feeds
-    several jobs, so the Python parse runs once.
+    cells, and a table without a kept row one with ``has_table`` true; a data
+    row whose cell count differs from the header's is dropped, but
+    ``row_number`` still counts it.  The first row of each page with the table
+    carries its ``headers``, empty for a table without rows.  Persist the
+    result when it feeds several jobs, so that each page is parsed once.
     """
     from pyspark import cloudpickle
 
@@ -152,17 +143,3 @@ def parse_table_rows(pages: DataFrame, table_id: str, id_col: str = "page_id", h
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     src = pages.select(pages[id_col].cast("long").alias("page_id"), pages[html_col].alias("html"))
     return src.mapInPandas(_rows_of_pages(table_id), ROWS_SCHEMA)
-
-
-def parse_table_headers(pages: DataFrame, table_id: str) -> DataFrame:
-    """``(page_id, headers)`` of every page that holds the table; a table without rows has no headers."""
-    from pyspark import cloudpickle
-
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            tables = [(i, *table_rows(html, table_id)) for i, html in zip(batch["page_id"], batch["html"])]
-            yield pd.DataFrame([(i, rows[0] if rows else []) for i, found, rows in tables if found], columns=["page_id", "headers"])
-
-    return pages.select(F.col("page_id").cast("long"), "html").mapInPandas(parse, "page_id bigint, headers array<string>")

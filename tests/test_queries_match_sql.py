@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import assert_same
-from tickprep.plans import bars, feeds, forecast, landed, profiles, returns
+from tickprep.plans import bars, feeds, forecast, landed, landed_types, profiles, returns
 from tickprep.streaming import jobs as streams
 
 PAIRS = [
@@ -58,6 +58,8 @@ PAIRS = [
     (bars.validate_bar_rules, bars.VALIDATE_BAR_RULES_SQL),
     (bars.bar_positions, bars.BAR_POSITIONS_SQL),
     (bars.write_bars_if_absent, bars.WRITE_BARS_IF_ABSENT_SQL),
+    (landed_types.ingest_landed_prices, landed_types.INGEST_LANDED_PRICES_SQL),
+    (landed_types.landed_file_schemas, landed_types.LANDED_FILE_SCHEMAS_SQL),
     (bars.write_snapshot_pair, bars.WRITE_SNAPSHOT_PAIR_SQL),
     (bars.duplicate_row_counts, bars.DUPLICATE_ROW_COUNTS_SQL),
     (feeds.parse_price_payloads, feeds.PARSE_PRICE_PAYLOADS_SQL),

@@ -37,6 +37,12 @@ def landed_files(landed: DataFrame, kind: str) -> DataFrame:
     return landed.where(F.col("file_name").startswith(f"{kind}_"))
 
 
+def header_width(landed: DataFrame) -> int:
+    """The most fields that a header may have: its commas and one."""
+    commas = F.length("line") - F.length(F.replace(F.col("line"), F.lit(","), F.lit("")))
+    return (landed.where("line_no = 0").agg(F.max(commas)).first()[0] or 0) + 1
+
+
 def records_by_header(landed: DataFrame, kind: str) -> DataFrame:
     """``(file_name, line_no, fields)`` per data line, ``fields`` mapping header name to raw text.
 

@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from corpus_pipeline import cut_repeated_passages, drop_leaked_benchmarks, drop_near_duplicates
 from tickprep.llm.archives import read_archives, stored_members, write_archives
@@ -313,3 +314,16 @@ def test_empty_tables_give_empty_results(spark):
                find_leaks(none, spark.createDataFrame([], "item_id bigint, text string")),
                score_documents(none, spark.createDataFrame([], "doc_id bigint, toxic int")), pack_documents(none)):
         assert df.count() == 0
+
+
+def test_passage_lengths_that_cannot_be_searched_are_refused(docs):
+    for min_bytes in (31, 159, 300):
+        with pytest.raises(ValueError, match="between 32 and 158"):
+            cut_repeats(docs, min_bytes=min_bytes)
+
+
+def test_packages_are_read_by_several_tasks(spark, workdir):
+    pages = [(i, f"http://a.example/{i}", "x" * 300 + str(i)) for i in range(40)]
+    listed = write_archives(spark.createDataFrame(pages, "page_id bigint, url string, html string").repartition(4), folder=workdir, max_package_bytes=200)
+    tasks = read_archives(listed).select(F.spark_partition_id().alias("task")).distinct().count()
+    assert listed.count() > 4 and tasks > 2

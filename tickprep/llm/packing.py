@@ -6,13 +6,15 @@ size of the corpus.  Over it stands a linear program: use as few sequences
 as possible so that every length is placed as often as it occurs.  It is
 solved by multiplicative weights: a length that lags behind the others
 weighs more, and dynamic programming over the capacity finds the heaviest
-fillings (configurations).  Only whole sequences are taken from the solution;
-the few pieces left over go where they fit best.
+fillings (configurations).  The solution says how many copies of each
+configuration to make, in fractions.  They are rounded to whole sequences, and
+the pieces left over go where they fit best.
 """
 
 from __future__ import annotations
 
 import bisect
+import math
 import os
 import zlib
 from collections import Counter
@@ -66,10 +68,14 @@ class _WordTokenizer:
         return [data[a:b] for a, b in zip(cuts, cuts[1:])]
 
     def _learn(self, words: set[bytes]) -> None:
-        """A full stop or comma after letters is a token of its own, so such words share the ids of the bare word."""
+        """A full stop or comma after a letter is a token of its own, so such words share the ids of the bare word.
+
+        What counts is what lower-casing leaves: a dotted capital I ends in a
+        mark then, which a stop joins.
+        """
         texts = {w: w.decode("utf-8") for w in words}
         stops = dict(zip(".,", self.encode([".", ","])))
-        bare = {w: t[:-1] if t[-1] in stops and len(t) > 1 else t for w, t in texts.items()}
+        bare = {w: t[:-1] if t[-1] in stops and t[-2:-1].lower()[-1:].isalpha() else t for w, t in texts.items()}
         letters = sorted({t for t in bare.values() if t.isalpha()})
         ids = {}
         for at in range(0, len(letters), 500):
@@ -166,41 +172,65 @@ def _best_fit(left: dict[int, int], capacity: int) -> list[Configuration]:
     return [Configuration(tuple(Counter(held).items()), copies) for _, _, held, copies in rooms]
 
 
-def plan_sequences(counts: dict[int, int], capacity: int = CAPACITY, rounds: int = 60, rate: float = 2.0, tolerance: float = 1e-4) -> list[Configuration]:
+def _heaviest(value: np.ndarray, present: np.ndarray, capacity: int, tolerance: float) -> set[tuple[tuple[int, int], ...]]:
+    """For each length whose heaviest filling is within ``tolerance`` of the heaviest of all, that filling."""
+    best, take = _fill_table(np.where(present, value, -np.inf), capacity)
+    with_each = np.where(present, value, -np.inf) + best[capacity - np.arange(capacity + 1)]
+    found = set()
+    for length in np.flatnonzero(with_each >= (1 - tolerance) * with_each.max()).tolist():
+        held, room = Counter([length]), capacity - length
+        while room:
+            if take[room]:
+                held[int(take[room])] += 1
+            room -= int(take[room]) or 1
+        found.add(tuple(sorted(held.items())))
+    return found
+
+
+def solve_program(wanted: np.ndarray, capacity: int, rounds: int = 60, rate: float = 1.0, tolerance: float = 1e-3) -> dict[tuple[tuple[int, int], ...], float]:
+    """How many copies of which configurations place each length about ``wanted[length]`` times, in fractions.
+
+    In each round the heaviest fillings share one round's part of all
+    sequences, by how often their rarest length is wanted.  A length that has
+    had less than its part so far weighs more in the next.
+    """
+    sizes, present = np.arange(capacity + 1), wanted > 0
+    value, placed = sizes / capacity, np.zeros(capacity + 1)
+    copies: dict[tuple[tuple[int, int], ...], float] = {}
+    part = float((sizes * wanted).sum()) / rounds
+    for step in range(1, rounds + 1):
+        found = {c: min(wanted[x] / k for x, k in c) for c in _heaviest(value, present, capacity, tolerance)}
+        scale = part / sum(n * sum(x * k for x, k in c) for c, n in found.items())
+        for c, n in found.items():
+            copies[c] = copies.get(c, 0.0) + n * scale
+            for x, k in c:
+                placed[x] += k * n * scale
+        ahead = placed[present] / wanted[present] - step / rounds
+        value[present] = sizes[present] / capacity * np.exp(-rate * np.clip(ahead, -1, 1))
+    return copies
+
+
+def plan_sequences(counts: dict[int, int], capacity: int = CAPACITY) -> list[Configuration]:
     """Configurations that together place every length as often as ``counts`` says, in few sequences.
 
-    Each round prices all lengths once and takes copies of every configuration
-    whose value is within ``tolerance`` of the best.
+    The program's solution is rounded up where pieces are left for it.  Small
+    or lopsided histograms can round badly, so the plan is compared with
+    placing all pieces by best fit, and the shorter one is returned.
     """
     wanted = np.zeros(capacity + 1, np.int64)
     for length, n in counts.items():
         wanted[length] = n
-    left, present, plan = wanted.copy(), wanted > 0, []
-    weight = np.ones(capacity + 1)
-    for step in range(rounds):
-        open_now = left > 0
-        if not open_now.any():
-            break
-        value = np.where(open_now, np.arange(capacity + 1) * weight, -np.inf)
-        best, take = _fill_table(value, capacity)
-        with_each = value + best[capacity - np.arange(capacity + 1)]  # the best filling that holds this length
-        share = 1.0 if step >= rounds - 10 else 0.25
-        for length in np.flatnonzero(with_each >= (1 - tolerance) * with_each.max()).tolist():
-            held, room = [length], capacity - length
-            while room:
-                if take[room]:
-                    held.append(int(take[room]))
-                room -= int(take[room]) or 1
-            times = Counter(held)
-            most = min(int(left[x]) // k for x, k in times.items())
-            copies = min(most, max(1, int(share * most)))
-            if copies:
-                plan.append(Configuration(tuple(times.items()), copies))
-                for x, k in times.items():
-                    left[x] -= k * copies
-        behind = left[present] / wanted[present]
-        weight[present] *= np.exp(rate * (behind - left.sum() / wanted.sum()) / np.sqrt(rounds))
-    return plan + _best_fit({int(x): int(left[x]) for x in np.flatnonzero(left)}, capacity)
+    if not wanted.any():
+        return []
+    left, plan = wanted.copy(), []
+    for lengths, copies in sorted(solve_program(wanted, capacity).items(), key=lambda c: (-c[1], c[0])):
+        whole = min(math.ceil(copies), *(int(left[x]) // k for x, k in lengths))
+        if whole:
+            plan.append(Configuration(lengths, whole))
+            for x, k in lengths:
+                left[x] -= k * whole
+    plan += _best_fit({int(x): int(left[x]) for x in np.flatnonzero(left)}, capacity)
+    return min(plan, _best_fit(counts, capacity), key=lambda p: sum(c.copies for c in p))
 
 
 def _places(plan: list[Configuration]) -> list[np.ndarray]:

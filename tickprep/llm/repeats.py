@@ -241,8 +241,10 @@ def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     "Earlier" means in a document with a smaller id, or before in the same
     one.  A row given twice under one id is one document; rows without an id
-    take no part.
+    take no part.  ``min_bytes`` lies between 32 and 158.
     """
+    if not GRAM <= min_bytes <= GRAM + 126:  # a stretch has at most 127 windows
+        raise ValueError(f"min_bytes must lie between {GRAM} and {GRAM + 126}")
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text")).where("id is not null")
     stretches = texts.mapInArrow(lambda b: _stretch_rows(b, min_bytes, many), _STRETCH)
     ordered = stretches.repartition("slot").drop("slot").sortWithinPartitions("kind", "gram", "content", "id", "start")

@@ -31,6 +31,16 @@ def test_stopped_snapshot_keeps_the_old_one(spark, workdir, suffix):
     assert ids(spark, path) == [0, 1, 2, 3, 4]
 
 
+def test_a_replaced_copy_of_someone_else_is_kept(spark, workdir):
+    path = f"{workdir}/table.parquet"
+    spark.range(3).write.parquet(path)
+    write_by_suffix(spark.range(4), path)
+    kept = [n for n in os.listdir(workdir) if n.startswith(".table.parquet.replaced-")]
+    assert len(kept) == 1 and spark.read.parquet(f"{workdir}/{kept[0]}").count() == 3
+    write_by_suffix(spark.range(5), path)
+    assert sorted(os.listdir(workdir)) == [kept[0], "table.parquet"] and ids(spark, path) == [0, 1, 2, 3, 4]
+
+
 def test_table_can_replace_what_it_reads(spark, workdir):
     path = write_by_suffix(spark.range(4), f"{workdir}/table.parquet")
     write_by_suffix(spark.read.parquet(path).where("id > 1"), path)

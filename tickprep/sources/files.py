@@ -8,6 +8,8 @@ from collections.abc import Callable
 from pyspark.sql import SparkSession
 
 DONE = "_SUCCESS"
+# When each table that this process published was finished, by path: these are its own to remove.
+_made: dict[str, int] = {}
 
 
 def _on_its_system(spark: SparkSession, path: str):
@@ -86,11 +88,17 @@ def _beside(path: str, purpose: str) -> str:
 
 
 def _drop_own(spark: SparkSession, path: str) -> None:
-    """Remove a staging folder that this call has made."""
+    """Remove a folder that this process has made."""
     fs, hpath = _on_its_system(spark, path)
     fs.delete(hpath, True)
 
 
+def _changed(spark: SparkSession, path: str) -> int:
+    """When a file or folder was last modified, in milliseconds; 0 when it is absent."""
+    fs, hpath = _on_its_system(spark, path)
+    return fs.getFileStatus(hpath).getModificationTime() if fs.exists(hpath) else 0
+
+
 def finish_swap(spark: SparkSession, path: str) -> None:
     """Put a finished copy in place at ``path`` if a writer was stopped after moving the old one away."""
     folder, _, name = path.rstrip("/").rpartition("/")
@@ -100,17 +108,17 @@ def finish_swap(spark: SparkSession, path: str) -> None:
     replaced = [n for n in names_in(spark, folder) if n.startswith(f".{name}.replaced-")]
     ready = [p for p in staged if is_complete(spark, p)]
     if ready and replaced:
-        age = lambda p: (lambda fs, hpath: fs.getFileStatus(hpath).getModificationTime())(*_on_its_system(spark, p))
-        move(spark, max(ready, key=age), path)
+        move(spark, max(ready, key=lambda p: _changed(spark, p)), path)
 
 
 def publish(spark: SparkSession, path: str, write: Callable[[str], None], replace: bool = True) -> bool:
     """Let ``write`` fill a new folder, and give it the name ``path`` when it is complete; returns whether it got the name.
 
     A writer that stops half way leaves ``path`` as it was.  With ``replace``
-    the old folder is moved aside to a hidden name (``.<name>.replaced-...``)
-    and kept there for whoever looks after the disk; without, a complete one
-    stays and nothing is written.  A folder without ``_SUCCESS`` is what a
+    the old folder is moved aside to a hidden name (``.<name>.replaced-...``).
+    It is removed then if this process made it, and else kept for whoever looks
+    after the disk.  Without ``replace`` a complete table stays and nothing is
+    written.  A folder without ``_SUCCESS`` is what a
     stopped writer left: it counts as absent and is moved aside too.
     """
     if not replace and is_complete(spark, path):
@@ -121,14 +129,18 @@ def publish(spark: SparkSession, path: str, write: Callable[[str], None], replac
     except BaseException:
         _drop_own(spark, staged)
         raise
-    old = None
+    old, own = None, False
     if path_exists(spark, path):
         if not replace and is_complete(spark, path):
             _drop_own(spark, staged)
             return False
+        own = _made.get(path) == _changed(spark, f"{path.rstrip('/')}/{DONE}")
         old = _beside(path, "replaced")
         move(spark, path, old)
     if move(spark, staged, path):
+        _made[path] = _changed(spark, f"{path.rstrip('/')}/{DONE}")
+        if own:
+            _drop_own(spark, old)
         return True
     _drop_own(spark, staged)  # another writer was faster
     if replace:

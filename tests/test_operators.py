@@ -294,6 +294,14 @@ def test_order_keys_sort_like_the_values_and_differ(spark):
     assert (np.diff(keys) > 0).all()
 
 
+def test_quantiles_do_not_depend_on_how_many_bits_a_pass_reads(spark, monkeypatch):
+    data = np.random.default_rng(2).normal(1, 1e-4, 3000)
+    df = spark.createDataFrame(pd.DataFrame({"x": data}))
+    monkeypatch.setattr("tickprep.operators.quantiles._DIGIT", 11)  # a bucket with over 2,048 values takes one more pass
+    got = {r["p"]: r["value"] for r in exact_quantiles(df, "x", [0.0, 0.4, 1.0]).collect()}
+    assert got == {p: pytest.approx(np.quantile(data, p), rel=1e-14) for p in (0.0, 0.4, 1.0)}
+
+
 def test_quantiles_shuffle_counts_and_no_values(spark):
     """Many different values, and one in most rows: what the passes keep stays small."""
     rng = np.random.default_rng(5)

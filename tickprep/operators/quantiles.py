@@ -77,8 +77,8 @@ def order_key(x: Column) -> Column:
     return F.when(x < 0, -key).otherwise(key).cast("bigint")
 
 
-# Bits of the key that are still open after each pass.
-_OPEN_BITS = (44, 22, 0)
+# Bits of the key that one pass tells apart, after the 20 leading ones.
+_DIGIT = 22
 
 
 def _wanted_ranks(probs: Sequence[float], last: Column) -> Column:
@@ -102,10 +102,11 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Seque
     probs, by = _validate_probs(probs), list(by)
     values = df.select(*by, nan_to_null(F.col(value).cast("double")).alias("_v")).where("_v IS NOT NULL").withColumn("_key", order_key(F.col("_v")))
     settled, wanted, few = [], None, True
-    for k, bits in enumerate(_OPEN_BITS):
-        known = F.shiftright("_key", _OPEN_BITS[k - 1]) if k else F.lit(0).cast("bigint")
+    before, bits = 64, 2 * _DIGIT  # bits of the key that are open before and after a pass
+    while True:
+        known = F.lit(0).cast("bigint") if wanted is None else F.shiftright("_key", before)
         within = values.withColumn("_known", known)
-        if k:
+        if wanted is not None:
             looked_up = wanted.select(*by, "_known").distinct()
             within = null_safe_join(within, F.broadcast(looked_up) if few else looked_up, [*by, "_known"], "left_semi")
         counted = within.groupBy(*by, "_known", F.shiftright("_key", bits).alias("_next")).agg(
@@ -113,19 +114,21 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Seque
         )
         same = Window.partitionBy(*by, "_known")
         through = counted.withColumn("_before", F.sum("_held").over(same.orderBy("_next")) - F.col("_held"))
-        if k:
+        if wanted is not None:
             found = null_safe_join(through, wanted, [*by, "_known"])
         else:
             counted_up = through.withColumn("_last", F.sum("_held").over(same) - 1)
             found = counted_up.withColumn("_wanted", F.explode(_wanted_ranks(probs, F.col("_last")))).select("*", "_wanted.*")
         hit = found.where((F.col("at") >= F.col("_before")) & (F.col("at") < F.col("_before") + F.col("_held")))
-        hit = checkpointed(hit.select(*by, F.col("_next").alias("_known"), "p", "side", "frac", (F.col("at") - F.col("_before")).alias("at"), "_lo", "_hi"))
+        hit = checkpointed(hit.select(*by, F.col("_next").alias("_known"), "p", "side", "frac", (F.col("at") - F.col("_before")).alias("at"), "_lo", "_hi", "_held"))
         settled.append(hit.where("_lo = _hi"))
-        wanted = hit.where("_lo < _hi").drop("_lo", "_hi")
-        left = wanted.count()
-        if not left:
+        open_ = hit.where("_lo < _hi")
+        left = open_.agg(F.count(F.lit(1)).alias("ranks"), F.max("_held").alias("values")).first()
+        if not left["ranks"]:
             break
-        few = left <= PARAM_BROADCAST_ROWS
+        wanted, few = open_.drop("_lo", "_hi", "_held"), left["ranks"] <= PARAM_BROADCAST_ROWS
+        # No more values than a pass can tell apart: take all bits that are left at once.
+        before, bits = bits, 0 if left["values"] <= 1 << _DIGIT else bits - _DIGIT
     hits = reduce(DataFrame.unionByName, settled)
 
     def side(name: str) -> Column:

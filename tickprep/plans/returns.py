@@ -362,7 +362,9 @@ def regression_sensitivity_by_symbol(spark: SparkSession, base: str) -> DataFram
     """
     x, y = nan_to_null(X), nan_to_null(Y)
     pair = F.when(x.isNotNull() & y.isNotNull(), F.struct(x.alias("x"), y.alias("y")))
-    per = current_returns_of(spark, base, X, Y).groupBy(*BY).agg(sorted_values(X).alias("xs"), sorted_values(Y).alias("ys"), F.collect_list(pair).alias("pairs"))
+    # The arrays are small but take work, so their partitions are not merged.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    per = current_returns_of(spark, base, X, Y).repartition(tasks, *BY).groupBy(*BY).agg(sorted_values(X).alias("xs"), sorted_values(Y).alias("ys"), F.collect_list(pair).alias("pairs"))
     q1, q3 = quantile_of(F.col("xs"), 0.25), quantile_of(F.col("xs"), 0.75)
     bounds = {"lower": q1 - 1.5 * (q3 - q1), "upper": q3 + 1.5 * (q3 - q1)}
     bounds |= {f"{c}_{side}": quantile_of(F.col(f"{c}s"), p) for c in "xy" for side, p in (("low", 0.05), ("high", 0.95))}

@@ -17,7 +17,6 @@ from pyspark.sql.types import DoubleType, FloatType
 from tickprep.functions import is_missing, nan_to_null
 from tickprep.operators.keys import join_fitted, null_safe_join
 from tickprep.operators.quantiles import exact_quantiles, quantile_of, sorted_values
-from tickprep.session import checkpointed
 
 SUMMARY_STATISTICS = ("count", "mean", "std", "min", "25%", "50%", "75%", "max")
 
@@ -170,7 +169,7 @@ def duplicate_count(df: DataFrame, columns: Sequence[str] | None = None) -> Data
     if not cols:
         return df.agg(F.count(F.lit(1)).alias("rows"), F.greatest(F.count(F.lit(1)) - 1, F.lit(0)).alias("duplicates"))
     counted = df.select(*row_fingerprint(cols)).groupBy("_h1", "_h2").agg(F.count(F.lit(1)).alias("_c"))
-    repeated = checkpointed(counted.where("_c > 1"))
+    repeated = counted.where("_c > 1")
     total = df.agg(F.count(F.lit(1)).alias("rows"))
     marked = df.select(*[F.col(f"`{c}`") for c in cols], *row_fingerprint(cols))
     again = marked.join(repeated.select("_h1", "_h2"), ["_h1", "_h2"], "left_semi").groupBy(*[F.col(f"`{c}`") for c in cols]).agg(F.count(F.lit(1)).alias("_c"))

@@ -20,7 +20,7 @@ from tickprep.llm.licenses import scan_licenses
 from tickprep.llm.mergesort import common_prefix, front_code, merge_runs
 from tickprep.llm.packing import _best_fit, pack_documents, plan_sequences
 from tickprep.llm.quality import clean_documents, judge_documents
-from tickprep.llm.repeats import cut_repeats, report_repeats
+from tickprep.llm.repeats import NO_DOCUMENT, _range_edges, cut_repeats, report_repeats
 from tickprep.llm.simhash import near_duplicates
 from tickprep.llm.toxicity import count_letters, restore, score_documents
 from tickprep.llm.urlrules import apply_url_rules
@@ -52,21 +52,29 @@ def by_id(df, key="doc_id"):
     return {r[key]: r for r in df.collect()}
 
 
-@pytest.mark.parametrize("many", [64, 3])
-def test_repeated_bytes_match_a_search_over_all_windows(docs, rows, many, monkeypatch):
-    monkeypatch.setattr("tickprep.llm.repeats.repeated_windows.__defaults__", ("doc_id", "text", 100, many, 50))
-    found, seen = by_id(report_repeats(docs)), set()
+@pytest.mark.parametrize("size, range_rows, run_rows", [(100, 100_000, 200_000), (100, 10, 50), (300, 4, 30)])
+def test_repeated_bytes_match_a_search_over_all_windows(docs, rows, size, range_rows, run_rows, monkeypatch):
+    monkeypatch.setattr("tickprep.llm.repeats.RANGE_ROWS", range_rows)
+    monkeypatch.setattr("tickprep.llm.repeats.repeated_windows.__defaults__", ("doc_id", "text", size, run_rows))
+    found, seen = by_id(report_repeats(docs, min_bytes=size)), set()
     for i, text, *_ in rows:
         data = (text or "").encode()
         gone = np.zeros(len(data), bool)
-        for k in range(len(data) - 99):
-            gone[k : k + 100] |= data[k : k + 100] in seen
-            seen.add(data[k : k + 100])
+        for k in range(len(data) - size + 1):
+            gone[k : k + size] |= data[k : k + size] in seen
+            seen.add(data[k : k + size])
         kept = np.frombuffer(data, np.uint8)[~gone].tobytes()
         spans = int(np.count_nonzero(np.diff(np.concatenate(([False], gone)).astype(int)) == 1))
         assert tuple(found[i])[1:] == (len(data), int(gone.sum()), spans, hashlib.sha256(kept).hexdigest())
 
 
+def test_only_an_anchor_too_common_for_one_range_is_split(spark, monkeypatch):
+    monkeypatch.setattr("tickprep.llm.repeats.RANGE_ROWS", 50)
+    rows = [(i, i, 2, b"ab" + b"hot" * 11 + b"%04d" % i) for i in range(200)] + [(i, i, 0, b"%04d" % i + b"rare" * 8) for i in range(200)]
+    inside = [e for e in _range_edges(spark.createDataFrame(rows, "id bigint, start int, place int, snippet binary")) if e[1] != NO_DOCUMENT]
+    assert 1 <= len(inside) <= 4 and all(suffix.startswith(b"hot" * 11) for suffix, _ in inside)
+
+
 def test_cutting_repeats_keeps_rows_columns_and_valid_text(docs, rows):
     cut = cut_repeats(docs)
     assert cut.columns == docs.columns and cut.count() == len(rows)
@@ -317,8 +325,8 @@ def test_empty_tables_give_empty_results(spark):
 
 
 def test_passage_lengths_that_cannot_be_searched_are_refused(docs):
-    for min_bytes in (31, 159, 300):
-        with pytest.raises(ValueError, match="between 32 and 158"):
+    for min_bytes in (31, 4097):
+        with pytest.raises(ValueError, match="between 32 and 4096"):
             cut_repeats(docs, min_bytes=min_bytes)
 
 

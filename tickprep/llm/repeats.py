@@ -1,27 +1,30 @@
-"""Passages that stand in more than one place, found in a sparse, distributed suffix order.
-
-A passage counts as repeated when ``min_bytes`` bytes in a row also start
-earlier in the corpus.  Sorting every suffix of a large corpus would move it
-many times over, so candidates are thinned out first, without losing any:
-
-1. In each window of ``min_bytes`` bytes the 32-byte gram with the smallest
-   hash is its anchor.  Equal windows have equal anchors at equal places, so
-   windows are compared only where their anchors agree.  Neighbouring
-   windows with one anchor form a stretch; stretches that are equal as a
-   whole are settled by their hashes.
-2. What remains are stretches that agree around the anchor and differ
-   further out, as at the ends of a copied passage.  Their suffixes from the
-   anchor on are sorted within each task, front-coded, exchanged, and merged
-   by a loser tree; neighbours that share the anchor are compared byte by
-   byte, window by window.
-3. An anchor with very many different surroundings (a passage that countless
-   documents share) is not gathered in one task: its windows go through an
-   ordinary grouped minimum over window hashes.
+"""Passages that stand in more than one place, found by a distributed sort of suffixes.
+
+A passage counts as repeated when ``min_bytes`` bytes in a row (a window) also
+start earlier in the corpus.  Sorting every suffix of a large corpus would
+move it many times over, so candidates are thinned out first, without losing
+any:
+
+1. In each window the 32-byte gram with the smallest hash is its anchor.
+   Equal windows have equal anchors at equal places, so windows are compared
+   only where their anchors agree.  Neighbouring windows with one anchor form
+   a stretch; stretches that are equal as a whole are settled by their hashes.
+2. What remains are stretches that agree around the anchor and differ further
+   out, as at the ends of a copied passage.  Their suffixes from the anchor on
+   are sorted within each task, front-coded, exchanged by range, and merged by
+   loser trees; neighbours that share the anchor are compared byte by byte,
+   window by window.
+3. The suffixes of an anchor too common for one task (a passage that countless
+   documents share) are split over several ranges.  Strings that share a prefix
+   stand together, so only windows that go on like the edge of a range can have
+   copies beyond it.  Each range reports the first places of those, and the
+   first of all ranges counts.
 """
 
 from __future__ import annotations
 
 import hashlib
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -37,10 +40,13 @@ from tickprep.llm.tables import stored, table
 from tickprep.llm.textbytes import blocks, mix, span_hashes
 
 GRAM = 32
-MANY = 64
+MAX_BYTES = 4096
+GATHERED = 8
+NO_DOCUMENT = -(1 << 63) - 1  # below every id
+RANGE_ROWS = 100_000
 _LOW = np.uint64((1 << 32) - 1)
-_COVERED, _AROUND, _MANY = 0, 1, 2
-_STRETCH = "gram bigint, content bigint, id bigint, start int, kind int, slot bigint"
+_COVERED, _ALONE, _OPEN = 0, 1, 2
+_STRETCH = "gram bigint, content bigint, id bigint, span bigint, kind int, slot bigint"
 
 
 def anchored_stretches(data: np.ndarray, offs: np.ndarray, min_bytes: int) -> tuple[np.ndarray, ...]:
@@ -72,50 +78,54 @@ def _new(*columns: np.ndarray) -> np.ndarray:
     return out
 
 
-def _settle(gram: np.ndarray, content: np.ndarray, doc: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _settle(gram: np.ndarray, content: np.ndarray, doc: np.ndarray, span: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For rows sorted by all four: first of its content, covered by an earlier copy, and different contents of the gram."""
     new_gram = _new(gram)
     first = new_gram | _new(content)
     group = np.cumsum(new_gram) - 1
-    same_place = ~_new(gram, content, doc, start)  # a row given twice is not its own copy
+    same_place = ~_new(gram, content, doc, span)  # a row given twice is not its own copy
     heads = np.flatnonzero(first)
     owner = heads[np.cumsum(first) - 1] if len(heads) else heads
-    same_as_first = same_place & (doc == doc[owner]) & (start == start[owner])
+    same_as_first = same_place & (doc == doc[owner]) & (span == span[owner])
     return first, ~first & ~same_as_first, np.bincount(group, first, len(group)).astype(np.int64)[group]
 
 
-def _stretch_rows(batches: Iterator[pa.RecordBatch], min_bytes: int, many: int) -> Iterator[pa.RecordBatch]:
+def _stretch_rows(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The stretches of each batch, copies within it settled; with start, place of the anchor and windows packed as ``span``.
+
+    The rows of a gram meet in one task, which sees whether it has company.
+    Where a batch alone shows that, ``GATHERED`` of its rows tell that task,
+    and the others are spread out.
+    """
     for batch in batches:
         found = []
         for part, data, offs in blocks(batch, "text"):
             doc, start, n, place, gram, content = anchored_stretches(data, offs, min_bytes)
-            packed = (content << np.uint64(14)) | (place << 7 | n).astype(np.uint64)
-            found.append((gram.view(np.int64), packed.view(np.int64), part.column("id").to_numpy()[doc], start))
+            found.append((gram.view(np.int64), content.view(np.int64), part.column("id").to_numpy()[doc], start << 24 | place << 12 | n))
         if not found:
             continue
-        gram, content, doc, start = (np.concatenate(c) for c in zip(*found))
-        order = np.lexsort((start, doc, content, gram))
-        gram, content, doc, start = (c[order] for c in (gram, content, doc, start))
-        first, covered, _ = _settle(gram, content, doc, start)
-        # Copies within the batch are settled here; of a gram with many surroundings only the first ones travel to its task.
+        gram, content, doc, span = (np.concatenate(c) for c in zip(*found))
+        order = np.lexsort((span, doc, content, gram))
+        gram, content, doc, span = (c[order] for c in (gram, content, doc, span))
+        first, covered, _ = _settle(gram, content, doc, span)
         heads = np.cumsum(first)
         nth = heads - heads[np.flatnonzero(_new(gram))][np.cumsum(_new(gram)) - 1]
-        kind = np.where(covered, _COVERED, np.where(nth >= many, _MANY, _AROUND))
-        slot = np.where(kind == _AROUND, gram, mix((doc * 1_000_003 + start).view(np.uint64)).view(np.int64))
+        kind = np.where(covered, _COVERED, np.where(nth >= GATHERED, _OPEN, _ALONE))
+        slot = np.where(kind == _ALONE, gram, mix((doc * 1_000_003 + span).view(np.uint64)).view(np.int64))
         kept = first | covered
-        columns = (gram, content, doc, start.astype(np.int32), kind.astype(np.int32), slot)
-        yield pa.RecordBatch.from_arrays([pa.array(c[kept]) for c in columns], names=["gram", "content", "id", "start", "kind", "slot"])
+        columns = (gram, content, doc, span, kind.astype(np.int32), slot)
+        yield pa.RecordBatch.from_arrays([pa.array(c[kept]) for c in columns], names=["gram", "content", "id", "span", "kind", "slot"])
 
 
-def _compare_stretches(batches: Iterator[pa.RecordBatch], many: int) -> Iterator[pa.RecordBatch]:
+def _compare_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows sorted by kind, gram, content and place: which are covered, and which need a closer look."""
     def judged(rows: pa.Table) -> pa.RecordBatch:
-        gram, content, doc, start, kind = (rows.column(c).to_numpy() for c in ("gram", "content", "id", "start", "kind"))
-        first, covered, different = _settle(gram, content, doc, start)
-        open_ = kind == _AROUND
-        out = np.where(open_ & covered, _COVERED, np.where(open_ & (different >= many), _MANY, kind))
-        kept = ~open_ | covered | (first & (different > 1))
-        return pa.RecordBatch.from_arrays([pa.array(c[kept]) for c in (gram, content & 0x3FFF, doc, start, out.astype(np.int32))], names=["gram", "shape", "id", "start", "kind"])
+        gram, content, doc, span, kind = (rows.column(c).to_numpy() for c in ("gram", "content", "id", "span", "kind"))
+        first, covered, different = _settle(gram, content, doc, span)
+        alone = kind == _ALONE
+        out = np.where(alone, np.where(covered, _COVERED, _OPEN), kind).astype(np.int32)
+        kept = ~alone | covered | (first & (different > 1))
+        return pa.RecordBatch.from_arrays([pa.array(c[kept]) for c in (doc, span, out)], names=["id", "span", "kind"])
 
     held = None
     for batch in batches:
@@ -144,38 +154,61 @@ def _unpacked(blob: bytes) -> bytes:
 
 def _snippets(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
     """Cut the text of each stretch out of its document."""
-    names = ["gram", "kind", "id", "start", "place", "snippet"]
-    types = [pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.binary()]
     for batch in batches:
         rows = []
-        for doc, blob, stretches in zip(*(batch.column(c) for c in ("id", "packed", "stretches"))):
+        for doc, blob, spans in zip(*(batch.column(c) for c in ("id", "packed", "spans"))):
             text, doc = _unpacked(blob.as_py()), doc.as_py()
-            for s in stretches.as_py():
-                n, place = s["shape"] & 127, s["shape"] >> 7
-                rows.append((s["gram"], s["kind"], doc, s["start"], place, text[s["start"] : s["start"] + n - 1 + min_bytes]))
-        yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate(types)], names=names)
+            for span in spans.as_py():
+                start, place, n = span >> 24, span >> 12 & 0xFFF, span & 0xFFF
+                rows.append((doc, start, place, text[start : start + n - 1 + min_bytes]))
+        types = (pa.int64(), pa.int32(), pa.int32(), pa.binary())
+        yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate(types)], names=["id", "start", "place", "snippet"])
+
+
+def _range_edges(snippets: DataFrame) -> list[tuple[bytes, int]]:
+    """Pairs of suffix and document that cut all suffixes into ranges of about ``RANGE_ROWS``, from a sample of a few per range.
+
+    Edges lie before an anchor; only an anchor with more than ``RANGE_ROWS``
+    has some inside.  The sample moves edges, never what is found.
+    """
+    rows = snippets.count()
+    ranges = max(int(snippets.sparkSession.conf.get("spark.sql.shuffle.partitions")), rows // RANGE_ROWS)
+    sample = snippets.sample(min(1.0, 16 * ranges / max(rows, 1)), seed=1).select(F.expr("substring(snippet, place + 1)"), "id")
+    found = sorted((bytes(suffix), doc) for suffix, doc in sample.collect())
+    edges: list[tuple[bytes, int]] = []
+    last = 0
+    for k in range(1, ranges if found else 0):
+        suffix, doc = found[len(found) * k // ranges]
+        if not edges or edges[-1][0][:GRAM] != suffix[:GRAM]:
+            edges.append((suffix[:GRAM], NO_DOCUMENT))
+        elif (k - last) * rows >= RANGE_ROWS * ranges:
+            edges.append((suffix, doc))
+        else:
+            continue
+        last = k
+    return sorted(set(edges))
 
 
 _RUN = "bucket int, shared binary, rest binary, data binary, ids binary, starts binary, left binary, left_data binary"
 
 
-def _sorted_runs(batches: Iterator[pa.RecordBatch], buckets: int, run_rows: int) -> Iterator[pa.RecordBatch]:
-    """Suffixes from the anchor on, sorted and front-coded, one run per bucket; what stands before the anchor comes along."""
-    def runs(rows: list[tuple]) -> pa.RecordBatch:
-        by_bucket: dict[int, list[tuple]] = {}
-        for gram, doc, start, place, snippet in rows:
-            by_bucket.setdefault(gram % buckets, []).append((snippet[place:], doc, start, snippet[:place]))
+def _sorted_runs(batches: Iterator[pa.RecordBatch], edges: list[tuple[bytes, int]], run_rows: int) -> Iterator[pa.RecordBatch]:
+    """Suffixes from the anchor on, sorted, cut at ``edges`` and front-coded; what stands before the anchor comes along."""
+    def runs(items: list[tuple]) -> pa.RecordBatch:
+        items.sort()
+        cuts = [0, *(bisect_left(items, edge) for edge in edges), len(items)]
         out = []
-        for bucket, items in by_bucket.items():
-            items.sort()
-            suffixes, docs, starts, left = zip(*items)
-            meta = (np.array(docs, "<i8"), np.array(starts, "<i4"), np.fromiter(map(len, left), "<u2", len(left)))
-            out.append((bucket, *front_code(list(suffixes)), *(m.tobytes() for m in meta), b"".join(left)))
+        for bucket, (a, b) in enumerate(zip(cuts, cuts[1:])):
+            if a < b:
+                suffixes, docs, starts, left = zip(*items[a:b])
+                meta = (np.array(docs, "<i8"), np.array(starts, "<i4"), np.fromiter(map(len, left), "<u2", len(left)))
+                out.append((bucket, *front_code(list(suffixes)), *(m.tobytes() for m in meta), b"".join(left)))
         return pa.RecordBatch.from_arrays([pa.array(c, pa.int32() if k == 0 else pa.binary()) for k, c in enumerate(zip(*out))], names=[x.split()[0] for x in _RUN.split(", ")])
 
     waiting: list[tuple] = []
     for batch in batches:
-        waiting += zip(*(batch.column(c).to_pylist() for c in ("gram", "id", "start", "place", "snippet")))
+        columns = (batch.column(c).to_pylist() for c in ("id", "start", "place", "snippet"))
+        waiting += [(text[place:], doc, start, text[:place]) for doc, start, place, text in zip(*columns)]
         if len(waiting) >= run_rows:
             yield runs(waiting)
             waiting = []
@@ -183,88 +216,96 @@ def _sorted_runs(batches: Iterator[pa.RecordBatch], buckets: int, run_rows: int)
         yield runs(waiting)
 
 
-def _later_windows(group: list[tuple[int, int, bytes]], min_bytes: int) -> Iterator[tuple[int, int, int]]:
-    """Windows of a few stretches that also start earlier in another one, as (document, start, number of windows)."""
-    earliest: dict[bytes, tuple[int, int]] = {}
-    for doc, start, text in group:
-        for k in range(len(text) - min_bytes + 1):
-            window, place = text[k : k + min_bytes], (doc, start + k)
-            if place < earliest.get(window, (doc, start + k + 1)):
-                earliest[window] = place
-    for doc, start, text in group:
-        n = 0
-        for k in range(len(text) - min_bytes + 2):
-            if k <= len(text) - min_bytes and earliest[text[k : k + min_bytes]] != (doc, start + k):
-                n += 1
-            elif n:
-                yield doc, start + k - n, n
-                n = 0
-
-
-def _merge_bucket(runs: pa.Table, min_bytes: int) -> pa.Table:
+def _compare_windows(group: list[tuple[int, int, int, bytes]], min_bytes: int, edges: list[bytes]) -> Iterator[tuple[int, int, int, bytes | None]]:
+    """Windows of stretches with one anchor that also start earlier in another one, as (document, start, number of windows, None).
+
+    ``edges`` are suffixes at which other ranges go on with the anchor.  The
+    first place of each window that fits one follows with a hash of the window,
+    as there may be an earlier one.  Windows are compared by their distance to
+    the anchor, which keeps few of them in memory.
+    """
+    later: list[list[int]] = [[] for _ in group]
+    farthest, nearest = max(g[2] for g in group), min(g[2] - len(g[3]) + min_bytes for g in group)
+    for distance in range(farthest, nearest - 1, -1):
+        first: dict[bytes, tuple[int, int]] = {}
+        here = []
+        for stretch, (doc, start, place, text) in enumerate(group):
+            k = place - distance
+            if 0 <= k <= len(text) - min_bytes:
+                window, at = text[k : k + min_bytes], (doc, start + k)
+                here.append((window, at, stretch))
+                if at < first.get(window, (doc, start + k + 1)):
+                    first[window] = at
+        if len(first) < len(here):
+            for window, at, stretch in here:
+                if first[window] != at:
+                    later[stretch].append(at[1])
+        for window, (doc, start) in first.items() if edges else ():
+            if any(edge.startswith(window[distance:]) for edge in edges):
+                yield doc, start, 1, hashlib.blake2b(window, digest_size=16).digest()
+    for (doc, *_), starts in zip(group, later):
+        begin = 0
+        for k in range(1, len(starts) + 1):
+            if k == len(starts) or starts[k] != starts[k - 1] + 1:
+                yield doc, starts[begin], k - begin, None
+                begin = k
+
+
+def _merge_range(runs: pa.Table, min_bytes: int, edges: list[tuple[bytes, int]]) -> pa.Table:
+    """Merge the runs of one range and compare the stretches of each anchor."""
     rows = runs.to_pylist()
+    bucket = rows[0]["bucket"]
+    inner = [suffix for suffix, doc in edges[max(0, bucket - 1) : bucket + 1] if doc != NO_DOCUMENT]
     meta = []
     for r in rows:
         ends = np.cumsum(np.frombuffer(r["left"], "<u2"), dtype=np.int64).tolist()
         meta.append((np.frombuffer(r["ids"], "<i8").tolist(), np.frombuffer(r["starts"], "<i4").tolist(), [0, *ends], r["left_data"]))
-    found: list[tuple[int, int, int]] = []
-    group: list[tuple[int, int, bytes]] = []
+    found: list[tuple[int, int, int, bytes | None]] = []
+    group: list[tuple[int, int, int, bytes]] = []
     for shared, suffix, run, k in merge_runs([Run(r["shared"], r["rest"], r["data"]) for r in rows]):
         if shared < GRAM and group:
-            found += _later_windows(group, min_bytes)
+            found += _compare_windows(group, min_bytes, [e for e in inner if e[:GRAM] == anchor])
             group = []
+        anchor = suffix[:GRAM]
         docs, starts, cuts, left = meta[run]
-        group.append((docs[k], starts[k], left[cuts[k] : cuts[k + 1]] + suffix))
-    found += _later_windows(group, min_bytes)
-    return pa.table({"id": pa.array([f[0] for f in found], pa.int64()), "start": pa.array([f[1] for f in found], pa.int32()), "n": pa.array([f[2] for f in found], pa.int32())})
+        before = left[cuts[k] : cuts[k + 1]]
+        group.append((docs[k], starts[k], len(before), before + suffix))
+    found += _compare_windows(group, min_bytes, [e for e in inner if e[:GRAM] == anchor])
+    types = {"id": pa.int64(), "start": pa.int32(), "n": pa.int32(), "window": pa.binary()}
+    return pa.table({name: pa.array([f[k] for f in found], t) for k, (name, t) in enumerate(types.items())})
 
 
-def _window_hashes(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for at in range(0, batch.num_rows, 4096):
-            part = batch.slice(at, 4096)
-            texts = part.column("snippet").to_pylist()
-            data = np.frombuffer(b"".join(texts), np.uint8)
-            size = np.fromiter(map(len, texts), np.int64, len(texts))
-            n = size - min_bytes + 1
-            k = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-            first = np.repeat(np.cumsum(size) - size, n) + k
-            ids, starts = part.column("id").to_numpy(), part.column("start").to_numpy()
-            columns = [span_hashes(data, first, first + min_bytes).view(np.int64), np.repeat(ids, n), (np.repeat(starts, n) + k).astype(np.int32)]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["window", "id", "start"])
-
-
-def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_bytes: int = 100, many: int = MANY, run_rows: int = 200_000) -> DataFrame:
+def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_bytes: int = 100, run_rows: int = 200_000) -> DataFrame:
     """Per document with repeats: ``starts`` and ``counts`` of the runs of windows that also start earlier.
 
     A count of 0 takes the one window at its start out of such a run.
 
     "Earlier" means in a document with a smaller id, or before in the same
     one.  A row given twice under one id is one document; rows without an id
-    take no part.  ``min_bytes`` lies between 32 and 158.
+    take no part.  ``min_bytes`` lies between 32 and 4096.
     """
-    if not GRAM <= min_bytes <= GRAM + 126:  # a stretch has at most 127 windows
-        raise ValueError(f"min_bytes must lie between {GRAM} and {GRAM + 126}")
+    if not GRAM <= min_bytes <= MAX_BYTES:
+        raise ValueError(f"min_bytes must lie between {GRAM} and {MAX_BYTES}")
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text")).where("id is not null")
-    stretches = texts.mapInArrow(lambda b: _stretch_rows(b, min_bytes, many), _STRETCH)
-    ordered = stretches.repartition("slot").drop("slot").sortWithinPartitions("kind", "gram", "content", "id", "start")
-    compared = ordered.mapInArrow(lambda b: _compare_stretches(b, many), "gram bigint, shape bigint, id bigint, start int, kind int")
-    compared = stored(compared, "stretches")
+    stretches = texts.mapInArrow(lambda b: _stretch_rows(b, min_bytes), _STRETCH)
+    ordered = stretches.repartition("slot").drop("slot").sortWithinPartitions("kind", "gram", "content", "id", "span")
+    compared = stored(ordered.mapInArrow(_compare_stretches, "id bigint, span bigint, kind int"), "stretches")
 
-    close = compared.where(F.col("kind") != _COVERED).groupBy("id").agg(F.collect_list(F.struct("gram", "shape", "start", "kind")).alias("stretches"))
+    close = compared.where(F.col("kind") == _OPEN).groupBy("id").agg(F.collect_set("span").alias("spans"))
     joined = texts.select("id", _packed("text").alias("packed")).join(close, "id")
-    snippets = stored(joined.mapInArrow(lambda b: _snippets(b, min_bytes), "gram bigint, kind int, id bigint, start int, place int, snippet binary"), "snippets")
-
-    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    runs = snippets.where(F.col("kind") == _AROUND).mapInArrow(lambda b: _sorted_runs(b, buckets, run_rows), _RUN)
-    merged = runs.groupBy("bucket").applyInArrow(lambda rows: _merge_bucket(rows, min_bytes), "id bigint, start int, n int")
-
-    # All windows around a common anchor count as repeated, but for the first place of each (a count of 0).
-    windows = snippets.where(F.col("kind") == _MANY).mapInArrow(lambda b: _window_hashes(b, min_bytes), "window bigint, id bigint, start int")
-    first = windows.groupBy("window").agg(F.min(F.struct("id", "start")).alias("first")).select("first.id", "first.start", F.lit(0).alias("n"))
-
-    covered = compared.where(F.col("kind") != _AROUND).select("id", "start", F.col("shape").bitwiseAND(127).cast("int").alias("n"))
-    spans = covered.unionByName(merged).unionByName(first)
+    snippets = stored(joined.mapInArrow(lambda b: _snippets(b, min_bytes), "id bigint, start int, place int, snippet binary"), "snippets")
+
+    edges = _range_edges(snippets)
+    runs = snippets.mapInArrow(lambda b: _sorted_runs(b, edges, run_rows), _RUN)
+    merged = runs.groupBy("bucket").applyInArrow(lambda rows: _merge_range(rows, min_bytes, edges), "id bigint, start int, n int, window binary")
+    if any(doc != NO_DOCUMENT for _, doc in edges):
+        merged = stored(merged, "merged-ranges")
+        first = merged.where("window is not null").groupBy("window").agg(F.min(F.struct("id", "start")).alias("first"))
+        merged = merged.drop("window").unionByName(first.select("first.id", "first.start", F.lit(0).alias("n")))
+
+    covered = compared.where(F.col("kind") == _COVERED)
+    spans = covered.select("id", F.shiftright("span", 24).cast("int").alias("start"), F.col("span").bitwiseAND(0xFFF).cast("int").alias("n"))
+    spans = spans.unionByName(merged.select("id", "start", "n"))
     return spans.groupBy("id").agg(F.collect_list(F.struct("start", "n")).alias("s")).select("id", F.col("s.start").alias("starts"), F.col("s.n").alias("counts"))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import assert_same
-from tickprep.plans import bars, feeds, forecast, landed, landed_types, profiles, returns
+from tickprep.plans import bars, feeds, forecast, history, landed, landed_types, profiles, returns
 from tickprep.streaming import jobs as streams
 
 PAIRS = [
@@ -31,6 +31,8 @@ PAIRS = [
     (returns.rolling_volatility_by_symbol, returns.ROLLING_VOLATILITY_BY_SYMBOL_SQL),
     (returns.volatility_baseline_error, returns.VOLATILITY_BASELINE_ERROR_SQL),
     (forecast.volatility_feature_table, forecast.VOLATILITY_FEATURE_TABLE_SQL),
+    (history.point_in_time_volatility, history.POINT_IN_TIME_VOLATILITY_SQL),
+    (history.returns_from_price_bars, history.RETURNS_FROM_PRICE_BARS_SQL),
     (returns.price_level_from_returns, returns.PRICE_LEVEL_FROM_RETURNS_SQL),
     (returns.missing_trading_days, returns.MISSING_TRADING_DAYS_SQL),
     (returns.largest_moves_top10, returns.LARGEST_MOVES_TOP10_SQL),

@@ -203,11 +203,21 @@ def test_archives_round_trip(spark, workdir):
     pages = [(1, "http://a/", "same"), (2, "http://b/\r\nX: y", "same"), (3, None, None), (4, "u", ""), (5, "é", "ü\r\n\r\nx"), (6, "u", "x" * 99999), (None, "u", "lost")]
     listed = write_archives(spark.createDataFrame(pages, "page_id bigint, url string, html string"), folder=workdir, max_package_bytes=200)
     found = by_id(read_archives(listed), "page_id")
-    assert {i: (r.record_type, r.refers_to) for i, r in found.items()} == {1: ("response", None), 2: ("revisit", 1), 3: ("response", None), 4: ("revisit", 3), 5: ("response", None), 6: ("response", None)}
-    assert all(found[i].payload == (html or "").encode() for i, _, html in pages if i in (1, 3, 5, 6))
+    assert {i: (r.record_type, r.refers_to) for i, r in found.items()} == {1: ("response", None), 2: ("revisit", 1), 3: ("response", None), 4: ("revisit", 3), 5: ("response", None), 6: ("response", None), None: ("response", None)}
+    assert all(found[i].payload == (html or "").encode() for i, _, html in pages if i in (1, 3, 5, 6, None))
     assert found[2].payload_bytes == 4 and found[2].payload_digest == found[1].payload_digest
 
 
+def test_a_task_goes_on_after_a_full_package(spark, workdir):
+    """Every page is archived when one task fills several packages, with or without an id."""
+    pages = [(i, "http://a/", f"page {i}") for i in range(20)] + [(None, "http://b/", "page 3"), (None, "http://b/", "new")]
+    frame = spark.createDataFrame(pages, "page_id bigint, url string, html string").coalesce(1)
+    listed = write_archives(frame, folder=workdir, max_package_bytes=1000)
+    assert listed.count() > 1
+    found = sorted((r.page_id is None, r.page_id or 0, r.record_type, r.refers_to or 0) for r in read_archives(listed).collect())
+    assert found == [(False, i, "response", 0) for i in range(20)] + [(True, 0, "response", 0), (True, 0, "revisit", 3)]
+
+
 def test_a_directory_in_zip64_form_is_read(workdir):
     """Made up by hand: the standard library writes this form only for very large or very many members."""
     import struct

@@ -21,6 +21,7 @@ import uuid
 import zipfile
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -40,13 +41,16 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def _record(page_id: int, url: str, payload: bytes, refers_to: int | None) -> bytes:
-    """One WARC record: the response with its payload, or a revisit that names the record holding it."""
+def _record(page_id: int | None, url: str, payload: bytes, refers_to: int | None) -> bytes:
+    """One WARC record: the response with its payload, or a revisit that names the record holding it.
+
+    The record of a page without an id is named by a new UUID.
+    """
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
     block = http if refers_to is not None else http + payload
     fields = {
         "WARC-Type": "response" if refers_to is None else "revisit",
-        "WARC-Record-ID": _RECORD_ID.format(page_id),
+        "WARC-Record-ID": _RECORD_ID.format(page_id) if page_id is not None else f"<{uuid.uuid4().urn}>",
         "WARC-Target-URI": "".join(url.split()),
         "WARC-Payload-Digest": f"sha1:{payload_digest(payload)}",
         "Payload-Length": len(payload),
@@ -60,7 +64,7 @@ def _record(page_id: int, url: str, payload: bytes, refers_to: int | None) -> by
     return packer.compress(head.encode() + block + b"\r\n\r\n") + packer.flush()
 
 
-def _write_package(folder: str, rows: Iterator[tuple[int, str, str, int | None]], max_bytes: int) -> tuple[str, int, int]:
+def _write_package(folder: str, rows: Iterator[tuple[int | None, str, str, int | None]], max_bytes: int) -> tuple[str, int, int]:
     """Write rows to one new package until it holds ``max_bytes``: its path, size and number of records.
 
     The name is new for each attempt, so a repeated task never meets a half-written file.
@@ -74,7 +78,7 @@ def _write_package(folder: str, rows: Iterator[tuple[int, str, str, int | None]]
                 for page_id, url, html, refers_to in rows:
                     data = _record(page_id, url, html.encode("utf-8"), refers_to)
                     member.write(data)
-                    index.append(f"{page_id} {at} {len(data)}\n")
+                    index.append(f"{'-' if page_id is None else page_id} {at} {len(data)}\n")
                     at += len(data)
                     if at >= max_bytes:
                         break
@@ -88,15 +92,16 @@ def write_archives(pages: DataFrame, id_col: str = "page_id", url_col: str = "ur
 
     Of pages with the same payload of at least ``min_revisit_bytes``, the one
     with the smallest id holds it and the others refer to it.  NULL html is an
-    empty payload, a NULL url an empty address; rows without an id are left
-    out.  ``folder`` defaults to a new one under the shared folder.
+    empty payload, a NULL url an empty address.  A page without an id refers to
+    an equal one that has an id, or else holds its payload itself.  ``folder``
+    defaults to a new one under the shared folder.
     """
     folder = folder or fresh_dir(pages.sparkSession, "archives")
-    rows = pages.where(F.col(id_col).isNotNull()).select(
+    rows = pages.select(
         F.col(id_col).cast("bigint").alias("id"), F.coalesce(F.col(url_col), F.lit("")).alias("url"), F.coalesce(F.col(html_col), F.lit("")).alias("html")
     ).withColumn("digest", F.unhex(F.sha1("html")))
     first = rows.groupBy("digest").agg(F.min("id").alias("first"))
-    again = (F.col("first") != F.col("id")) & (F.octet_length("html") >= min_revisit_bytes)
+    again = ~F.col("first").eqNullSafe(F.col("id")) & (F.octet_length("html") >= min_revisit_bytes)
     placed = rows.join(first, "digest").select("id", "url", "html", F.when(again, F.col("first")).alias("refers_to"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,17 +109,13 @@ def write_archives(pages: DataFrame, id_col: str = "page_id", url_col: str = "ur
         system.create_dir(local, recursive=True)
         waiting = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
         for row in waiting:
-            made = _write_package(folder, _chain(row, waiting), max_package_bytes)
+            # A generator in place of ``chain`` would close ``waiting`` once a package is full, and lose the rest.
+            made = _write_package(folder, chain([row], waiting), max_package_bytes)
             yield pa.RecordBatch.from_pydict({"path": [made[0]], "bytes": [made[1]], "records": [made[2]]})
 
     return stored(placed.mapInArrow(write, "path string, bytes bigint, records bigint"), "archive-list")
 
 
-def _chain(first: tuple, rest: Iterator[tuple]) -> Iterator[tuple]:
-    yield first
-    yield from rest
-
-
 class Member(NamedTuple):
     """Where the bytes of a stored ZIP member lie."""
 
@@ -164,7 +165,9 @@ def stored_members(file: pa.NativeFile) -> dict[str, Member]:
 
 
 def _page_number(record_id: str | None) -> int | None:
-    return int(record_id.strip("<>").rpartition(":")[2]) if record_id else None
+    """The page id in a record's name; None for records named otherwise."""
+    kind, _, number = (record_id or "").strip("<>").rpartition(":")
+    return int(number) if kind == "urn:page" else None
 
 
 def read_record(data: bytes) -> dict:

@@ -43,3 +43,27 @@ def test_word_by_word_ids_are_those_of_the_whole_text():
     for some in (texts, texts[::-1]):
         ids = _WordTokenizer(path)(some)
         assert [np.frombuffer(i, "<u4").tolist() for i in ids] == [whole.encode(t, add_special_tokens=False).ids for t in some]
+
+
+def test_signs_capitals_and_rare_letters_keep_their_ids():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = [
+        "word%%% word!!, word?! word_ _word w|o|r|d word's. word'. 'word' don't!",
+        "ΟΔΟΣ ΟΔΟΣ. ὀδός Ά, Ώ.",
+        "École. ÉCOLE%%% \u212bngstr\u00f6m, \u2126. \u212a!",
+        "\u0958\u093e. \u1112\u1161\u11ab, 한국어. 漢字。 漢字. \u0e01\u0e33.",
+        "a\u00a0b. \u3000c\u2028d, x\x1cy ½. ²! 3rd. +1 (716) 555-8176",
+        " \t\r\n",
+        "<|endoftext|>. e\u0301.",
+    ]
+    whole = Tokenizer.from_file(path)
+    for some in (texts, texts[::-1], [w for t in texts for w in t.split(" ")], [None, *texts], []):
+        ids = _WordTokenizer(path)(some)
+        assert [np.frombuffer(i, "<u4").tolist() for i in ids] == [whole.encode(t or "", add_special_tokens=False).ids for t in some]
+
+
+def test_a_known_word_is_not_encoded_again_for_its_signs_or_capitals(monkeypatch):
+    reader = _WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    word, signs = reader(["straßenbahn", "."])
+    monkeypatch.setattr(reader, "_encode_letters", lambda words: pytest.fail(f"encoded again: {words}"))
+    assert reader(["Straßenbahn. STRAßENBAHN."]) == [2 * (word + signs)]

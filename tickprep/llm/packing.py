@@ -16,6 +16,8 @@ from __future__ import annotations
 import bisect
 import math
 import os
+import string
+import unicodedata
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -23,34 +25,39 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickprep.llm.tables import stored, table
-from tickprep.llm.textbytes import LOWER_BYTES
+from tickprep.llm.textbytes import blocks
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
 CAPACITY = 4096
 _CACHED_WORDS = 500_000
+_READ_BYTES = 1 << 23  # texts read at once: a word is looked up once for all its places in them
+_SIGNS = string.punctuation.replace("'", "")  # an apostrophe can begin a token of letters
 _readers: dict[str, _WordTokenizer] = {}  # one per Python worker, kept over its tasks
 
 
 class _WordTokenizer:
     """Token ids of whole texts as little-endian bytes, with each distinct word encoded once.
 
-    For tokenizers that lower-case, drop white space and mark the last token
-    of a word with ``</w>``: a text's ids are those of its words end to end.
-    Texts in which lower-casing first could change a composed letter, or
-    which may hold a special token, are encoded as a whole.
+    For tokenizers that compose and lower-case letters, drop white space and
+    mark the last token of a word with ``</w>``: a text's ids are those of its
+    words end to end.  Texts in which lower-casing first could change a
+    composed letter, or which may hold a special token, are encoded as a whole.
     """
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, normalizers
 
-        self.tokenizer, self.known = Tokenizer.from_file(path), {}
+        self.tokenizer, self.known = Tokenizer.from_file(path), {"": b""}
+        self.letters = Tokenizer.from_file(path)
+        self.letters.normalizer = normalizers.Sequence([])
         vocabulary = self.tokenizer.get_vocab()
         self.last = np.zeros(max(vocabulary.values()) + 1, bool)
         self.last[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
@@ -59,43 +66,56 @@ class _WordTokenizer:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _encode_letters(self, words: list[str]) -> list[bytes]:
-        """Words of letters only, in one call: each ends where a closing token stands."""
-        ids = np.array(self.tokenizer.encode(" ".join(words), add_special_tokens=False).ids, "<u4")
+        """Lower-case words of letters only, in one call: each ends where a closing token stands."""
+        text = unicodedata.normalize("NFC", " ".join(words))
+        ids = np.array(self.letters.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
         ends = np.flatnonzero(self.last[ids]) + 1
-        if len(ends) != len(words):  # a letter that lower-casing or the tokenizer takes apart
+        if len(ends) != len(words):  # a letter that composing or the tokenizer takes apart
             return self.encode(words)
         data, cuts = ids.tobytes(), [0, *(4 * ends).tolist()]
         return [data[a:b] for a, b in zip(cuts, cuts[1:])]
 
-    def _learn(self, words: set[bytes]) -> None:
-        """A full stop or comma after a letter is a token of its own, so such words share the ids of the bare word.
+    def _learn(self, words: list[str]) -> None:
+        """Signs after a letter are a token run of their own, so such words share the ids of the bare word.
 
         What counts is what lower-casing leaves: a dotted capital I ends in a
-        mark then, which a stop joins.
+        mark then, which a sign joins.  A capital sigma is left to the
+        tokenizer, which has one small form for it where Python has two.
         """
-        texts = {w: w.decode("utf-8") for w in words}
-        stops = dict(zip(".,", self.encode([".", ","])))
-        bare = {w: t[:-1] if t[-1] in stops and t[-2:-1].lower()[-1:].isalpha() else t for w, t in texts.items()}
-        letters = sorted({t for t in bare.values() if t.isalpha()})
-        ids = {}
+        split, other = [], []
+        for word in words:
+            bare = word.rstrip(_SIGNS)
+            small = bare.lower()
+            if small.isalpha() and "\u03a3" not in bare:
+                split.append((word, small, word[len(bare) :]))
+            else:
+                other.append(word)
+        other += {signs for _, _, signs in split}.difference(self.known, other)
+        self.known.update(zip(other, self.encode(other)))
+        letters = list({small for _, small, _ in split}.difference(self.known))
         for at in range(0, len(letters), 500):
-            ids.update(zip(letters[at : at + 500], self._encode_letters(letters[at : at + 500])))
-        other = [w for w in words if bare[w] not in ids]
-        self.known.update(zip(other, self.encode([texts[w] for w in other])))
-        self.known.update((w, ids[b] + stops[texts[w][-1]] if b != texts[w] else ids[b]) for w, b in bare.items() if b in ids)
+            self.known.update(zip(letters[at : at + 500], self._encode_letters(letters[at : at + 500])))
+        self.known.update([(word, self.known[small] + self.known[signs]) for word, small, signs in split if word != small])
 
     def __call__(self, texts: list[str | None]) -> list[bytes]:
-        words = []
-        for text in texts:
-            raw = (text or "").encode("utf-8")
-            whole = any(mark in raw for mark in (b"\xcc", b"\xcd", b"<|"))
-            words.append(None if whole else raw.translate(LOWER_BYTES).split())
-        new = set().union(*(w for w in words if w)).difference(self.known)
-        self._learn(new)
-        out = [self.encode([t])[0] if w is None else b"".join(map(self.known.__getitem__, w)) for t, w in zip(texts, words)]
+        raw = [(text or "").encode("utf-8") for text in texts]
+        whole = [k for k, r in enumerate(raw) if any(mark in r for mark in (b"\xcc", b"\xcd", b"<|"))]
+        for k in whole:
+            raw[k] = b""
+        words = pc.ascii_split_whitespace(pc.ascii_lower(pa.array(raw, pa.large_string())))
+        coded = words.values.dictionary_encode()
+        distinct, before = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), len(self.known)
+        self._learn([w for w in distinct if w not in self.known])
+        ids = pa.array([self.known[w] for w in distinct], pa.large_binary()).take(coded.indices)
+        _, offsets, data = ids.buffers()
+        cuts = np.frombuffer(offsets, np.int64, len(ids) + 1)[words.offsets.to_numpy()].tolist()
+        data = memoryview(data or b"")
+        out = [bytes(data[a:b]) for a, b in zip(cuts, cuts[1:])]
+        for k, found in zip(whole, self.encode([texts[k] for k in whole])):
+            out[k] = found
         if len(self.known) > _CACHED_WORDS:  # common words came earlier and stay
-            for word in new:
-                del self.known[word]
+            for _ in range(len(self.known) - before):
+                self.known.popitem()
         return out
 
 
@@ -113,8 +133,8 @@ def tokenize_pieces(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id"
         _readers[tokenizer_path] = reader
         task, seen = TaskContext.get().partitionId(), Counter()
         for batch in batches:
-            for at in range(0, batch.num_rows, 512):
-                part, rows = batch.slice(at, 512), []
+            for part, _, _ in blocks(batch, "text", _READ_BYTES):
+                rows = []
                 for doc, ids in zip(part.column("id").to_pylist(), reader(part.column("text").to_pylist())):
                     ids += end
                     for piece, start in enumerate(range(0, len(ids), 4 * capacity)):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import os
 import re
 from collections import Counter
 
@@ -22,6 +23,7 @@ from tickprep.llm.packing import _best_fit, pack_documents, plan_sequences
 from tickprep.llm.quality import clean_documents, judge_documents
 from tickprep.llm.repeats import NO_DOCUMENT, _range_edges, cut_repeats, report_repeats
 from tickprep.llm.simhash import near_duplicates
+from tickprep.llm.tables import stored
 from tickprep.llm.toxicity import count_letters, restore, score_documents
 from tickprep.llm.urlrules import apply_url_rules
 
@@ -345,3 +347,12 @@ def test_packages_are_read_by_several_tasks(spark, workdir):
     listed = write_archives(spark.createDataFrame(pages, "page_id bigint, url string, html string").repartition(4), folder=workdir, max_package_bytes=200)
     tasks = read_archives(listed).select(F.spark_partition_id().alias("task")).distinct().count()
     assert listed.count() > 4 and tasks > 2
+
+
+def test_written_tables_keep_texts_small(spark, workdir):
+    texts = spark.range(2000).select(F.concat_ws(" ", *(F.conv(F.xxhash64("id", F.lit(k)) % 5000, 10, 36) for k in range(200))).alias("text")).coalesce(1)
+    texts.write.option("compression", "snappy").parquet(f"{workdir}/usual")
+    size = lambda files: sum(os.path.getsize(f.removeprefix("file://")) for f in files)
+    kept = stored(texts, "texts")
+    assert size(kept.inputFiles()) < 0.8 * size(spark.read.parquet(f"{workdir}/usual").inputFiles())
+    assert sorted(kept.collect()) == sorted(texts.collect())

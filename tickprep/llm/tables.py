@@ -16,9 +16,10 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to the shared folder and read it back.
 
     The lineage is cut, so a lost executor costs a re-read and not a second
-    run of the steps before, and Spark knows the size of what it reads.
+    run of the steps before, and Spark knows the size of what it reads.  Zstandard
+    keeps texts a third smaller than Parquet's usual compression.
     """
     path = fresh_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

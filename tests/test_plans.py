@@ -56,3 +56,8 @@ def test_applying_fitted_parameters_does_not_shuffle_the_rows(spark, sf0001, job
     plan = _plan(job(spark, sf0001))
     assert "BroadcastHashJoin" in plan
     assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+
+
+def test_strict_loading_parses_each_day_once(spark, sf0001):
+    plan = _plan(feeds.load_feed_replies_strictly(spark, sf0001))
+    assert plan.count("from_json(MapType(") == 1

@@ -177,3 +177,30 @@ def test_strict_replies_are_taken_whole_or_refused_with_reasons(spark):
         1: [], 2: ["unreadable_date"], 3: ["missing_field"], 4: ["unreadable_number"],
         5: ["unreadable_number"], 6: ["broken_price_rule"], 7: ["missing_field"],
     }
+
+
+def test_strict_loading_of_odd_replies(spark, workdir):
+    """Made-up replies: numbers without quotes or with spaces, a field given twice, no record, two objects, no id or symbol."""
+    from tickprep.plans.feeds import load_feed_replies_strictly, refused_feed_replies
+
+    day = '{"Time Series (Daily)": {"2024-01-02": %s}}'
+    good = '{"1. open": "1.5", "2. high": "2", "3. low": "1", "4. close": "1.2", "5. volume": "10"}'
+    replies = [
+        (1, None, day % good.replace('"1.5"', "1.5").replace('"10"', '" 1e1 "')),
+        (2, "AAA", day % good.replace('"1. open"', '"1. open": "1.75", "1. open"')),
+        (3, "AAA", day % "null"),
+        (4, "AAA", day % good.replace('"1.5"', '""')),
+        (5, "AAA", f"{day % good}, {day % good}"),
+        (6, "AAA", None),
+        (None, "AAA", day % good),
+        (None, "AAA", day % good),
+    ]
+    spark.createDataFrame(replies, "payload_id long, symbol string, body string").write.parquet(f"{workdir}/feed_payloads.parquet")
+    loaded = load_feed_replies_strictly(spark, workdir).collect()
+    rest = (2.0, 1.0, 1.2, 10)
+    assert sorted((tuple(r) for r in loaded), key=lambda r: r[0] or 0) == [
+        (None, "AAA", dt.date(2024, 1, 2), 1.5, *rest), (None, "AAA", dt.date(2024, 1, 2), 1.5, *rest),
+        (1, None, dt.date(2024, 1, 2), 1.5, *rest), (2, "AAA", dt.date(2024, 1, 2), 1.75, *rest),
+    ]
+    refused = refused_feed_replies(spark, workdir).collect()
+    assert {r["payload_id"]: r["reasons"] for r in refused} == {3: ["missing_field"], 4: ["unreadable_number"]}

@@ -231,8 +231,10 @@ SELECT symbol, date, open, high, low, close, volume, payload_id FROM (
 
 def load_feed_replies_strictly(spark: SparkSession, base: str) -> DataFrame:
     """Replies loaded all or nothing: every date of a flawless reply, none of any other (see ``refused_feed_replies``)."""
-    accepted = judged_replies(table(spark, base, "feed_payloads")).where(F.size("reasons") == 0)
-    return accepted.select("payload_id", "symbol", F.inline("days")).select("payload_id", "symbol", "date", *BAR_FIELDS)
+    replies = judged_replies(table(spark, base, "feed_payloads"))
+    # Not a filter: Spark would move it below the judging and judge every reply again for it.
+    accepted = F.when(F.size("reasons") == 0, F.col("days"))
+    return replies.select("payload_id", "symbol", F.inline(accepted)).select("payload_id", "symbol", "date", *BAR_FIELDS)
 
 
 def refused_feed_replies(spark: SparkSession, base: str) -> DataFrame:

@@ -8,6 +8,9 @@ of failing the job.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_, or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -92,23 +95,31 @@ def judged_replies(payloads: DataFrame) -> DataFrame:
     """
     fields = PRICE_FIELDS | dict([VOLUME_FIELD])
 
-    def record(day: Column, text: Column) -> Column:
-        read = F.from_json(text, "map<string,string>")
-        number = {name: F.when(read[key].rlike(_NUMBER), read[key].try_cast("double")) for key, name in fields.items()}
-        whole = F.when(number["volume"] == F.floor(number["volume"]), F.trim(read[VOLUME_FIELD[0]]).try_cast("decimal(38,0)").try_cast("bigint"))
+    # Each step is a transform of its own, so that the next one reuses its values instead of computing them again.
+    def parsed(entry: Column) -> Column:
+        return F.struct(entry["key"].alias("day"), F.from_json(entry["value"], "map<string,string>").alias("text"))
+
+    def typed(record: Column) -> Column:
+        day, text = record["day"], record["text"]
+        number = {name: F.when(text[key].rlike(_NUMBER), text[key].try_cast("double")) for key, name in fields.items()}
+        whole = F.when(number["volume"] == F.floor(number["volume"]), F.trim(text[VOLUME_FIELD[0]]).try_cast("decimal(38,0)").try_cast("bigint"))
         date = F.when(day.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.to_date(F.try_to_timestamp(day, F.lit("yyyy-MM-dd"))))
-        absent = ~F.coalesce(F.forall(F.array(*map(F.lit, fields)), lambda key: read[key].isNotNull()), F.lit(False))
-        prices = [number[name] for name in PRICE_FIELDS.values()]
-        unreadable = F.exists(F.array(*prices, whole.cast("double")), lambda v: v.isNull())
-        fair = F.forall(F.array(*prices), lambda v: v > 0) & (number["high"] >= number["low"]) & (whole >= 0)
+        absent = reduce(or_, (text[key].isNull() for key in fields))
+        prices = [number[name].alias(name) for name in PRICE_FIELDS.values()]
+        return F.struct(date.alias("date"), *prices, whole.alias("volume"), absent.alias("absent"))
+
+    def judged(record: Column) -> Column:
+        unreadable = reduce(or_, (record[name].isNull() for name in fields.values()))
+        positive = reduce(and_, (record[name] > 0 for name in PRICE_FIELDS.values()))
+        fair = positive & (record["high"] >= record["low"]) & (record["volume"] >= 0)
         reason = (
-            F.when(date.isNull(), "unreadable_date").when(absent, "missing_field")
+            F.when(record["date"].isNull(), "unreadable_date").when(record["absent"], "missing_field")
             .when(unreadable, "unreadable_number").when(~fair, "broken_price_rule")
         )
-        typed = [number[name].alias(name) for name in PRICE_FIELDS.values()] + [whole.alias("volume")]
-        return F.struct(date.alias("date"), *typed, reason.alias("reason"))
+        return F.struct(*(record[name].alias(name) for name in ("date", *fields.values())), reason.alias("reason"))
 
     series = F.map_entries(_series(F.col("body"), "string"))
     read = payloads.select("payload_id", "symbol", series.alias("_s")).where(F.size("_s") > 0)
-    days = read.select("payload_id", "symbol", F.transform("_s", lambda e: record(e["key"], e["value"])).alias("days"))
-    return days.withColumn("reasons", F.array_sort(F.array_distinct(F.array_compact(F.col("days.reason")))))
+    days = F.transform(F.transform(F.transform("_s", parsed), typed), judged)
+    reasons = F.array_sort(F.array_distinct(F.array_compact(F.col("days.reason"))))
+    return read.select("payload_id", "symbol", days.alias("days")).withColumn("reasons", reasons)

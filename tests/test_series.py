@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from tickprep.functions import strict_number, strict_timestamp
 from tickprep.operators.series import date_calendar, head, override_by_key, source_fallback
+from tickprep.plans import history
+from tests.compare import assert_same
 
 
 def test_override_by_key_reports_unmatched(spark):
@@ -51,3 +55,40 @@ def test_strict_parsing_raises_on_bad_text(spark):
         bad.select(strict_number("v", "double")).collect()
     with pytest.raises(Exception):
         bad.select(strict_timestamp("t")).collect()
+
+
+def _deliveries(rows) -> pd.DataFrame:
+    frame = pd.DataFrame(rows, columns=["symbol", "trade_date", "daily_return", "loaded_at"])
+    return frame.assign(trade_date=pd.to_datetime(frame["trade_date"]).dt.date, loaded_at=frame["loaded_at"].astype("datetime64[us]"))
+
+
+def test_volatility_known_with_late_early_repeated_and_missing_returns(spark, workdir):
+    """Made-up deliveries: many late, some loaded before their day, corrected, repeated or without a return; one short symbol."""
+    rng = np.random.default_rng(5)
+    rows = []
+    for symbol, days in (("AAA", 90), ("BBB", 60), ("CCC", 19)):
+        for day in pd.date_range("2024-01-01", periods=days):
+            for _ in range(rng.integers(1, 4)):
+                wait = pd.Timedelta(hours=int(rng.choice([-30, 18, 23, 24, 300, 900], p=[0.05, 0.5, 0.2, 0.1, 0.1, 0.05])))
+                rows.append((symbol, day, rng.choice([rng.normal() / 50, np.nan], p=[0.9, 0.1]), day + wait))
+    _deliveries(rows + rows[:40]).to_parquet(f"{workdir}/return_series.parquet")
+    assert assert_same(history.point_in_time_volatility(spark, workdir), workdir, history.POINT_IN_TIME_VOLATILITY_SQL) == 169
+
+
+def test_undated_deliveries_do_not_count_as_known(spark, workdir):
+    """Made-up deliveries: a correction without a loading time, and a return without a day or symbol."""
+    days = pd.date_range("2024-01-01", periods=21)
+    rows = [("AAA", day, 0.01 * (k % 2), day) for k, day in enumerate(days)]
+    rows += [("AAA", days[5], 5.0, None), ("AAA", None, 0.5, days[0]), (None, days[0], 0.5, days[0])]
+    _deliveries(rows).to_parquet(f"{workdir}/return_series.parquet")
+    found = {(r[0], r[1]): (r[2], r[3]) for r in history.point_in_time_volatility(spark, workdir).collect()}
+    assert len(found) == 23 and found[None, days[0].date()] == (None, None)
+    known, final = found["AAA", days[20].date()]
+    assert known == pytest.approx(np.std([0.01 * (k % 2) for k in range(1, 21)], ddof=1)) and final > 1
+    known, final = found["AAA", None]
+    assert known == pytest.approx(np.std([0.01 * (k % 2) for k in range(2, 21)] + [0.5], ddof=1)) and final > 1
+
+
+def test_sample_std_takes_all_windows_of_a_symbol_at_once():
+    windows = np.array([[1.0, 2.0, 4.0], [1.0, np.nan, 3.0], [np.nan, np.nan, 3.0]])
+    assert history._sample_std(windows) == pytest.approx([np.std([1, 2, 4], ddof=1), np.sqrt(2), np.nan], nan_ok=True)

Compute the volatility known each evening for a whole symbol at once

Symptom: point_in_time_volatility spent 86 s of task time, nearly all of it Python CPU, on 2.1 million trading days.
Evidence: the stage that replays each symbol used 3 s of JVM CPU. The rest went into a Python loop that called NumPy several times per trading day on windows of 20 values.
Fix: the windows of all evenings are filled together, one trading day further back at each step, and their deviations are computed in blocks.
Effect: at 1 GB of input CPU 1454 -> 592 s, shuffle 1.17 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 95 -> 23 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 6580 -> 2225 s, shuffle 7.25 -> 7.25 GB, spill 0.00 -> 0.00 GB, read 2.87 -> 2.87 GB, longest task 180 -> 38 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1215 -> 540 s, shuffle 1.00 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 81 -> 22 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -19,35 +19,56 @@ from tickprep.session import checkpointed
 WINDOW_DAYS = 20
 
 
-def _sample_std(values: np.ndarray) -> float:
-    """Sample std of the values that are not NaN; NaN without a full window or two of them."""
-    given = values[~np.isnan(values)]
-    return float(np.std(given, ddof=1)) if len(values) == WINDOW_DAYS and len(given) >= 2 else np.nan
+def _sample_std(windows: np.ndarray) -> np.ndarray:
+    """Per window (one row each), the sample std of the values that are not NaN; NaN without two of them."""
+    found = np.full(len(windows), np.nan)
+    for start in range(0, len(windows), 1024):  # so that a long series makes no large copies
+        part = windows[start : start + 1024]
+        enough = np.count_nonzero(~np.isnan(part), axis=1) >= 2
+        found[start : start + 1024][enough] = np.nanstd(part[enough], axis=1, ddof=1)
+    return found
+
+
+def _known_windows(place: np.ndarray, since: np.ndarray, until: np.ndarray, returns: np.ndarray, evenings: int) -> np.ndarray:
+    """Per evening, the returns then in force of the latest ``WINDOW_DAYS`` trading days that had arrived; else all NaN.
+
+    Return i belongs to trading day ``place[i]`` and is in force from evening
+    ``since[i]`` until the one before ``until[i]``.  Each step looks one
+    trading day further back, for all evenings at once, so there are as many
+    steps as a window has days, and more only where days were still missing.
+    """
+    arrival = np.maximum(since, place)[np.diff(place, prepend=-1) > 0]
+    arrived = np.cumsum(np.bincount(arrival, minlength=evenings + 1))[:evenings]
+    windows = np.full((evenings, WINDOW_DAYS), np.nan)
+    missing = np.where(arrived >= WINDOW_DAYS, WINDOW_DAYS, 0)
+    evening = place.copy()
+    while missing.any():
+        wanted = np.flatnonzero((since <= evening) & (evening < until))
+        wanted = wanted[missing[evening[wanted]] > 0]
+        missing[evening[wanted]] -= 1
+        windows[evening[wanted], missing[evening[wanted]]] = returns[wanted]
+        evening += 1
+    return windows
 
 
 def _known_and_final(versions: pd.DataFrame) -> pd.DataFrame:
-    """Replay one symbol's deliveries evening by evening.
+    """One symbol's volatility as known each evening, and from all deliveries.
 
     ``versions`` has the last delivery of each (trading day, loading day), so
     it grows with the days of a symbol and not with its redeliveries.
     """
-    versions = versions.sort_values("load_day")
+    versions = versions.iloc[np.lexsort((versions["load_day"], versions["day"]))]
     days, place = np.unique(versions["day"].to_numpy(), return_inverse=True)
     load_days, returns = versions["load_day"].to_numpy(), versions["daily_return"].to_numpy(float)
-    values, arrived = np.full(len(days), np.nan), np.zeros(len(days), bool)
-    known, read = np.full(len(days), np.nan), 0
-    for k, day in enumerate(days):
-        while read < len(load_days) and load_days[read] <= day:
-            values[place[read]], arrived[place[read]] = returns[read], True
-            read += 1
-        back = WINDOW_DAYS
-        while arrived[max(0, k + 1 - back) : k + 1].sum() < WINDOW_DAYS and back <= k:
-            back *= 2
-        first = max(0, k + 1 - back)
-        known[k] = _sample_std(values[first : k + 1][arrived[first : k + 1]][-WINDOW_DAYS:])
-    for late in range(read, len(load_days)):
-        values[place[late]] = returns[late]
-    final = [_sample_std(values[max(0, k + 1 - WINDOW_DAYS) : k + 1]) for k in range(len(days))]
+    count, last = len(days), np.diff(place, append=len(days)) > 0
+    # A delivery is in force from the first evening after it was loaded, until the next one of its day is.
+    since = np.searchsorted(days, load_days)
+    since[~(load_days <= np.append(days, np.nan)[since])] = count  # loaded after the last evening, or undated
+    until = np.where(last, count, np.append(since[1:], count))
+    known = _sample_std(_known_windows(place, since, until, returns, count))
+    final = np.full(count, np.nan)
+    if count >= WINDOW_DAYS:
+        final[WINDOW_DAYS - 1 :] = _sample_std(np.lib.stride_tricks.sliding_window_view(returns[last], WINDOW_DAYS))
     return pd.DataFrame({"symbol": versions["symbol"].iloc[0], "day": days, "known": known, "final": final})
 
 
